@@ -134,12 +134,19 @@ def young_causes(cohort: DataFrame, lookups: CauseLookups,
     """Table D: deaths at young ages over the period per area, band and code, with the
     hierarchy joined on after counting (so a code listed twice appears twice)."""
     in_scope = cohort.where(F.col("year").between(*period))
-    counted = (classified_counts(in_scope, lookups)
-               .where(F.col("age_band").isin(*bands))
+    return young_causes_of(classified_counts(in_scope, lookups), lookups.hierarchy, period, bands)
+
+
+def young_causes_of(classified: DataFrame, hierarchy: DataFrame,
+                    period: tuple[int, int] = PERIOD_YEARS, bands: tuple[str, ...] = YOUNG_BANDS
+                    ) -> DataFrame:
+    """Table D from classified reduced rows (``council_area, year, age_band, code1,
+    code_description, n``)."""
+    counted = (classified.where(F.col("year").between(*period) & F.col("age_band").isin(*bands))
                .groupBy("council_area", "age_band", "code1", "code_description")
                .agg(F.sum("n").cast("bigint").alias("deaths"))
                .withColumn("period", period_label(*period)))
-    joined = lookup_join(counted, lookups.hierarchy, [("code1", "icd3")])
+    joined = lookup_join(counted, hierarchy, [("code1", "icd3")])
     return joined.select("council_area", "period", "age_band", "code1", "code_description",
                          "deaths", "icd3_description", "icd_10_family", "icd_10_chapter")
 

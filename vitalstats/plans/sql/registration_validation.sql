@@ -13,7 +13,7 @@ WITH registrations AS (
                       CASE WHEN r.underlying_cause_of_death IS NOT NULL
                             AND NOT regexp_full_match(r.underlying_cause_of_death, '[A-Z][0-9]{2}[0-9]?')
                            THEN 'cause_malformed' END,
-                      CASE WHEN a.council_area IS NULL THEN 'area_unknown' END], x -> x IS NOT NULL) AS rs
+                      CASE WHEN a.council_area IS NULL THEN 'area_unknown' END], lambda x: x IS NOT NULL) AS rs
   FROM registrations r LEFT JOIN council_areas a ON r.council_area = a.council_area
 )
 SELECT upi_number, loaded_at, year_of_registration, unnest(rs) AS reason FROM reasons
