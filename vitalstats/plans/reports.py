@@ -75,7 +75,8 @@ def write_report(spark: SparkSession, cohort: DataFrame, estimates: DataFrame, a
     for name, table in report_tables(reduced, estimates, areas, lookups).items():
         out = f"{path}/{name}"
         table.write.mode("overwrite").partitionBy("council_area").parquet(out)
-        written = (spark.read.parquet(out).groupBy("council_area").count()
+        # Read back with the written schema: area codes such as ``01`` stay text.
+        written = (spark.read.schema(table.schema).parquet(out).groupBy("council_area").count()
                    .select(F.lit(name).alias("table"), "council_area",
                            F.col("count").alias("rows")))
         manifest = written if manifest is None else manifest.unionByName(written)

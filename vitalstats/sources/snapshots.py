@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from vitalstats.sources.tables import REGISTRATION_COLUMNS
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: str = "year_of_registration") -> None:
+def write_snapshot(df: DataFrame, path: str, partition_by: str = "year_of_registration",
+                   spread_by: str = "upi_number", spread: int = 64,
+                   max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` to ``path`` partitioned by ``partition_by``, replacing what was there.
 
     Static overwrite replaces the whole snapshot, so a rerun, or a restart after a failed run,
-    never leaves rows written twice. Rows are clustered by the partition column first so each
-    task writes few files.
+    never leaves rows written twice. Rows are clustered by the partition column and a hash of
+    ``spread_by`` into ``spread`` slices per value: each task writes few files, yet no single
+    task writes a whole year (a year may hold a large share of the rows). Adaptive execution
+    merges slices that turn out small.
     """
-    (df.repartition(partition_by)
+    slice_ = F.pmod(F.xxhash64(spread_by), F.lit(spread))
+    (df.repartition(F.col(partition_by), slice_)
        .write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(partition_by).parquet(path))
 
 
