@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitalstats.functions.ages import age_band
 from vitalstats.jobs import causes, rates, registrations, reports
 from vitalstats.plans.registrations import current_versions
-from vitalstats.session import work_path
+from vitalstats.session import checkpoint_root, work_path
 from vitalstats.sources.tables import read_registrations
 from vitalstats.streaming.counts import run_registration_counts
 
@@ -81,5 +81,5 @@ def test_report_bundle_equals_the_single_tables(spark, smallest, tmp_path):
 
 
 def test_work_tables_live_under_the_checkpoint_folder(spark, smallest):
-    root = spark.conf.get("spark.checkpoint.dir")
-    assert work_path(spark, "x", source=smallest).startswith(root.rstrip("/") + "/x-")
+    root = checkpoint_root(spark)
+    assert work_path(spark, "x", source=smallest).startswith(root + "/x-")
