@@ -99,8 +99,15 @@ def cause_counts(cohort: DataFrame, keys: tuple[str, ...] = ("council_area", "ye
 
 def classified_counts(cohort: DataFrame, lookups: CauseLookups,
                       keys: tuple[str, ...] = ("council_area", "year", "age_band")) -> DataFrame:
-    """Classified rows of the reduced cohort; ``n`` counts the classified deaths of a row."""
-    return classify(cause_counts(cohort, keys), lookups)
+    """Classified rows of the reduced cohort; ``n`` counts the classified deaths of a row.
+
+    The reduced cohort is read twice (for its distinct codes and for the join back), and the
+    optimizer would answer the distinct codes with a second scan of the registrations. So it is
+    written once as a reliable checkpoint in the cluster's checkpoint folder: its size is bounded
+    by the key space (areas x years x bands x codes), the registrations are scanned once, and a
+    lost executor does not send the job back to them.
+    """
+    return classify(cause_counts(cohort, keys).checkpoint(eager=True), lookups)
 
 
 def with_letter_category(classified: DataFrame, letters: DataFrame) -> DataFrame:
