@@ -84,3 +84,18 @@ def test_read_yearly_sheets_tags_years(spark, tmp_path):
     assert df.columns == ["area", "deaths", "year"]
     assert sorted(tuple(r) for r in df.collect()) == [("Area 1", 1, 2019), ("Area 2", 2, 2020),
                                                       ("Area 3", 3, 2021)]
+
+
+def test_csv_lookup_round_trip(spark, smallest, tmp_path):
+    """The code dictionary written as CSV (padded fields, NA and empty fields) reads back with
+    fields trimmed and NA or empty as null, headers snake_cased."""
+    from vitalstats.sources.csv_lookups import read_csv_lookup
+    path = tmp_path / "codes.csv"
+    # Made-up rows for the test.
+    path.write_text('Code1,Description,V7\n A00 ,"Cholera, unspecified",3\nA01,NA,3\n'
+                    'A010,,4\n  ,  Typhoid  ,4\n')
+    df = read_csv_lookup(spark, str(path), "code1 string, description string, v7 int")
+    assert df.columns == ["code1", "description", "v7"]
+    assert [tuple(r) for r in df.collect()] == [("A00", "Cholera, unspecified", 3),
+                                                ("A01", None, 3), ("A010", None, 4),
+                                                (None, "Typhoid", 4)]
