@@ -49,3 +49,11 @@ def test_count_tables_scan_registrations_once(spark, smallest):
     plan = executed_plan(causes.deaths_by_summary(spark, smallest))
     # The count is read from the checkpointed reduction, which scanned the registrations once.
     assert "death_records.parquet" not in plan
+
+
+def test_classified_deaths_never_shuffles_registrations(spark, smallest):
+    """Every lookup, the rule matches included, is joined by broadcast: the registration rows
+    stream through map-side joins with no exchange of their own."""
+    plan = executed_plan(causes.classified_deaths(spark, smallest))
+    assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") == 3

@@ -46,23 +46,31 @@ def rule_matches(codes: DataFrame, rules: DataFrame) -> DataFrame:
             .select("code1", "regex", F.col("description").alias("rule_description")))
 
 
-def classify(rows: DataFrame, lookups: CauseLookups) -> DataFrame:
+def classify(rows: DataFrame, lookups: CauseLookups, per_death: bool = True) -> DataFrame:
     """Add the code lookups, chapter, rule label and summary label to rows with ``code1`` and
     ``cause_label`` (the exact-cause label, or null).
 
     Rows multiply by hierarchy matches times rule matches (at least one each). Lookup keys
     match nulls to nulls.
+
+    ``per_death`` says the rows are registrations, as many as the data: then the rule matches
+    are computed first and broadcast, so the rows stream through map-side joins only. Reduced
+    rows (bounded by the key space) leave the choice to adaptive execution instead.
     """
     headings = lookups.headings.withColumnRenamed("description", "code_description")
     hierarchy = lookups.hierarchy
     matches = rule_matches(rows, lookups.rules).drop("regex")
     out = lookup_join(rows, headings, [("code1", "code1")])
     out = lookup_join(out, hierarchy, [("code1", "icd3")])
-    # matches derive from the rows themselves, so their size is only known at run time:
-    # adaptive execution turns this join into a broadcast from the real shuffle size.
-    out = (out.alias("_c").join(matches.alias("_m"),
-                                F.col("_c.code1").eqNullSafe(F.col("_m.code1")), "left")
-           .select("_c.*", "_m.rule_description"))
+    if per_death:
+        # The matches derive from the rows themselves: computed first from the rows' distinct
+        # codes and written as a checkpoint, their size is known before the join is planned, so
+        # under the bound they are broadcast and the rows are never shuffled for the join.
+        out = lookup_join(out, matches.checkpoint(eager=True), [("code1", "code1")])
+    else:
+        out = (out.alias("_c").join(matches.alias("_m"),
+                                    F.col("_c.code1").eqNullSafe(F.col("_m.code1")), "left")
+               .select("_c.*", "_m.rule_description"))
     rule = F.coalesce(F.col("cause_label"), F.col("rule_description"))
     chapter = chapter_of_code(F.col("code1"))
     return (out.withColumn("icd_1digit", F.substring("code1", 1, 1))
@@ -107,7 +115,7 @@ def classified_counts(cohort: DataFrame, lookups: CauseLookups,
     by the key space (areas x years x bands x codes), the registrations are scanned once, and a
     lost executor does not send the job back to them.
     """
-    return classify(cause_counts(cohort, keys).checkpoint(eager=True), lookups)
+    return classify(cause_counts(cohort, keys).checkpoint(eager=True), lookups, per_death=False)
 
 
 def with_letter_category(classified: DataFrame, letters: DataFrame) -> DataFrame:

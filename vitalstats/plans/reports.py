@@ -56,7 +56,8 @@ def report_tables(reduced: DataFrame, estimates: DataFrame, areas: DataFrame,
                   lookups: CauseLookups, years: tuple[int, int] = STUDY_YEARS,
                   period: tuple[int, int] = PERIOD_YEARS) -> dict[str, DataFrame]:
     """Tables A-D for every area from the reduced cohort."""
-    classified = K.classify(reduced.withColumn("age_band", age_band(F.col("age"))), lookups)
+    classified = K.classify(reduced.withColumn("age_band", age_band(F.col("age"))), lookups,
+                            per_death=False)
     return {
         "table_a_rolling_rates": R.rolling_rates(R.annual_rates_by_band(reduced, estimates, areas, years)),
         "table_b_under_25": under_25_wide(R.annual_rates_by_group(reduced, estimates, areas, years)),
