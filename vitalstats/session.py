@@ -22,6 +22,10 @@ def build_session(master: str | None = None, app_name: str = "vitalstats",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Size post-shuffle partitions by bytes rather than by core count: the count
+               # tables shuffle small aggregated cells, which then run in few tasks.
+               .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from vitalstats.plans.registrations import current_versions
 
-#: Default bucket count: about one bucket per 1-2 GB of current rows at registry scale.
+#: Default bucket count: about one bucket per 1-2 GB of current rows at registry scale. Choose
+#: more for larger tables; a merge writes each touched bucket in one task.
 DEFAULT_BUCKETS = 256
 
 
@@ -48,5 +49,6 @@ def merge_load(spark: SparkSession, load: DataFrame, path: str,
     # The result replaces buckets it was read from: materialise it first so the write does not
     # depend on the files it overwrites.
     merged = merged.checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite")
+    # A fixed partition count (one bucket to a task), which adaptive execution leaves as is.
+    (merged.repartition(buckets, "bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
