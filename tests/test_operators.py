@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import functions as F
-
 from vitalstats.operators.joins import bounded_broadcast, lookup_join, regex_left_join
 from vitalstats.operators.reshape import complete_sum, pivot_measures, unpivot
 from vitalstats.operators.windows import rolling_frame
@@ -81,4 +79,3 @@ def test_pivot_then_unpivot_round_trip(spark):
     got = {(r.id, r.band): r.n for r in back.collect()}
     assert got == {("x", "0-9"): 1, ("x", "10-19"): 2, ("x", "NA"): None,
                    ("y", "0-9"): None, ("y", "10-19"): None, ("y", "NA"): 3}
-    assert F is not None
