@@ -27,6 +27,8 @@ def build_session(master: str | None = None, app_name: str = "vitalstats",
                .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
                .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
                .config("spark.sql.session.timeZone", "UTC")
+               # Checkpoint files of intermediate tables go once nothing refers to them.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
