@@ -38,6 +38,23 @@ def test_merge_keeps_latest_version_in_any_order(spark, odd, tmp_path):
     assert merged.count() == regs.select("upi_number").distinct().count()
 
 
+def test_merge_splits_a_hot_bucket_over_several_files(spark, smallest, tmp_path):
+    # One bucket holds every row; with a tiny advisory size the write splits it into many
+    # files, and the table still has one row per person with the latest version.
+    regs = read_registrations(spark, smallest, with_load_time=True)
+    path = str(tmp_path / "current")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        merged = registrations.merge_registration_loads(spark, [regs, regs], path, buckets=1)
+        assert rows_of(merged) == rows_of(current_versions(regs))
+    finally:
+        spark.conf.set(key, before)
+    files = [f for f in os.listdir(os.path.join(path, "bucket=0")) if f.endswith(".parquet")]
+    assert len(files) > 1
+
+
 def test_stream_counts_resume_without_double_counting(spark, smallest, tmp_path):
     regs = spark.read.parquet(os.path.join(smallest, "death_records.parquet"))
     feed = tmp_path / "feed"

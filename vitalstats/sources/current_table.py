@@ -4,7 +4,8 @@ Layout: parquet under ``path``, partitioned by ``bucket = pmod(xxhash64(upi_numb
 A merge reads only the buckets the load touches (dynamic partition pruning through a semi-join on
 the load's buckets), keeps the latest version per person with ``max_by`` (an ordinary aggregate,
 so a person's rows combine before the shuffle), cuts the lineage with a reliable checkpoint in the
-cluster's checkpoint folder, and overwrites just those buckets (dynamic partition overwrite).
+cluster's checkpoint folder, and overwrites just those buckets (dynamic partition overwrite). The
+write is rebalanced on the bucket, so adaptive execution sizes the write tasks from the data.
 
 Merging is idempotent and order-free: the latest version per person does not change when a load
 is merged twice, when loads arrive out of order, or when a merge is rerun after a failure.
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from vitalstats.plans.registrations import current_versions
 
-#: Default bucket count: about one bucket per 1-2 GB of current rows at registry scale. Choose
-#: more for larger tables; a merge writes each touched bucket in one task.
+#: Default bucket count. A bucket is the unit a merge rewrites, so more buckets make small loads
+#: cheaper; the write tasks are sized from the data, not from this count.
 DEFAULT_BUCKETS = 256
 
 
@@ -49,6 +50,8 @@ def merge_load(spark: SparkSession, load: DataFrame, path: str,
     # The result replaces buckets it was read from: materialise it first so the write does not
     # depend on the files it overwrites.
     merged = merged.checkpoint(eager=True)
-    # A fixed partition count (one bucket to a task), which adaptive execution leaves as is.
-    (merged.repartition(buckets, "bucket").write.mode("overwrite")
+    # Rebalance on the bucket: adaptive execution packs small buckets into one task and splits a
+    # bucket larger than the advisory partition size over several tasks (and files), so a bucket
+    # holding a third of all rows is written in parallel.
+    (merged.hint("rebalance", "bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
