@@ -39,18 +39,22 @@ def test_merge_keeps_latest_version_in_any_order(spark, odd, tmp_path):
 
 
 def test_merge_splits_a_hot_bucket_over_several_files(spark, smallest, tmp_path):
-    # One bucket holds every row; with a tiny advisory size the write splits it into many
-    # files, and the table still has one row per person with the latest version.
+    # One bucket holds every row; with tiny partition sizes the merged rows sit in several
+    # partitions and the write splits the bucket over several files. The table still has one
+    # row per person with the latest version.
     regs = read_registrations(spark, smallest, with_load_time=True)
     path = str(tmp_path / "current")
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "16k")
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    for k, v in sizes.items():
+        spark.conf.set(k, v)
     try:
         merged = registrations.merge_registration_loads(spark, [regs, regs], path, buckets=1)
         assert rows_of(merged) == rows_of(current_versions(regs))
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
     files = [f for f in os.listdir(os.path.join(path, "bucket=0")) if f.endswith(".parquet")]
     assert len(files) > 1
 
