@@ -8,11 +8,13 @@
 The bundle reduces the registrations once to ``(area, year, age, code1, exact-cause label, n)``,
 checkpoints that compact table in the cluster's checkpoint folder, and derives all four tables
 from it, so a registry-sized input is scanned once and a lost executor does not send the job back
-to the registrations.
+to the registrations. The four tables are then written as concurrent jobs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +74,21 @@ def write_report(spark: SparkSession, cohort: DataFrame, estimates: DataFrame, a
     ``table, council_area, rows`` read back from what was written. A rerun replaces the bundle.
     """
     reduced = reduced_cohort(cohort).checkpoint(eager=True)
+    tables = report_tables(reduced, estimates, areas, lookups)
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").partitionBy("council_area").parquet(f"{path}/{name}")
+
+    # The four tables are independent and each is small next to the cluster: they are written
+    # as concurrent jobs, so their tasks share the executors instead of queueing table by table.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
     manifest = None
-    for name, table in report_tables(reduced, estimates, areas, lookups).items():
-        out = f"{path}/{name}"
-        table.write.mode("overwrite").partitionBy("council_area").parquet(out)
+    for name, table in tables.items():
         # Read back with the written schema: area codes such as ``01`` stay text.
-        written = (spark.read.schema(table.schema).parquet(out).groupBy("council_area").count()
+        written = (spark.read.schema(table.schema).parquet(f"{path}/{name}")
+                   .groupBy("council_area").count()
                    .select(F.lit(name).alias("table"), "council_area",
                            F.col("count").alias("rows")))
         manifest = written if manifest is None else manifest.unionByName(written)
