@@ -43,7 +43,10 @@ def run_registration_counts(spark: SparkSession, feed: str, table: str, checkpoi
     schema = spark.read.option("pathGlobFilter", file_pattern).parquet(feed).schema
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table)
+        # The result has one row per (area, year, band), so one file. ``repartition`` rather
+        # than ``coalesce``: the stateful aggregation keeps its partitions and only the small
+        # result moves to the single writer.
+        batch.repartition(1).write.mode("overwrite").parquet(table)
 
     writer = (registration_counts_stream(spark, feed, schema, file_pattern, max_files).writeStream
               .outputMode("complete").option("checkpointLocation", checkpoint)
