@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from vitalstats.operators.joins import bounded_broadcast, lookup_join, regex_left_join
+from vitalstats.operators.joins import bounded_broadcast, lookup_join, lookup_size, regex_left_join
 from vitalstats.operators.reshape import complete_sum, pivot_measures, unpivot
 from vitalstats.operators.windows import rolling_frame
 
@@ -27,6 +27,28 @@ def test_bounded_broadcast_checks_size(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_bounded_broadcast_checks_bytes(spark):
+    big = spark.range(10_000).withColumnRenamed("id", "k")
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(10)], "k long, text string")
+    assert lookup_size(wide) == (10, 10 * (8 + 1000))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(bounded_broadcast(wide, max_bytes=20_000), "k")
+        unhinted = big.join(bounded_broadcast(wide, max_bytes=5_000), "k")
+        assert "BroadcastHashJoin" in plan_text(hinted)
+        assert "BroadcastHashJoin" not in plan_text(unhinted)
+        assert hinted.count() == unhinted.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lookup_size_of_empty_and_null_values(spark):
+    empty = spark.createDataFrame([], "k long, text string")
+    assert lookup_size(empty) == (0, 0)
+    nulls = spark.createDataFrame([(None, None), (1, "ab")], "k long, text string")
+    assert lookup_size(nulls) == (2, 8 + 8 + 2)
+
+
 def test_lookup_join_matches_nulls(spark):
     left = spark.createDataFrame([("a", 1), (None, 2), ("z", 3)], "k string, v int")
     right = spark.createDataFrame([("a", "A"), (None, "NULL"), ("a", "A2")], "key string, label string")

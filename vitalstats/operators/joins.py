@@ -1,34 +1,63 @@
 """Joins against lookup tables.
 
 Lookups (code dictionary, hierarchy, rules, area links) are small and fixed in size, but a
-broadcast must never depend on that assumption: ``bounded_broadcast`` counts the lookup once and
-broadcasts it only under a row bound; above it the join is left to the planner (sort-merge or
-shuffled hash, or a broadcast chosen by adaptive execution from the real shuffle size).
+broadcast must never depend on that assumption: ``bounded_broadcast`` measures the lookup once
+(rows, and bytes from the lengths of its values) and broadcasts it only under both bounds; above
+them the join is left to the planner (sort-merge or shuffled hash, or a broadcast chosen by
+adaptive execution from the real shuffle size).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 #: Largest lookup, in rows, that is shipped whole to every executor.
 LOOKUP_MAX_ROWS = 2_000_000
 
-_row_counts: dict[tuple[str, int], int] = {}
+#: Largest lookup, in bytes of its values, that is shipped whole to every executor.
+LOOKUP_MAX_BYTES = 256 * 1024 * 1024
 
+_sizes: dict[tuple[str, int], tuple[int, int]] = {}
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is one small job per distinct lookup plan and session, remembered afterwards.
-    Pass only lookups: counting a frame derived from a large table would scan it.
-    """
+def _value_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values: text and binary by their length, nested values by the length of
+    their JSON form, and 8 bytes for any other value."""
+    parts = []
+    for field in df.schema.fields:
+        col = df[field.name]
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            parts.append(F.coalesce(F.octet_length(col), F.lit(0)))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(col)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    return reduce(lambda a, b: a + b, parts, F.lit(0)).cast("long")
+
+
+def lookup_size(df: DataFrame) -> tuple[int, int]:
+    """``(rows, bytes)`` of ``df``, measured in one aggregate pass and remembered per lookup plan
+    and session. Pass only lookups: measuring a frame derived from a large table would scan it."""
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    n = _row_counts.get(key)
-    if n is None:
-        n = df.count()
-        _row_counts[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    size = _sizes.get(key)
+    if size is None:
+        row = df.agg(F.count(F.lit(1)).alias("rows"),
+                     F.coalesce(F.sum(_value_bytes(df)), F.lit(0)).alias("bytes")).first()
+        size = (int(row["rows"]), int(row["bytes"]))
+        _sizes[key] = size
+    return size
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS,
+                      max_bytes: int = LOOKUP_MAX_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of
+    values, else ``df`` unchanged."""
+    rows, size = lookup_size(df)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
