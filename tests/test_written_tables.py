@@ -74,7 +74,9 @@ def test_stream_counts_resume_without_double_counting(spark, smallest, tmp_path)
         parts[i].write.parquet(str(feed / f"load{i}"))
     for i in range(2):
         os.rename(next((feed / f"load{i}").glob("part-*.parquet")), feed / f"death_records_{i}.parquet")
-    run_registration_counts(spark, str(feed), table, checkpoint, "death_records_*.parquet").awaitTermination()
+    # One file per batch: the first run commits two batches.
+    run_registration_counts(spark, str(feed), table, checkpoint, "death_records_*.parquet",
+                            max_files=1).awaitTermination()
     assert rows_of(spark.read.parquet(table)) == batch_counts(parts[0].unionByName(parts[1]))
 
     # A restart finds its checkpoint and counts only the new file.

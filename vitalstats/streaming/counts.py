@@ -21,8 +21,13 @@ from vitalstats.functions.ages import age_band
 from vitalstats.functions.names import snake_case_names
 
 
+#: Files read per micro-batch: a backlog is worked off in bounded batches, while each batch, which
+#: rewrites the result table, covers many files.
+MAX_FILES_PER_BATCH = 1000
+
+
 def registration_counts_stream(spark: SparkSession, feed: str, schema, file_pattern: str = "*.parquet",
-                               max_files: int = 1) -> DataFrame:
+                               max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The streaming count DataFrame over the files of folder ``feed`` (``schema`` as the files')."""
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .option("pathGlobFilter", file_pattern).parquet(feed))
@@ -33,7 +38,7 @@ def registration_counts_stream(spark: SparkSession, feed: str, schema, file_patt
 
 
 def run_registration_counts(spark: SparkSession, feed: str, table: str, checkpoint: str,
-                            file_pattern: str = "*.parquet", max_files: int = 1,
+                            file_pattern: str = "*.parquet", max_files: int = MAX_FILES_PER_BATCH,
                             available_now: bool = True) -> StreamingQuery:
     """Start the count stream writing the result table ``table``.
 
