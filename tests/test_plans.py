@@ -57,3 +57,30 @@ def test_classified_deaths_never_shuffles_registrations(spark, smallest):
     plan = executed_plan(causes.classified_deaths(spark, smallest))
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") == 3
+
+
+@pytest.mark.parametrize("job", [rates.rolling_rates, rates.annual_rates_by_group,
+                                 rates.period_rates_by_band, rates.all_ages_rates],
+                         ids=lambda j: j.__name__)
+def test_registrations_are_counted_by_hash(spark, smallest, job):
+    """Registration rows are counted into cells by a hash aggregation before anything else; the
+    sort-based aggregation that carries the area name sees only cells and population rows."""
+    plan = executed_plan(job(spark, smallest))
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "death_records.parquet" in line]
+    assert scans
+    for i in scans:
+        # Walk up from the registration scan to its first shuffle: only projections, filters
+        # and the partial hash aggregation lie between.
+        depth = len(lines[i]) - len(lines[i].lstrip(" :+-"))
+        above = []
+        for line in reversed(lines[:i]):
+            d = len(line) - len(line.lstrip(" :+-"))
+            if d < depth:
+                above.append(line.strip(" :+-"))
+                depth = d
+                if above[-1].startswith("Exchange"):
+                    break
+        assert above and above[-1].startswith("Exchange")
+        assert not any(node.startswith("SortAggregate") for node in above)
+        assert any(node.startswith("HashAggregate") for node in above)

@@ -1,11 +1,14 @@
 """Death counts, crude rates and five-year rolling rates with confidence limits.
 
-Numerator and denominator meet in one aggregation: registration rows (one per death, or
-pre-counted rows with ``n``) and population cells are stacked with ``unionByName`` and grouped
-once on the cell key. That is a full outer join of deaths and population without a join: cells
-with population and no deaths get 0 deaths, and deaths with no population (a null band, an
-unlisted area code) get a null population. Partial aggregation runs before the shuffle, so an
-area holding a large share of all rows costs no more than any other.
+Numerator and denominator meet in one aggregation: death cells and population cells are
+stacked with ``unionByName`` and grouped once on the cell key. That is a full outer join of deaths
+and population without a join: cells with population and no deaths get 0 deaths, and deaths with
+no population (a null band, an unlisted area code) get a null population.
+
+Registration rows (one per death, or pre-counted rows with ``n``) are first counted into cells by
+a hash aggregation with partial aggregation before the shuffle, so an area holding a large share
+of all rows costs no more than any other, and registrations never pass through the sort-based
+aggregation that the area name (a text aggregate) needs: only cells and population rows do.
 """
 
 from __future__ import annotations
@@ -33,9 +36,10 @@ def death_population_cells(deaths: DataFrame, population: DataFrame, keys: list[
     """
     n = F.col("n").cast("bigint") if "n" in deaths.columns else F.lit(1).cast("bigint")
     with_name = AREA_NAME in population.columns
-    d = deaths.select(*keys, n.alias("_n"), F.lit(None).cast("bigint").alias("pop"),
-                      F.lit(0).alias("_pop_rows"),
-                      *([F.lit(None).cast("string").alias(AREA_NAME)] if with_name else []))
+    counted = deaths.groupBy(*keys).agg(F.sum(n).alias("_n"))
+    d = counted.select(*keys, "_n", F.lit(None).cast("bigint").alias("pop"),
+                       F.lit(0).alias("_pop_rows"),
+                       *([F.lit(None).cast("string").alias(AREA_NAME)] if with_name else []))
     p = population.select(*keys, F.lit(0).cast("bigint").alias("_n"),
                           F.col("pop").cast("bigint").alias("pop"), F.lit(1).alias("_pop_rows"),
                           *([F.col(AREA_NAME)] if with_name else []))
