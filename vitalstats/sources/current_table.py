@@ -4,7 +4,7 @@ Layout: parquet under ``path``, partitioned by ``bucket = pmod(xxhash64(upi_numb
 A merge reads only the buckets the load touches (dynamic partition pruning through a semi-join on
 the load's buckets), keeps the latest version per person with ``max_by`` (an ordinary aggregate,
 so a person's rows combine before the shuffle), cuts the lineage with a reliable checkpoint in the
-cluster's checkpoint folder, and overwrites just those buckets (dynamic partition overwrite). The
+cluster's checkpoint folder (when the table already exists), and overwrites just those buckets (dynamic partition overwrite). The
 write is rebalanced on the bucket, so adaptive execution sizes the write tasks from the data.
 
 Merging is idempotent and order-free: the latest version per person does not change when a load
@@ -47,9 +47,10 @@ def merge_load(spark: SparkSession, load: DataFrame, path: str,
         existing = current.join(touched, "bucket", "left_semi").select(*incoming.columns)
         incoming = existing.unionByName(incoming)
     merged = current_versions(incoming.drop("bucket")).withColumn("bucket", _bucket(buckets))
-    # The result replaces buckets it was read from: materialise it first so the write does not
-    # depend on the files it overwrites.
-    merged = merged.checkpoint(eager=True)
+    if current is not None:
+        # The result replaces buckets it was read from: materialise it first so the write does
+        # not depend on the files it overwrites. A first load reads nothing from ``path``.
+        merged = merged.checkpoint(eager=True)
     # Rebalance on the bucket: adaptive execution packs small buckets into one task and splits a
     # bucket larger than the advisory partition size over several tasks (and files), so a bucket
     # holding a third of all rows is written in parallel.
