@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vitalstats.functions.ages import age_band
@@ -102,6 +104,18 @@ def test_report_bundle_equals_the_single_tables(spark, smallest, tmp_path):
         per_area = {a: n for (t, a), n in counts.items() if t == name}
         assert sum(per_area.values()) == df.count(), name
 
+    # A second bundle into the same folder stops instead of replacing the first.
+    with pytest.raises(AnalysisException):
+        reports.deaths_report(spark, smallest, out)
+    # The manifest reads the files again: the first bundle is still whole.
+    assert {(r.table, r.council_area): r.rows for r in manifest.collect()} == counts
+
+
+def test_default_bundles_go_to_new_folders(spark, smallest):
+    first = reports.deaths_report(spark, smallest).inputFiles()
+    second = reports.deaths_report(spark, smallest).inputFiles()
+    assert first and second and not set(first) & set(second)
+
 
 def test_work_tables_live_under_the_checkpoint_folder(spark, smallest):
     root = checkpoint_root(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstats.jobs.rates import annual_rates_by_group
@@ -51,8 +53,11 @@ def published_counts_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def deaths_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The whole analysis: tables A-D for every area, written as one bundle under ``out``
-    (default: a work folder named after the input). Returns the manifest of tables written."""
-    path = out or work_path(spark, "deaths_report", source=folder)
+    (default: a new folder for this run under a work folder named after the input). Returns the
+    manifest of tables written.
+
+    ``out`` must not hold the tables yet: the bundle never replaces what is there."""
+    path = out or f"{work_path(spark, 'deaths_report', source=folder)}/run-{uuid.uuid4().hex}"
     cohort = C.death_cohort(read_registrations(spark, folder), STUDY_YEARS)
     return T.write_report(spark, cohort, read_table(spark, folder, "population_estimates"),
                           read_table(spark, folder, "council_areas"),

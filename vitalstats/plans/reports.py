@@ -71,13 +71,16 @@ def report_tables(reduced: DataFrame, estimates: DataFrame, areas: DataFrame,
 def write_report(spark: SparkSession, cohort: DataFrame, estimates: DataFrame, areas: DataFrame,
                  lookups: CauseLookups, path: str) -> DataFrame:
     """Write tables A-D under ``path/<table>``, partitioned by area, and return a manifest of
-    ``table, council_area, rows`` read back from what was written. A rerun replaces the bundle.
+    ``table, council_area, rows`` read back from what was written.
+
+    Nothing under ``path`` is replaced: a table that is already there stops the write with an
+    error, so a bundle goes to a new folder each time.
     """
     reduced = reduced_cohort(cohort).checkpoint(eager=True)
     tables = report_tables(reduced, estimates, areas, lookups)
 
     def write(name: str) -> None:
-        tables[name].write.mode("overwrite").partitionBy("council_area").parquet(f"{path}/{name}")
+        tables[name].write.mode("errorifexists").partitionBy("council_area").parquet(f"{path}/{name}")
 
     # The four tables are independent and each is small next to the cluster: they are written
     # as concurrent jobs, so their tasks share the executors instead of queueing table by table.
