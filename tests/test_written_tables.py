@@ -6,6 +6,7 @@ Each is checked against a plain batch formulation of the same result.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -16,6 +17,7 @@ from vitalstats.functions.ages import age_band
 from vitalstats.jobs import causes, rates, registrations, reports
 from vitalstats.plans.registrations import current_versions
 from vitalstats.session import checkpoint_root, work_path
+from vitalstats.sources import current_table
 from vitalstats.sources.tables import read_registrations
 from vitalstats.streaming.counts import run_registration_counts
 
@@ -61,6 +63,26 @@ def test_merge_splits_a_hot_bucket_over_several_files(spark, smallest, tmp_path)
     assert len(files) > 1
 
 
+def test_merge_reads_only_touched_buckets(spark, smallest, tmp_path):
+    regs = read_registrations(spark, smallest, with_load_time=True)
+    path = str(tmp_path / "current")
+    registrations.merge_registration_loads(spark, [regs], path, buckets=16)
+    current = current_table.read_current(spark, path)
+    load = regs.limit(2).withColumn("bucket", F.pmod(F.xxhash64("upi_number"), F.lit(16)))
+    touched = {r.bucket for r in load.select("bucket").distinct().collect()}
+    existing = current_table.rows_in_touched_buckets(current, load)
+    # The touched buckets filter the scan itself, as partition values.
+    plan = existing._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[(.*?)\]", plan).group(1)
+    values = sorted(touched)
+    if len(values) == 1:
+        assert re.search(rf"bucket#\d+ = {values[0]}\b", filters), filters
+    else:
+        assert re.search(rf"bucket#\d+ IN \({','.join(map(str, values))}\)", filters), filters
+    want = current.where(F.col("bucket").isin(list(touched))).select(*load.columns)
+    assert rows_of(existing) == rows_of(want)
+
+
 def test_stream_counts_resume_without_double_counting(spark, smallest, tmp_path):
     regs = spark.read.parquet(os.path.join(smallest, "death_records.parquet"))
     feed = tmp_path / "feed"

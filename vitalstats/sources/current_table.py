@@ -1,11 +1,12 @@
 """A current-registrations table kept by merging successive loads (upsert by person).
 
 Layout: parquet under ``path``, partitioned by ``bucket = pmod(xxhash64(upi_number), buckets)``.
-A merge reads only the buckets the load touches (dynamic partition pruning through a semi-join on
-the load's buckets), keeps the latest version per person with ``max_by`` (an ordinary aggregate,
-so a person's rows combine before the shuffle), cuts the lineage with a reliable checkpoint in the
-cluster's checkpoint folder (when the table already exists), and overwrites just those buckets (dynamic partition overwrite). The
-write is rebalanced on the bucket, so adaptive execution sizes the write tasks from the data.
+A merge reads only the buckets the load touches (their numbers, at most one per bucket, are
+collected and filter the scan as partition values), keeps the latest version per person with
+``max_by`` (an ordinary aggregate, so a person's rows combine before the shuffle), cuts the
+lineage with a reliable checkpoint in the cluster's checkpoint folder (when the table already
+exists), and overwrites just those buckets (dynamic partition overwrite). The write is rebalanced
+on the bucket, so adaptive execution sizes the write tasks from the data.
 
 Merging is idempotent and order-free: the latest version per person does not change when a load
 is merged twice, when loads arrive out of order, or when a merge is rerun after a failure.
@@ -36,6 +37,19 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def rows_in_touched_buckets(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Rows of the current table in the buckets ``incoming`` (with a ``bucket`` column) touches,
+    with ``incoming``'s columns.
+
+    The touched bucket numbers are collected first, at most one small integer per bucket, and
+    filter the scan as a partition filter, so only those bucket folders are listed and read. (A
+    semi-join with the load would not prune: Spark prunes partitions dynamically only when the
+    other side carries a selective filter.)
+    """
+    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
+    return current.where(F.col("bucket").isin(touched)).select(*incoming.columns)
+
+
 def merge_load(spark: SparkSession, load: DataFrame, path: str,
                buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert ``load`` (registration rows with ``upi_number`` and ``loaded_at``) into the table
@@ -43,9 +57,7 @@ def merge_load(spark: SparkSession, load: DataFrame, path: str,
     incoming = load.withColumn("bucket", _bucket(buckets))
     current = read_current(spark, path)
     if current is not None:
-        touched = incoming.select("bucket").distinct()
-        existing = current.join(touched, "bucket", "left_semi").select(*incoming.columns)
-        incoming = existing.unionByName(incoming)
+        incoming = rows_in_touched_buckets(current, incoming).unionByName(incoming)
     merged = current_versions(incoming.drop("bucket")).withColumn("bucket", _bucket(buckets))
     if current is not None:
         # The result replaces buckets it was read from: materialise it first so the write does
