@@ -49,6 +49,12 @@ def test_lookup_size_of_empty_and_null_values(spark):
     assert lookup_size(nulls) == (2, 8 + 8 + 2)
 
 
+def test_lookup_size_of_nested_values(spark):
+    nested = spark.createDataFrame([(["ab", "c"], {"k": 1})], "tags array<string>, m map<string,int>")
+    # Nested values count by the length of their JSON text: ["ab","c"] and {"k":1}.
+    assert lookup_size(nested) == (1, len('["ab","c"]') + len('{"k":1}'))
+
+
 def test_lookup_join_matches_nulls(spark):
     left = spark.createDataFrame([("a", 1), (None, 2), ("z", 3)], "k string, v int")
     right = spark.createDataFrame([("a", "A"), (None, "NULL"), ("a", "A2")], "key string, label string")
