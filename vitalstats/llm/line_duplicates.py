@@ -17,12 +17,13 @@ BANDS, ROWS = 12, 3
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _band_keys(signatures: np.ndarray) -> np.ndarray:
+def _band_keys(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each band; every band is a group of its own."""
     bands = signatures.reshape(len(signatures), BANDS, ROWS).astype(np.uint64)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
     for k in range(ROWS):
         keys = mix(keys * _BASE + bands[:, :, k])
-    return keys
+    return keys, keys
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -21,10 +21,13 @@ from vitalstats.llm.text import mix, shingle_sets, slices, words
 GROUPS, ROWS = 8, 2
 
 
-def _table_keys(signatures: np.ndarray) -> np.ndarray:
+def _table_keys(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each table, and the group of the first collection in it."""
     groups = signatures.reshape(len(signatures), 2 * GROUPS, ROWS).astype(np.uint64)
     groups = mix((groups[:, :, 0] << np.uint64(32) | groups[:, :, 1]) + np.arange(2 * GROUPS, dtype=np.uint64))
-    return mix(groups[:, :GROUPS, None] * np.uint64(3) + groups[:, None, GROUPS:]).reshape(len(signatures), -1)
+    first, second = groups[:, :GROUPS, None], groups[:, None, GROUPS:]
+    keys = mix(first * np.uint64(3) + second)
+    return keys.reshape(len(keys), -1), np.broadcast_to(first, keys.shape).reshape(len(keys), -1)
 
 
 def _features(shingle_words: int):

@@ -3,12 +3,13 @@
 Items are distinct sets with a bigint ``id``. The steps keep the work near the number of items even
 where thousands of near copies meet in one table cell, and still lose no link that a cell holds:
 
-1. Cells with the same members are looked at once.
-2. Within a cell, items whose signatures agree in half their values are joined to rough clusters.
+1. Items that share a table cell are brought together once per group of cells that have a part of
+   their key in common, and groups with the same members are looked at once.
+2. Within a group, items whose signatures agree in half their values are joined to rough clusters.
 3. Within a rough cluster, full sets decide which items are linked.
 
 Steps 2 and 3 compare members in blocks of bounded size and return a spanning forest of the links
-of a block, never all its pairs. A larger cell or cluster is dealt into parts, and each pair of
+of a block, never all its pairs. A larger group or cluster is dealt into parts, and each pair of
 parts is a block of its own, so no task holds it whole.
 """
 
@@ -157,35 +158,34 @@ def links_in_groups(members: DataFrame, link: Callable, links: Callable) -> Data
     return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a bigint, b bigint")
 
 
-def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray],
+def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
                        sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """``id`` and ``component`` of every item linked to another.
 
     ``items``: distinct ``id``, ``size`` (of its set) and ``signature``; read several times, so it
-    should be a written table. ``keys_of`` turns a matrix of signatures into a matrix of table keys.
-    ``sets_of`` takes a table of ``id`` and ``grp`` and returns ``grp``, ``id`` and ``payload`` (the
-    sorted distinct 64-bit values of the set). Two items are linked if 100 * intersection >=
-    ``percent`` * union.
+    should be a written table. ``keys_of`` turns a matrix of signatures into a matrix of table keys and
+    one of the groups that the keys' cells belong to. ``sets_of`` takes a table of ``id`` and ``grp``
+    and returns ``grp``, ``id`` and ``payload`` (the sorted distinct 64-bit values of the set). Two
+    items are linked if 100 * intersection >= ``percent`` * union.
     """
 
     def keyed(batches):
         for batch in batches:
             if batch.num_rows:
                 signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32)
-                keys = keys_of(signatures.reshape(batch.num_rows, -1))
+                keys, groups = keys_of(signatures.reshape(batch.num_rows, -1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel().view(np.int64)),
-                     pa.array(np.repeat(batch["id"].to_numpy(), keys.shape[1]))], ["key", "id"])
+                    [pa.array(keys.ravel().view(np.int64)), pa.array(groups.ravel().view(np.int64)),
+                     pa.array(np.repeat(batch["id"].to_numpy(), keys.shape[1]))], ["key", "grp", "id"])
 
-    cells = items.select("id", "signature").mapInArrow(keyed, "key bigint, id bigint")
-    shared = (cells.groupBy("key")
+    cells = items.select("id", "signature").mapInArrow(keyed, "key bigint, grp bigint, id bigint")
+    shared = cells.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = cells.join(shared, "key").select("grp", "id").distinct().checkpoint()
+    groups = (members.groupBy("grp")
               .agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("id"), 20)).alias("_who"), F.min("id").alias("_least"))
-              .where("n > 1")
-              .groupBy("n", "_who", "_least").agg(F.min("key").alias("key")))
-    rows = F.ceil(F.col("n") / BLOCK_ROWS).cast("bigint")
-    members = (cells.join(shared.select("key", rows.alias("parts")), "key")
-               .join(items.select("id", F.col("signature").alias("payload")), "id")
-               .withColumnRenamed("key", "grp"))
+              .groupBy("n", "_who", "_least").agg(F.min("grp").alias("grp"))
+              .select("grp", F.ceil(F.col("n") / BLOCK_ROWS).cast("bigint").alias("parts")))
+    members = members.join(groups, "grp").join(items.select("id", F.col("signature").alias("payload")), "id")
     rough = connected_components(links_in_groups(members, _signature_link, _signature_links)).checkpoint()
     weight = (rough.join(items.select("id", "size"), "id").groupBy("component")
               .agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_VALUES)).cast("bigint").alias("parts")))
