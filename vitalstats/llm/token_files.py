@@ -1,9 +1,10 @@
 """Token ids as Arrow files of equal-length sequences, which readers can map into memory.
 
 Each file is in Arrow's IPC file format. Row i of it is a sequence: ``input_ids`` and ``mask`` are
-fixed-size lists, so a row's values lie at a known place and are read without copying. The mask is 1
-for a token, 2 for the end token of a document and 0 for padding after a file's last token.
-``ended`` lists the documents whose end token stands in the row.
+fixed-size lists, so a row's values lie at a known place and are read without copying. Ids take two
+bytes each, or four if the vocabulary needs them. The mask is true for tokens and false for padding
+after a file's last one. ``ended`` lists the documents whose end token stands in the row, and
+``ends_at`` where.
 """
 
 from __future__ import annotations
@@ -25,23 +26,22 @@ from vitalstats.session import checkpoint_root
 
 SEQUENCE, BATCH_ROWS = 2048, 256
 END_ID = 0
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 400_000
+#: Pieces of text whose ids a Python worker remembers.
+REMEMBERED = 1_000_000
 _AFTER_SPACE = re.compile(r" (?!\S)")
 
 
-@functools.cache
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
+class _Known(dict):
+    """Ids by piece; those of pieces that came after it was full are kept for one call only."""
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    leads = np.zeros(tokenizer.get_vocab_size(), bool)
-    for token, i in tokenizer.get_vocab().items():
-        leads[i] = token.startswith("Ġ")
-    return tokenizer, leads
+    def __init__(self):
+        self.passing: dict[str, bytes] = {}
 
+    def __missing__(self, piece: str) -> bytes:
+        return self.passing[piece]
 
+
+@functools.cache  # workers serve many tasks, and go on with what they know
 class Encoder:
     """Ids of whole texts under a byte-level BPE tokenizer.
 
@@ -51,31 +51,41 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.leads = _tokenizer(path)
-        self.known: dict[str, bytes] = {}
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.uint16 if max(vocabulary.values()) < 1 << 16 else np.uint32
+        self.leads = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, i in vocabulary.items():
+            self.leads[i] = token.startswith("Ġ")
+        self.known = _Known()
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
+        known = self.known
         pieces = [None if _AFTER_SPACE.search(x) else x.split(" ") for x in texts]
-        new = list({p for x in pieces if x for p in x[1:]} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list({p for x in pieces if x for p in x[1:]})
+        new = list({p for x in pieces if x for p in x[1:] if p not in known})
         if new:
-            ids = np.frombuffer(self._plain([" " + " ".join(new)])[0], np.uint32)
-            cuts = np.flatnonzero(self.leads[ids]) * 4
-            data = ids.tobytes()
-            self.known.update(zip(new, map(data.__getitem__, map(slice, cuts.tolist(), [*cuts[1:].tolist(), len(data)]))))
+            data = self._plain([" " + " ".join(new)])[0]
+            width = np.dtype(self.dtype).itemsize
+            cuts = (np.flatnonzero(self.leads[np.frombuffer(data, self.dtype)]) * width).tolist()
+            found = zip(new, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)])))
+            if len(known) < REMEMBERED:
+                known.update(found)
+            else:
+                known.passing = dict(found)
         whole = iter(self._plain([x if p is None else p[0] for x, p in zip(texts, pieces)]))
-        known = self.known
         return [next(whole) + (b"".join([known[p] for p in x[1:]]) if x else b"") for x in pieces]
 
 
-def _schema(sequence: int) -> pa.Schema:
-    return pa.schema([("input_ids", pa.list_(pa.uint32(), sequence)), ("mask", pa.list_(pa.uint8(), sequence)), ("ended", pa.list_(pa.int64()))])
+def _schema(dtype: type, sequence: int) -> pa.Schema:
+    return pa.schema([("input_ids", pa.list_(pa.from_numpy_dtype(dtype), sequence)), ("mask", pa.list_(pa.bool_(), sequence)),
+                      ("ended", pa.list_(pa.int64())), ("ends_at", pa.list_(pa.int32()))])
 
 
 def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -98,27 +108,27 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     def write(batches):
         from pyspark import TaskContext
 
-        encode, schema, sink = Encoder(path), _schema(sequence), None
-        ids, mask, docs_ended, end_places = [], [], [], []
+        encode = Encoder(path)
+        schema, end, sink = _schema(encode.dtype, sequence), np.full(1, END_ID, encode.dtype), None
+        ids, docs_ended, end_places = [], [], []
         held = tokens = documents = 0
         first = None
 
         def put(last: bool):
             """Write the full sequences held, or at the end all."""
-            nonlocal ids, mask, held, docs_ended, end_places
-            values, marks = np.concatenate(ids), np.concatenate(mask)
-            rows = -(-len(values) // sequence) if last else len(values) // sequence
-            size = min(rows * sequence, len(values))
-            rest = values[size:], marks[size:]
-            pad = rows * sequence - size
-            values, marks = (np.append(x[:size], np.zeros(pad, x.dtype)) for x in (values, marks))
+            nonlocal ids, held, docs_ended, end_places
+            values = np.concatenate(ids)
+            rows = -(-held // sequence) if last else held // sequence
+            size = min(rows * sequence, held)
             places = np.array(end_places, np.int64)
             done = int(np.searchsorted(places, size))
-            offsets = np.searchsorted(places[:done], np.arange(rows + 1) * sequence).astype(np.int32)
+            offsets = pa.array(np.searchsorted(places[:done], np.arange(rows + 1) * sequence), pa.int32())
             sink.write_batch(pa.RecordBatch.from_arrays([
-                pa.FixedSizeListArray.from_arrays(pa.array(values), sequence), pa.FixedSizeListArray.from_arrays(pa.array(marks), sequence),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(docs_ended[:done], pa.int64()))], schema=schema), )
-            ids, mask, held = [rest[0]], [rest[1]], len(rest[0])
+                pa.FixedSizeListArray.from_arrays(pa.array(np.append(values[:size], np.zeros(rows * sequence - size, values.dtype))), sequence),
+                pa.FixedSizeListArray.from_arrays(pa.array(np.arange(rows * sequence) < size), sequence),
+                pa.ListArray.from_arrays(offsets, pa.array(docs_ended[:done], pa.int64())),
+                pa.ListArray.from_arrays(offsets, pa.array(places[:done] % sequence, pa.int32()))], schema=schema))
+            ids, held = [values[size:]], held - size
             docs_ended, end_places = docs_ended[done:], (places[done:] - size).tolist()
 
         for batch in slices(batches):
@@ -130,9 +140,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
                 sink = pa.ipc.new_file(stream, schema)
                 first = batch["doc_id"][0].as_py()
             for doc, data in zip(batch["doc_id"].to_pylist(), encode([x or "" for x in batch["text"].to_pylist()])):
-                own = np.frombuffer(data, np.uint32)
-                ids += [own, np.full(1, END_ID, np.uint32)]
-                mask += [np.ones(len(own), np.uint8), np.full(1, 2, np.uint8)]
+                own = np.frombuffer(data, encode.dtype)
+                ids += [own, end]
                 held += len(own) + 1
                 tokens += len(own) + 1
                 documents += 1
@@ -172,7 +181,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     for k in range(table.num_record_batches):
                         rows = table.get_batch(k)
                         ids = rows["input_ids"].flatten().to_numpy().astype("<u4", copy=False)
-                        ends = np.flatnonzero(rows["mask"].flatten().to_numpy() == 2) + 1
+                        row = np.repeat(np.arange(len(rows)), rows["ended"].value_lengths().to_numpy())
+                        ends = row * rows["input_ids"].type.list_size + rows["ends_at"].flatten().to_numpy() + 1
                         sums, sizes, low = [], [], 0
                         for high in ends.tolist():
                             sums.append(zlib.crc32(ids[low:high], crc))
