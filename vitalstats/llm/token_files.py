@@ -14,6 +14,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,9 @@ class Encoder:
 
     Such a tokenizer always cuts a text before a space that a non-space follows, so the piece from
     one such space to the next has the same ids in any text. Ids of pieces seen before are taken
-    from memory; new pieces are encoded together. Texts with other spacing are encoded whole.
+    from memory. Of new pieces, plain words, which the tokenizer never cuts further before merging, go
+    straight to its merging model; the others are encoded together. Texts with other spacing are
+    encoded whole.
     """
 
     def __init__(self, path: str):
@@ -61,6 +64,26 @@ class Encoder:
         for token, i in vocabulary.items():
             self.leads[i] = token.startswith("Ġ")
         self.known = _Known()
+        self.merge = self.tokenizer.model.tokenize
+        self.code = np.dtype(self.dtype).char
+        # The vocabulary writes each byte as a character: itself if printable, else one from 256 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = (b for b in range(256) if b not in printable)
+        self.letters = {b: 256 + k for k, b in enumerate(others)}
+        self.marks = {x: array(self.code, [vocabulary[x]]).tobytes() for x in ",.;:!?" if x in vocabulary}
+
+    def _word(self, piece: str) -> bytes | None:
+        """Ids of a space and a word of letters, with or without a punctuation mark; else None."""
+        mark = b""
+        if not piece.isalpha():
+            mark, piece = self.marks.get(piece[-1]), piece[:-1]
+            if mark is None or not piece.isalpha():
+                return None
+            if piece in self.known:
+                return self.known[piece] + mark
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(self.letters)
+        return array(self.code, [t.id for t in self.merge("Ġ" + piece)]).tobytes() + mark
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -69,18 +92,21 @@ class Encoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         known = self.known
         pieces = [None if _AFTER_SPACE.search(x) else x.split(" ") for x in texts]
-        new = list({p for x in pieces if x for p in x[1:] if p not in known})
-        if new:
-            data = self._plain([" " + " ".join(new)])[0]
+        new = [p for p in set().union(*(x[1:] for x in pieces if x)) if p not in known]
+        found = dict(zip(new, map(self._word, new)))
+        rest = [p for p, ids in found.items() if ids is None]
+        if rest:
+            data = self._plain([" " + " ".join(rest)])[0]
             width = np.dtype(self.dtype).itemsize
             cuts = (np.flatnonzero(self.leads[np.frombuffer(data, self.dtype)]) * width).tolist()
-            found = zip(new, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)])))
-            if len(known) < REMEMBERED:
-                known.update(found)
-            else:
-                known.passing = dict(found)
+            found.update(zip(rest, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)]))))
+        if len(known) < REMEMBERED:
+            known.update(found)
+        else:
+            known.passing = found
         whole = iter(self._plain([x if p is None else p[0] for x, p in zip(texts, pieces)]))
-        return [next(whole) + (b"".join([known[p] for p in x[1:]]) if x else b"") for x in pieces]
+        ids_of = known.__getitem__
+        return [next(whole) + (b"".join(map(ids_of, x[1:])) if x else b"") for x in pieces]
 
 
 def _schema(dtype: type, sequence: int) -> pa.Schema:
