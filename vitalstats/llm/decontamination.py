@@ -22,7 +22,7 @@ CELLS = 1 << 18
 #: A window is two steps long; windows overlap by a step.
 STEP_WORDS = 24
 RANK, ITERATIONS = 192, 2
-MIN_COSINE = 0.3
+MIN_COSINE = 0.4
 #: Share of a passage's words that must follow each other in a document, in order, with and without
 #: its answer.
 SHARE_WITH_ANSWER, SHARE_ALONE = 0.65, 0.8
@@ -117,7 +117,8 @@ def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK) ->
 @dataclass
 class Benchmark:
     """What a task needs to search: items with their words, passages in the latent space, and the
-    row of each word cell in ``basis`` (the last, of zeros, for cells that no passage uses)."""
+    row of each word cell in ``basis``, which holds a word's weighted part in the latent space (the
+    last row, of zeros, is for cells that no passage uses)."""
 
     ids: list[int]
     words: list[np.ndarray]
@@ -145,7 +146,7 @@ def _load(items: pa.Table, weights: np.ndarray, cells: np.ndarray, basis: np.nda
     row[cells] = np.arange(len(cells))
     return Benchmark(batch["item_id"].to_pylist(), [hashes[a:b] for a, b in spans], [_answer(found, hashes, a, b) for a, b in spans],
                      np.array([i for i, _ in latent], np.int64), np.array([x for _, x in latent], np.float32).reshape(len(latent), basis.shape[1]),
-                     row, np.vstack([basis, np.zeros((1, basis.shape[1]), np.float32)]), weights)
+                     row, np.vstack([basis * weights[cells, None], np.zeros((1, basis.shape[1]), np.float32)]), weights)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -189,10 +190,11 @@ def _search(batch: pa.RecordBatch, held: Benchmark):
     best: dict[tuple[int, int], tuple] = {}
     for low in range(0, len(near), 2000):
         own = near[low:low + 2000]
-        sizes = ends[own] - starts[own]
-        heads = np.cumsum(sizes) - sizes
-        at = np.arange(sizes.sum()) + np.repeat(starts[own] - heads, sizes)
-        latent = np.add.reduceat(held.basis[rows[at]] * weights[at, None], heads)
+        latent = np.zeros((len(own), held.basis.shape[1]), np.float32)
+        for k in range(2 * STEP_WORDS):
+            at = starts[own] + k
+            inside = at < ends[own]
+            latent += held.basis[np.where(inside, rows[np.where(inside, at, 0)], -1)]
         cosine = latent @ held.latent.T / np.sqrt(energy[ends[own]] - energy[starts[own]])[:, None]
         for w, p in zip(*np.nonzero(cosine >= MIN_COSINE)):
             i, item = text[own[w]], held.owner[p]
