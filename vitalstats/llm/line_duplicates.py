@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +13,15 @@ from vitalstats.llm.text import mix, slices
 
 #: Characters in a shingle. Long enough that unrelated lines of one language share few.
 SHINGLE = 10
-#: At a similarity of 0.8 a pair meets in none of the 12 bands of 3 with a probability of 0.0002.
-BANDS, ROWS = 12, 3
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: At a similarity of 0.8 a pair meets in none of the 9 bands of 3 with a probability of 0.0016, at
+#: 0.9 of 0.000007.
+BANDS, ROWS = 9, 3
+#: An odd factor, its square and its fourth power modulo 2^64.
+_BASE, _SQUARE, _FOURTH = (np.uint64(pow(0x9E3779B97F4A7C15, k, 2**64)) for k in (1, 2, 4))
 
 
 def _band_keys(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each band; every band is a group of its own."""
+    """The key of each band, which is a group of its own."""
     bands = signatures.reshape(len(signatures), BANDS, ROWS).astype(np.uint64)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
     for k in range(ROWS):
@@ -26,74 +29,69 @@ def _band_keys(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys, keys
 
 
-def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Code points of all texts, each followed by a line feed; start and end of each line; its text."""
-    joined = "\n".join([x or "" for x in texts.to_pylist()] + [""])
-    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    ends = np.flatnonzero(codes == 10)
-    starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)
-    counts = np.array([(x or "").count("\n") + 1 for x in texts.to_pylist()], np.int64)
-    return codes, starts[:len(ends)], ends, np.repeat(np.arange(len(texts)), counts)
+def _lines(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The lines of all texts that aren't blank, the text that each is from, and its number there."""
+    lines, owner, numbers = [], [], []
+    for i, text in enumerate(texts.to_pylist()):
+        for k, line in enumerate((text or "").split("\n")):
+            if line.strip(" \t\r\x0b\x0c"):
+                lines.append(line), owner.append(i), numbers.append(k)
+    return lines, np.array(owner, np.int64), np.array(numbers, np.int64)
 
 
-def _shingles(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes of the given lines end to end, and how many each line has (at least one).
+def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingle hashes of the lines, and where those of each line start and end.
 
-    A line shorter than a shingle is padded with zeros to be one.
+    Between two lines stand hashes that belong to neither. A line shorter than a shingle is filled
+    up with zeros.
     """
-    padded = np.concatenate([codes, np.zeros(SHINGLE, np.uint32)]).astype(np.uint64)
-    rolled = np.zeros(len(codes), np.uint64)
-    for k in range(SHINGLE):
-        rolled = rolled * _BASE + padded[k:len(codes) + k]
-    counts = np.maximum(ends - starts - SHINGLE + 1, 1)
-    at = np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
-    values = mix(rolled[at])
-    for i in np.flatnonzero(ends - starts < SHINGLE):
-        value = np.zeros(1, np.uint64)
-        for c in np.append(codes[starts[i]:ends[i]], np.zeros(SHINGLE - ends[i] + starts[i], np.uint32)):
-            value = value * _BASE + np.uint64(c)
-        values[(np.cumsum(counts) - counts)[i]] = mix(value)[0]
-    return values, counts
-
-
-def _blank(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    inked = np.concatenate([[0], np.cumsum(~np.isin(codes, [32, 9, 11, 12, 13]))])
-    return inked[ends] == inked[starts]
-
-
-def _features(batches):
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    if len(sizes) and sizes.min() < SHINGLE:
+        lines = [x.ljust(SHINGLE, "\0") for x in lines]
+        sizes = np.maximum(sizes, SHINGLE)
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    # Hashes of 2, 4 and 8 characters make those of 10.
+    two = codes[:-1] * _BASE + codes[1:]
+    four = two[:-2] * _SQUARE + two[2:]
+    eight = four[:-4] * _FOURTH + four[4:]
+    ends = np.cumsum(sizes)
+    return mix(eight[:-2] * _SQUARE + two[8:]), ends - sizes, ends - SHINGLE + 1
+
+
+def _digests(lines: list[str]) -> np.ndarray:
+    digests = b"".join(xxhash.xxh3_128_digest(x.encode("utf-8", "surrogatepass")) for x in lines)
+    return np.frombuffer(digests, np.int64).reshape(-1, 2)
+
+
+def _signatures(batches):
     for batch in slices(batches):
-        codes, starts, ends, text = _lines(batch["text"])
-        first = np.searchsorted(text, text)
-        numbers = np.arange(len(text)) - first
-        full = ~_blank(codes, starts, ends)
-        starts, ends, text, numbers = starts[full], ends[full], text[full], numbers[full]
-        if not len(starts):
+        lines, owner, numbers = _lines(batch["text"])
+        if not lines:
             continue
-        values, counts = _shingles(codes, starts, ends)
-        at = np.cumsum(counts) - counts
-        place = np.arange(len(values)) - np.repeat(at, counts)
-        spread = mix(place.astype(np.uint64))
-        keys = [np.add.reduceat(mix(values + spread), at), np.add.reduceat(mix(~values ^ spread), at)]
-        signatures = [row.tobytes() for row in minhashes(values, at, BANDS * ROWS)]
+        values, starts, ends = _shingles(lines)
+        # Minima of every other run are those between lines; the last run has no end to mark.
+        edges = np.stack([starts, ends], axis=1).ravel()[:-1]
+        signatures = minhashes(values, edges, BANDS * ROWS)[::2]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].take(pa.array(text)), pa.array(numbers), pa.array(counts),
-             *(pa.array(k.view(np.int64)) for k in keys), pa.array(signatures, pa.binary())],
+            [batch["doc_id"].take(pa.array(owner)), pa.array(numbers), pa.array(ends - starts), *map(pa.array, _digests(lines).T),
+             pa.array([x.tobytes() for x in signatures], pa.binary())],
             ["doc_id", "line_no", "size", "line_a", "line_b", "signature"])
 
 
+def _names(batches):
+    for batch in slices(batches):
+        lines, owner, numbers = _lines(batch["text"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(owner)), pa.array(numbers), *map(pa.array, _digests(lines).T)],
+                                         ["doc_id", "line_no", "line_a", "line_b"])
+
+
 def _sets(batches):
     for batch in slices(batches):
-        codes, starts, ends, text = _lines(batch["text"])
-        first = np.searchsorted(text, np.arange(len(batch)))
-        picked = batch["picked"].to_pylist()
-        at = np.concatenate([first[i] + np.array([p["line_no"] for p in own]) for i, own in enumerate(picked)])
-        values, counts = _shingles(codes, starts[at], ends[at])
-        sets = [np.unique(x).tobytes() for x in np.split(values, np.cumsum(counts)[:-1])]
-        own = [p for x in picked for p in x]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([p["grp"] for p in own], pa.int64()), pa.array([p["id"] for p in own], pa.int64()), pa.array(sets, pa.binary())],
-            ["grp", "id", "payload"])
+        own = [(p["grp"], p["id"], (text or "").split("\n")[p["line_no"]]) for text, picked in zip(batch["text"].to_pylist(), batch["picked"].to_pylist()) for p in picked]
+        groups, ids, lines = zip(*own)
+        values, starts, ends = _shingles(list(lines))
+        sets = [np.unique(values[a:b]).tobytes() for a, b in zip(starts, ends)]
+        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["grp", "id", "payload"])
 
 
 def repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
@@ -107,12 +105,15 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     one document. Other columns of ``docs`` are not read.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    lines = docs.mapInArrow(_features, "doc_id bigint, line_no bigint, size bigint, line_a bigint, line_b bigint, signature binary").checkpoint()
     # Lines are numbered doc_id * stride + line_no, in the order in which they are kept.
-    stride = (lines.agg(F.max("line_no")).first()[0] or 0) + 1
-    lines = lines.withColumn("id", F.col("doc_id") * stride + F.col("line_no"))
-    classes = lines.groupBy("line_a", "line_b").agg(F.min("id").alias("id")).checkpoint()
-    items = lines.join(classes.select("id"), "id").dropDuplicates(["id"]).select("id", "size", "signature").checkpoint()
+    feeds = F.length("text") - F.length(F.replace("text", F.lit("\n")))
+    stride = (docs.agg(F.max(feeds)).first()[0] or 0) + 1
+    number = (F.col("doc_id") * stride + F.col("line_no")).alias("id")
+    signed = docs.mapInArrow(_signatures, "doc_id bigint, line_no bigint, size bigint, line_a bigint, line_b bigint, signature binary")
+    # Equal lines have equal signatures.
+    classes = (signed.select(number, "size", "line_a", "line_b", "signature").groupBy("line_a", "line_b")
+               .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("signature").alias("signature")).checkpoint())
+    items = classes.select("id", "size", "signature")
 
     def sets_of(ids: DataFrame) -> DataFrame:
         picked = (ids.withColumn("doc_id", F.expr(f"(id - pmod(id, {stride})) div {stride}"))
@@ -121,7 +122,8 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
 
     linked = similar_components(items, _band_keys, sets_of, percent)
     kept = classes.join(linked, "id", "left").select("line_a", "line_b", F.coalesce("component", "id").alias("kept"))
-    return (lines.join(kept, ["line_a", "line_b"]).where("id != kept")
+    lines = docs.mapInArrow(_names, "doc_id bigint, line_no bigint, line_a bigint, line_b bigint")
+    return (lines.select("doc_id", "line_no", number, "line_a", "line_b").join(kept, ["line_a", "line_b"]).where("id != kept")
             .select("doc_id", "line_no", F.expr(f"(kept - pmod(kept, {stride})) div {stride}").alias("kept_doc_id"),
                     F.pmod("kept", F.lit(stride)).alias("kept_line_no")).distinct())
 
