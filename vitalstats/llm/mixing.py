@@ -65,7 +65,11 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def _slots(sources: DataFrame, block: int, seed: int) -> DataFrame:
-    """A row per block taken: ``rank`` (source), ``block``, ``words`` taken of it, ``place`` in the mix."""
+    """A row per block taken: ``rank`` (source), ``block``, ``words`` taken of it, ``place`` in the mix.
+
+    It grows with the mix, but Spark estimates its size from the few sources it is made of and would
+    broadcast it; the hint makes joins with it shuffle.
+    """
     take = F.round("target").cast("bigint")
     full = F.floor(F.col("source_size") / block)
     plan = (sources.where("source_size > 0").withColumn("take", take)
@@ -85,7 +89,7 @@ def _slots(sources: DataFrame, block: int, seed: int) -> DataFrame:
     number = F.when(i < F.col("full"), permuted(i, F.greatest("full", F.lit(1)), F.xxhash64(F.lit(seed), "rank", turn))).otherwise(F.col("full"))
     words = F.when(turn < F.col("passes"), F.lit(block)).otherwise(F.least(F.lit(block), F.col("rest") - i * block))
     return slots.select("rank", number.alias("block"), words.cast("bigint").alias("words"),
-                        permuted(F.col("start") + F.col("k"), F.col("all"), F.lit(seed).cast("bigint")).alias("place"))
+                        permuted(F.col("start") + F.col("k"), F.col("all"), F.lit(seed).cast("bigint")).alias("place")).hint("merge")
 
 
 def _pieces(block: int) -> Column:
