@@ -127,3 +127,7 @@ def test_snake_case_names():
                              "2019 Area", "a b", "a-b", "HTMLFile"]) == \
         ["upi_number", "year_of_registration", "percent_change", "number_deaths", "x2019_area",
          "a_b", "a_b_2", "html_file"]
+
+
+def test_names_stay_unique_when_a_suffix_is_taken():
+    assert snake_case_names(["a", "a_2", "a"]) == ["a", "a_2", "a_3"]

@@ -5,8 +5,14 @@ from __future__ import annotations
 
 import zipfile
 
+import base64
+
+import pytest
+from pyspark.sql import functions as F
+
+from vitalstats.jobs import workbooks as jobs
 from vitalstats.sources.workbooks import (parse_range, read_workbooks, read_yearly_sheets,
-                                          sheet_rows, typed)
+                                          sheet_rows, typed, workbook_files)
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -41,6 +47,7 @@ SHARED = ["Code Text", "Family", "% Share", "A16 Other"]
 def test_parse_range():
     assert parse_range("A3:C150") == (3, 1, 150, 3)
     assert parse_range("AA1:AB2") == (1, 27, 2, 28)
+    assert parse_range("A3:C") == (3, 1, None, 3)
     assert parse_range(None) == (1, 1, None, None)
 
 
@@ -62,13 +69,13 @@ def test_sheet_rows_reads_a_range(tmp_path):
 def test_read_workbooks_unions_a_folder(spark, tmp_path):
     for i in range(3):
         write_book(tmp_path / f"book{i}.xlsx", [("Notes", ""), ("Lookup", LOOKUP)], SHARED)
-    df = read_workbooks(spark, str(tmp_path), sheet="Lookup", cell_range="A3:C20")
+    df = read_workbooks(workbook_files(spark, str(tmp_path)), sheet="Lookup", cell_range="A3:C20")
     assert df.columns == ["code_text", "family", "percent_share"]
     df = typed(df, {"percent_share": "double"})
     got = sorted((tuple(r) for r in df.collect()), key=repr)
     assert got == sorted([("A15 Disease", None, 12.5), (None, None, None),
                           ("A16 Other", "TRUE", 7.0)] * 3, key=repr)
-    headless = read_workbooks(spark, str(tmp_path), sheet="Lookup", cell_range="A4:B6",
+    headless = read_workbooks(workbook_files(spark, str(tmp_path)), sheet="Lookup", cell_range="A4:B6",
                               header=False, names=["code", "flag"])
     assert headless.count() == 9 and headless.columns == ["code", "flag"]
 
@@ -79,13 +86,58 @@ def test_read_yearly_sheets_tags_years(spark, tmp_path):
                 f'<row r="4"><c r="A4" t="inlineStr"><is><t>Area {n}</t></is></c><c r="B4"><v>{n}</v></c></row>')
     write_book(tmp_path / "a.xlsx", [("Contents", ""), ("2019", sheet(1)), ("2020", sheet(2))], [])
     write_book(tmp_path / "b.xlsx", [("2021", sheet(3)), ("Totals 2021", sheet(9))], [])
-    df = typed(read_yearly_sheets(spark, str(tmp_path), "A4:B10", ["Area", "Deaths"]),
+    df = typed(read_yearly_sheets(workbook_files(spark, str(tmp_path)), "A4:B10", ["Area", "Deaths"]),
                {"deaths": "bigint"})
     assert df.columns == ["area", "deaths", "year"]
     assert sorted(tuple(r) for r in df.collect()) == [("Area 1", 1, 2019), ("Area 2", 2, 2020),
                                                       ("Area 3", 3, 2021)]
 
 
+def cells(number: int, *values: str) -> str:
+    return f'<row r="{number}">' + "".join(f'<c r="{c}{number}" t="inlineStr"><is><t>{v}</t></is></c>' for c, v in zip("ABC", values)) + "</row>"
+
+
+def test_columns_follow_each_workbooks_own_header(spark, tmp_path):
+    write_book(tmp_path / "a.xlsx", [("S", cells(1, "Code", "Name") + cells(2, "A1", "alpha"))], [])
+    write_book(tmp_path / "b.xlsx", [("S", cells(1, "Name", "Code") + cells(2, "beta", "B1"))], [])
+    files = workbook_files(spark, str(tmp_path))
+    assert sorted(map(tuple, read_workbooks(files, names=["Code", "Name"]).collect())) == [("A1", "alpha"), ("B1", "beta")]
+    with pytest.raises(Exception, match="no column price in"):
+        read_workbooks(files, names=["Code", "Price"]).collect()
+
+
+def test_open_range_reads_a_long_sheet_whole(spark, tmp_path):
+    rows = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c></row>' for r in range(1, 120_001))
+    write_book(tmp_path / "long.xlsx", [("S", rows)], [])
+    found = read_workbooks(workbook_files(spark, str(tmp_path)), cell_range="A3:C", header=False, names=["n", "b", "c"])
+    assert found.agg(F.count("n"), F.max(F.col("n").cast("int"))).first() == (119_998, 120_000)
+
+
+@pytest.mark.parametrize("folder", ["smallest", "odd"])
+def test_published_revisions_against_python(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    areas = {r[0] for r in spark.read.parquet(f"{path}/council_areas.parquet").select("hscp2019name").collect()}
+    seen: dict[tuple, list[int]] = {}
+    for book in sorted(spark.read.parquet(f"{path}/workbooks.parquet").collect(), key=lambda b: b.path):
+        data = base64.b64decode(book.content)
+        for year in range(2000, 2030) if book.path.startswith("deaths-time-series-") else ():
+            for _, _, (area, *counts) in list(sheet_rows(data, str(year), "A5:V")):
+                for group, count in zip(jobs.COUNTS, counts):
+                    if area in areas and count is not None:
+                        seen.setdefault((area, year, group), []).append(int(float(count)))
+    want = {(*k, len(v), v[0], v[-1], v[-1] - v[0], sum(a != b for a, b in zip(v, v[1:]))) for k, v in seen.items()}
+    assert set(map(tuple, jobs.published_revisions(spark, path).collect())) == want and want
+
+
+def test_workbook_table_is_read_whole(spark, smallest):
+    hierarchy = jobs.workbook_ingest(spark, smallest)
+    codes = [c for c in hierarchy.columns if "digit" in c or c.endswith("code")]
+    assert hierarchy.select("path").distinct().count() == 2
+    # Whatever the order of columns in an edition, a code never lands in another column.
+    assert codes and hierarchy.where(F.col(codes[0]).rlike("^Chapter|Family$")).count() == 0
+    assert jobs.yearly_sheet_ingest(spark, smallest).select("path", "year").distinct().count() == sum(range(6, 12))
+
+
 def test_csv_lookup_round_trip(spark, smallest, tmp_path):
     """The code dictionary written as CSV (padded fields, NA and empty fields) reads back with
     fields trimmed and NA or empty as null, headers snake_cased."""

@@ -59,28 +59,101 @@ def test_merge_splits_a_hot_bucket_over_several_files(spark, smallest, tmp_path)
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    files = [f for f in os.listdir(os.path.join(path, "bucket=0")) if f.endswith(".parquet")]
+    folder = current_table.live_buckets(spark, path)[0][0]
+    files = [f for f in os.listdir(os.path.join(path, "merges", folder, "bucket=0")) if f.endswith(".parquet")]
     assert len(files) > 1
 
 
-def test_merge_reads_only_touched_buckets(spark, smallest, tmp_path):
+def test_merge_reads_and_rewrites_only_touched_buckets(spark, smallest, tmp_path):
     regs = read_registrations(spark, smallest, with_load_time=True)
     path = str(tmp_path / "current")
     registrations.merge_registration_loads(spark, [regs], path, buckets=16)
-    current = current_table.read_current(spark, path)
-    load = regs.limit(2).withColumn("bucket", F.pmod(F.xxhash64("upi_number"), F.lit(16)))
-    touched = {r.bucket for r in load.select("bucket").distinct().collect()}
-    existing = current_table.rows_in_touched_buckets(current, load)
-    # The touched buckets filter the scan itself, as partition values.
-    plan = existing._jdf.queryExecution().executedPlan().toString()
-    filters = re.search(r"PartitionFilters: \[(.*?)\]", plan).group(1)
-    values = sorted(touched)
-    if len(values) == 1:
-        assert re.search(rf"bucket#\d+ = {values[0]}\b", filters), filters
-    else:
-        assert re.search(rf"bucket#\d+ IN \({','.join(map(str, values))}\)", filters), filters
-    want = current.where(F.col("bucket").isin(list(touched))).select(*load.columns)
-    assert rows_of(existing) == rows_of(want)
+    before = current_table.live_buckets(spark, path)[0]
+    load = regs.limit(2)
+    touched = {r[0] for r in load.select(F.pmod(F.xxhash64("upi_number"), F.lit(16))).distinct().collect()}
+    read = current_table.read_current(spark, path, sorted(touched))
+    assert {int(re.search(r"bucket=(\d+)", f).group(1)) for f in read.inputFiles()} == touched
+    merged = registrations.merge_registration_loads(spark, [load], path, buckets=16)
+    after = current_table.live_buckets(spark, path)[0]
+    assert {b for b in after if after[b] != before.get(b)} == touched
+    assert rows_of(merged) == rows_of(current_versions(regs))
+
+
+def test_merge_refuses_another_bucket_count(spark, smallest, tmp_path):
+    regs = read_registrations(spark, smallest, with_load_time=True)
+    path = str(tmp_path / "current")
+    registrations.merge_registration_loads(spark, [regs], path, buckets=4)
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        current_table.merge_load(spark, regs, path, buckets=8)
+
+
+def test_stopped_merge_leaves_the_table_and_a_rerun_completes_it(spark, smallest, tmp_path, monkeypatch):
+    regs = read_registrations(spark, smallest, with_load_time=True)
+    cut = regs.select(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    old, new = regs.where(F.col("loaded_at") < cut), regs.where(F.col("loaded_at") >= cut)
+    path = str(tmp_path / "current")
+    registrations.merge_registration_loads(spark, [old], path, buckets=4)
+
+    def stop(*_args, **_kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "createDataFrame", stop)  # the rows are written, the entry is not
+        with pytest.raises(KeyboardInterrupt):
+            current_table.merge_load(spark, new, path, buckets=4)
+    assert rows_of(current_table.read_current(spark, path)) == rows_of(current_versions(old))
+    current_table.merge_load(spark, new, path, buckets=4)
+    assert rows_of(current_table.read_current(spark, path)) == rows_of(current_versions(regs))
+
+
+def copy_tables(spark, source, target, rows=None, parts=None):
+    """A folder with the registrations (``rows`` of them) as a folder of files, and the areas."""
+    regs = spark.read.parquet(os.path.join(source, "death_records.parquet"))
+    regs = regs if rows is None else rows(regs)
+    (regs.repartition(parts) if parts else regs).write.mode("overwrite").parquet(f"{target}/death_records.parquet")
+    spark.read.parquet(os.path.join(source, "council_areas.parquet")).write.mode("overwrite").parquet(f"{target}/council_areas.parquet")
+    return str(target)
+
+
+def test_stream_and_merge_follow_a_replaced_table(spark, smallest, tmp_path):
+    whole = rows_of(registrations.registration_stream_counts(spark, smallest))
+    folder = copy_tables(spark, smallest, tmp_path, parts=3)
+    assert rows_of(registrations.registration_stream_counts(spark, folder)) == whole
+    persons = registrations.registration_snapshot_merge(spark, folder).count()
+    copy_tables(spark, smallest, tmp_path, rows=lambda d: d.orderBy("UPI_NUMBER").limit(300))
+    assert registrations.registration_stream_counts(spark, folder).agg(F.sum("deaths")).first()[0] == 300
+    left = registrations.registration_snapshot_merge(spark, folder)
+    assert left.count() == read_registrations(spark, folder).select("upi_number").distinct().count() < persons
+
+
+def test_validation_without_flagged_or_clean_rows(spark, smallest, tmp_path):
+    cause = lambda value: lambda d: d.where("AGE >= 0").withColumn("COUNCIL_AREA", F.lit("07")).withColumn("UNDERLYING_CAUSE_OF_DEATH", F.lit(value))
+    clean = copy_tables(spark, smallest, tmp_path / "clean", cause("I219"))
+    assert registrations.registration_validation(spark, clean).count() == 0
+    assert registrations.clean_registrations(spark, clean).count() == read_registrations(spark, clean).count() > 0
+    flagged = copy_tables(spark, smallest, tmp_path / "flagged", cause("I219\n"))
+    reasons = registrations.registration_validation(spark, flagged)
+    assert [r[0] for r in reasons.select("reason").distinct().collect()] == ["cause_malformed"]
+    assert registrations.clean_registrations(spark, flagged).count() == 0
+    empty = copy_tables(spark, smallest, tmp_path / "empty", lambda d: d.limit(0))
+    assert registrations.registration_validation(spark, empty).count() == 0
+
+
+def test_snapshot_is_replaced_and_splits_a_large_year(spark, smallest, tmp_path):
+    folder = copy_tables(spark, smallest, tmp_path, parts=6)
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        first = registrations.registration_extract(spark, folder).count()
+        again = registrations.registration_extract(spark, folder)
+        assert again.count() == first
+        years = Counter(re.search(r"year_of_registration=(\d+)", f).group(1) for f in again.inputFiles())
+        assert max(years.values()) > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_stream_counts_resume_without_double_counting(spark, smallest, tmp_path):

@@ -54,7 +54,7 @@ def code_prefix(cause: Column | str, length: int = 3) -> Column:
 
 def csv_text(value: Column | str) -> Column:
     """A text field as a CSV reader gives it: trimmed, with empty or ``NA`` read as null."""
-    trimmed = F.trim(_col(value))
+    trimmed = F.regexp_replace(_col(value), r"^\s+|\s+$", "")
     return F.when(trimmed.isin("", "NA"), F.lit(None).cast("string")).otherwise(trimmed)
 
 

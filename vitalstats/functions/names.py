@@ -23,12 +23,13 @@ def snake_case_names(names: list[str]) -> list[str]:
     """Make headers snake_case and unique: punctuation becomes ``_``, ``%`` and ``#`` are spelled
     out, a leading digit gets an ``x``, and repeats get ``_2``, ``_3``, ... in order."""
     out: list[str] = []
-    seen: dict[str, int] = {}
     for name in names:
-        base = _snake(name)
-        n = seen.get(base, 0) + 1
-        seen[base] = n
-        out.append(base if n == 1 else f"{base}_{n}")
+        base = free = _snake(name)
+        n = 1
+        while free in out:
+            n += 1
+            free = f"{base}_{n}"
+        out.append(free)
     return out
 
 

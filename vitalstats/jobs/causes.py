@@ -13,14 +13,15 @@ from vitalstats.plans.lookups import CauseLookups
 from vitalstats.sources.tables import read_registrations, read_table
 
 
-def _cohort(spark: SparkSession, folder: str, area: str | None = None) -> DataFrame:
-    return C.death_cohort(read_registrations(spark, folder), STUDY_YEARS, area)
+def _cohort(spark: SparkSession, folder: str, area: str | None = None,
+            years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+    return C.death_cohort(read_registrations(spark, folder), years, area)
 
 
 def _classified(spark: SparkSession, folder: str, letters: bool = False,
-                area: str | None = None) -> DataFrame:
+                years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
     lookups = CauseLookups.from_folder(spark, folder, letters=letters)
-    out = K.classified_counts(_cohort(spark, folder, area), lookups)
+    out = K.classified_counts(_cohort(spark, folder, years=years), lookups)
     return K.with_letter_category(out, lookups.letters) if letters else out
 
 
@@ -64,24 +65,24 @@ def deaths_by_letter(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_by_chapter(spark: SparkSession, folder: str) -> DataFrame:
     """Period deaths per area, band and computed chapter."""
-    return K.period_by(_classified(spark, folder), "icd_chapter", PERIOD_YEARS)
+    return K.period_by(_classified(spark, folder, years=PERIOD_YEARS), "icd_chapter", PERIOD_YEARS)
 
 
 def period_by_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Period deaths per area, band and summary label, most deaths first."""
-    out = K.period_by(_classified(spark, folder), "nrs_sum_list", PERIOD_YEARS)
+    out = K.period_by(_classified(spark, folder, years=PERIOD_YEARS), "nrs_sum_list", PERIOD_YEARS)
     return _by_deaths_desc(out, ["council_area", "age_band"], "nrs_sum_list")
 
 
 def period_by_family(spark: SparkSession, folder: str) -> DataFrame:
     """Period deaths per area, band and code family, most deaths first."""
-    out = K.period_by(_classified(spark, folder), "icd_10_family", PERIOD_YEARS)
+    out = K.period_by(_classified(spark, folder, years=PERIOD_YEARS), "icd_10_family", PERIOD_YEARS)
     return _by_deaths_desc(out, ["council_area", "age_band"], "icd_10_family")
 
 
 def period_by_letter(spark: SparkSession, folder: str) -> DataFrame:
     """Period deaths per area, band and first-letter category."""
-    return K.period_by(_classified(spark, folder, letters=True), "condition_category", PERIOD_YEARS)
+    return K.period_by(_classified(spark, folder, letters=True, years=PERIOD_YEARS), "condition_category", PERIOD_YEARS)
 
 
 def young_causes(spark: SparkSession, folder: str, area: str | None = None) -> DataFrame:
@@ -105,5 +106,5 @@ def cause_rates_by_band(spark: SparkSession, folder: str) -> DataFrame:
     person_years = P.population_period(
         P.population_by_band(P.population_by_age(read_table(spark, folder, "population_estimates"))),
         PERIOD_YEARS)
-    return K.cause_rates_by_band(K.period_by(_classified(spark, folder), "nrs_sum_list", PERIOD_YEARS),
-                                 person_years, read_table(spark, folder, "council_areas"))
+    deaths = K.period_by(_classified(spark, folder, years=PERIOD_YEARS), "nrs_sum_list", PERIOD_YEARS)
+    return K.cause_rates_by_band(deaths, person_years, read_table(spark, folder, "council_areas"))

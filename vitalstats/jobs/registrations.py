@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from vitalstats.plans import registrations as G
 from vitalstats.plans.cohort import registration_extract as extract_rows
@@ -17,6 +18,13 @@ from vitalstats.sources import current_table, snapshots
 from vitalstats.sources.tables import read_registrations, read_table
 from vitalstats.streaming.counts import run_registration_counts
 
+def table_version(table: DataFrame) -> str:
+    """A name for the files behind ``table`` as they are now: their paths, sizes and times."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    return str(total)
+
+
 #: Partition value of rows that pass validation, and of rows held back.
 CLEAN, QUARANTINE = "clean", "quarantine"
 
@@ -48,18 +56,24 @@ def write_validated(spark: SparkSession, registrations: DataFrame, areas: DataFr
      .write.mode("overwrite").partitionBy("status").parquet(path))
 
 
+def _read_validated(spark: SparkSession, folder: str, status: str) -> DataFrame:
+    # With the schema given, a table without clean, without flagged or without any rows reads as empty.
+    schema = read_registrations(spark, folder, with_load_time=True).schema
+    schema = schema.add("reasons", ArrayType(StringType())).add("status", StringType())
+    return spark.read.schema(schema).parquet(validated_path(spark, folder)).where(F.col("status") == status)
+
+
 def registration_validation(spark: SparkSession, folder: str) -> DataFrame:
     """One row per flagged registration and reason, read from the quarantine table written by
     the validation pass (the clean table is written beside it)."""
-    path = validated_path(spark, folder)
     write_validated(spark, read_registrations(spark, folder, with_load_time=True),
-                    read_table(spark, folder, "council_areas"), path)
-    return G.flagged_rows(spark.read.parquet(f"{path}/status={QUARANTINE}"))
+                    read_table(spark, folder, "council_areas"), validated_path(spark, folder))
+    return G.flagged_rows(_read_validated(spark, folder, QUARANTINE))
 
 
 def clean_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """The clean registrations written by :func:`registration_validation`."""
-    return spark.read.parquet(f"{validated_path(spark, folder)}/status={CLEAN}").drop("reasons")
+    return _read_validated(spark, folder, CLEAN).drop("reasons", "status")
 
 
 def merge_registration_loads(spark: SparkSession, loads: list[DataFrame], path: str,
@@ -68,26 +82,39 @@ def merge_registration_loads(spark: SparkSession, loads: list[DataFrame], path:
     (ten registration columns, one row per person)."""
     for load in loads:
         current_table.merge_load(spark, load, path, buckets)
-    return current_table.read_current(spark, path).drop("bucket")
+    merged = current_table.read_current(spark, path)
+    return loads[0].limit(0) if merged is None else merged
 
 
 def registration_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the registrations table, as one load, into its current-registrations table."""
-    path = work_path(spark, "registration_current", source=folder)
-    return merge_registration_loads(spark, [read_registrations(spark, folder, with_load_time=True)],
-                                    path)
+    """Merge the registrations table, as one load, into its current-registrations table.
+
+    A table whose files have changed gets a new one.
+    """
+    load = read_registrations(spark, folder, with_load_time=True)
+    version = table_version(read_table(spark, folder, "death_records"))
+    return merge_registration_loads(spark, [load], work_path(spark, "registration_current", source=f"{folder}#{version}"))
 
 
 def registration_stream_counts(spark: SparkSession, folder: str, feed: str | None = None,
-                               file_pattern: str = "death_records*.parquet") -> DataFrame:
+                               file_pattern: str = "*.parquet") -> DataFrame:
     """Running counts per area, year and band from the registration feed.
 
-    ``feed`` is the folder registration files arrive in (default ``folder``); ``file_pattern``
-    picks them out. The stream catches up on every file present, resuming from its checkpoint,
-    and the result table is returned.
+    ``feed`` is the folder registration files arrive in and ``file_pattern`` picks them out. The
+    stream catches up on every file present, resuming from its checkpoint, and the result table is
+    returned. Without ``feed`` the registrations table of ``folder`` is streamed, be it one file or a
+    folder of them, and a table whose files have changed is counted anew.
     """
-    feed = feed or folder.rstrip("/")
-    base = work_path(spark, "registration_stream_counts", source=f"{feed}/{file_pattern}")
+    source = f"{feed}/{file_pattern}"
+    if feed is None:
+        table = read_table(spark, folder, "death_records")
+        feed, name = folder.rstrip("/"), "death_records.parquet"
+        if any(f.endswith(f"/{name}") for f in table.inputFiles()):
+            file_pattern = name
+        else:
+            feed = f"{feed}/{name}"
+        source = f"{feed}/{file_pattern}#{table_version(table)}"
+    base = work_path(spark, "registration_stream_counts", source=source)
     query = run_registration_counts(spark, feed, f"{base}/counts", f"{base}/checkpoint",
                                     file_pattern)
     query.awaitTermination()

@@ -24,14 +24,14 @@ def under_25_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def chapter_by_band_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Table C: period deaths by computed chapter, one column per band, per area."""
-    cohort = C.death_cohort(read_registrations(spark, folder), STUDY_YEARS)
+    cohort = C.death_cohort(read_registrations(spark, folder), PERIOD_YEARS)
     classified = K.classified_counts(cohort, CauseLookups.from_folder(spark, folder))
     return T.chapter_by_band_wide(K.period_by(classified, "icd_chapter", PERIOD_YEARS))
 
 
 def letter_by_band_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Period deaths by first-letter category, one column per band, per area."""
-    cohort = C.death_cohort(read_registrations(spark, folder), STUDY_YEARS)
+    cohort = C.death_cohort(read_registrations(spark, folder), PERIOD_YEARS)
     lookups = CauseLookups.from_folder(spark, folder, letters=True)
     classified = K.with_letter_category(K.classified_counts(cohort, lookups), lookups.letters)
     return T.chapter_by_band_wide(K.period_by(classified, "condition_category", PERIOD_YEARS),

@@ -1,7 +1,7 @@
 """Joins against lookup tables.
 
 Lookups (code dictionary, hierarchy, rules, area links) are small and fixed in size, but a
-broadcast must never depend on that assumption: ``bounded_broadcast`` measures the lookup once
+broadcast must never depend on that assumption: ``bounded_broadcast`` measures the lookup
 (rows, and bytes from the lengths of its values) and broadcasts it only under both bounds; above
 them the join is left to the planner (sort-merge or shuffled hash, or a broadcast chosen by
 adaptive execution from the real shuffle size).
@@ -21,8 +21,6 @@ LOOKUP_MAX_ROWS = 2_000_000
 #: Largest lookup, in bytes of its values, that is shipped whole to every executor.
 LOOKUP_MAX_BYTES = 256 * 1024 * 1024
 
-_sizes: dict[tuple[str, int], tuple[int, int]] = {}
-
 
 def _value_bytes(df: DataFrame) -> Column:
     """Bytes of a row's values: text and binary by their length, nested values by the length of
@@ -40,16 +38,11 @@ def _value_bytes(df: DataFrame) -> Column:
 
 
 def lookup_size(df: DataFrame) -> tuple[int, int]:
-    """``(rows, bytes)`` of ``df``, measured in one aggregate pass and remembered per lookup plan
-    and session. Pass only lookups: measuring a frame derived from a large table would scan it."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    size = _sizes.get(key)
-    if size is None:
-        row = df.agg(F.count(F.lit(1)).alias("rows"),
-                     F.coalesce(F.sum(_value_bytes(df)), F.lit(0)).alias("bytes")).first()
-        size = (int(row["rows"]), int(row["bytes"]))
-        _sizes[key] = size
-    return size
+    """``(rows, bytes)`` of ``df``, measured in one aggregate pass. Pass only lookups: measuring a
+    frame derived from a large table would scan it."""
+    row = df.agg(F.count(F.lit(1)).alias("rows"),
+                 F.coalesce(F.sum(_value_bytes(df)), F.lit(0)).alias("bytes")).first()
+    return int(row["rows"]), int(row["bytes"])
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS,
@@ -85,7 +78,11 @@ def regex_left_join(left: DataFrame, text_col: str, rules: DataFrame, pattern_co
 
     Unanchored, case-sensitive Java regex. A left row that no rule matches, or whose text is
     null, stays once with the rule columns null. Run it on *distinct* texts and equi-join the
-    result back: the cost is texts x rules, not rows x rules.
+    result back: the cost is texts x rules, not rows x rules. Every rule has to meet every text, so
+    Spark can only broadcast the rules; more than ``max_rows`` or ``LOOKUP_MAX_BYTES`` of them are
+    refused with an error.
     """
-    r = bounded_broadcast(rules, max_rows)
-    return left.join(r, F.regexp_like(left[text_col], r[pattern_col]), "left")
+    rows, size = lookup_size(rules)
+    if rows > max_rows or size > LOOKUP_MAX_BYTES:
+        raise ValueError(f"too many rules to match at once: {rows} rows, {size} bytes")
+    return left.join(F.broadcast(rules), F.regexp_like(left[text_col], rules[pattern_col]), "left")

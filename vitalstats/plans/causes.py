@@ -143,13 +143,18 @@ def period_by(classified: DataFrame, label: str,
                     "deaths"))
 
 
+def _young(cohort: DataFrame, period: tuple[int, int], bands: tuple[str, ...]) -> DataFrame:
+    """Cohort rows of the period within the ages that ``bands`` (``'0-9'``, ...) span."""
+    ages = [int(age) for band in bands for age in band.split("-")]
+    return cohort.where(F.col("year").between(*period) & F.col("age").between(min(ages), max(ages)))
+
+
 def young_causes(cohort: DataFrame, lookups: CauseLookups,
                  period: tuple[int, int] = PERIOD_YEARS, bands: tuple[str, ...] = YOUNG_BANDS
                  ) -> DataFrame:
     """Table D: deaths at young ages over the period per area, band and code, with the
     hierarchy joined on after counting (so a code listed twice appears twice)."""
-    in_scope = cohort.where(F.col("year").between(*period))
-    return young_causes_of(classified_counts(in_scope, lookups), lookups.hierarchy, period, bands)
+    return young_causes_of(classified_counts(_young(cohort, period, bands), lookups), lookups.hierarchy, period, bands)
 
 
 def young_causes_of(classified: DataFrame, hierarchy: DataFrame,
@@ -170,8 +175,7 @@ def young_causes_by_summary(cohort: DataFrame, lookups: CauseLookups,
                             period: tuple[int, int] = PERIOD_YEARS,
                             bands: tuple[str, ...] = YOUNG_BANDS) -> DataFrame:
     """Deaths at young ages over the period per area, band and summary label."""
-    in_scope = cohort.where(F.col("year").between(*period))
-    return (classified_counts(in_scope, lookups)
+    return (classified_counts(_young(cohort, period, bands), lookups)
             .where(F.col("age_band").isin(*bands))
             .groupBy("council_area", "age_band", "nrs_sum_list")
             .agg(F.sum("n").cast("bigint").alias("deaths"))

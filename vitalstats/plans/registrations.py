@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalstats.operators.joins import bounded_broadcast
 
 #: A registration code shape: one capital letter, two digits and an optional third digit.
-CAUSE_CODE_PATTERN = r"^[A-Z][0-9]{2}[0-9]?$"
+CAUSE_CODE_PATTERN = r"\A[A-Z][0-9]{2}[0-9]?\z"
 
 #: Validation reasons, in the order they are tested.
 REASONS = ("age_missing", "cause_missing", "cause_malformed", "area_unknown")
@@ -18,12 +18,15 @@ def duplicate_registrations(registrations: DataFrame) -> DataFrame:
     """Persons with two or more rows: rows, distinct load times (versions), identical repeats,
     distinct causes and first and last load time.
 
-    Grouped on the person; the distinct counts are aggregated in two levels by Spark, combining
-    a person's rows before the shuffle.
+    Rows of a person and load time are copies, so they are counted first; a version is then one
+    row, and only the causes need a distinct count.
     """
-    return (registrations.groupBy("upi_number")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.countDistinct("loaded_at").alias("versions"),
+    versions = (registrations.groupBy("upi_number", "loaded_at")
+                .agg(F.count(F.lit(1)).alias("copies"),
+                     F.min("underlying_cause_of_death").alias("underlying_cause_of_death")))
+    return (versions.groupBy("upi_number")
+            .agg(F.sum("copies").alias("n_rows"),
+                 F.count("loaded_at").alias("versions"),
                  F.countDistinct("underlying_cause_of_death").alias("causes"),
                  F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
             .where(F.col("n_rows") >= 2)

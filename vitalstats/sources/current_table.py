@@ -1,19 +1,20 @@
 """A current-registrations table kept by merging successive loads (upsert by person).
 
-Layout: parquet under ``path``, partitioned by ``bucket = pmod(xxhash64(upi_number), buckets)``.
-A merge reads only the buckets the load touches (their numbers, at most one per bucket, are
-collected and filter the scan as partition values), keeps the latest version per person with
-``max_by`` (an ordinary aggregate, so a person's rows combine before the shuffle), cuts the
-lineage with a reliable checkpoint in the cluster's checkpoint folder (when the table already
-exists), and overwrites just those buckets (dynamic partition overwrite). The write is rebalanced
-on the bucket, so adaptive execution sizes the write tasks from the data.
+Persons are dealt into buckets by a hash of their number. A merge reads only the buckets the load
+touches, keeps each person's latest version and writes those buckets to a new folder,
+``path/merges/<id>/bucket=<n>``. Its last step adds a small file to ``path/live``, which says where
+each bucket now lives and how many buckets the table has. So a merge that stops earlier leaves the
+table as it was, and running it again completes it. Folders that no entry names any more can be
+removed while no merge or read is under way.
 
 Merging is idempotent and order-free: the latest version per person does not change when a load
-is merged twice, when loads arrive out of order, or when a merge is rerun after a failure.
+is merged twice or when loads arrive out of order. One merge runs at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,42 +30,45 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("upi_number"), F.lit(buckets)).cast("int")
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current table, or None when nothing has been merged yet."""
+def live_buckets(spark: SparkSession, path: str) -> tuple[dict[int, str], int, int]:
+    """The folder of each bucket, the number of merges, and the table's bucket count (0 if new)."""
     try:
-        return spark.read.parquet(path)
+        entries = spark.read.parquet(f"{path}/live")
     except AnalysisException:
-        return None
-
+        return {}, 0, 0
+    live = entries.groupBy("bucket").agg(F.max_by("folder", "merge").alias("folder"), F.max("merge").alias("merge"),
+                                         F.max("buckets").alias("buckets")).collect()
+    return {r["bucket"]: r["folder"] for r in live}, max(r["merge"] for r in live), live[0]["buckets"]
 
-def rows_in_touched_buckets(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Rows of the current table in the buckets ``incoming`` (with a ``bucket`` column) touches,
-    with ``incoming``'s columns.
 
-    The touched bucket numbers are collected first, at most one small integer per bucket, and
-    filter the scan as a partition filter, so only those bucket folders are listed and read. (A
-    semi-join with the load would not prune: Spark prunes partitions dynamically only when the
-    other side carries a selective filter.)
-    """
-    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-    return current.where(F.col("bucket").isin(touched)).select(*incoming.columns)
+def read_current(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The current table, or its given ``buckets``; None when they hold nothing yet."""
+    live = live_buckets(spark, path)[0]
+    folders = [f"{path}/merges/{live[b]}/bucket={b}" for b in (sorted(live) if buckets is None else buckets) if b in live]
+    return spark.read.parquet(*folders) if folders else None
 
 
 def merge_load(spark: SparkSession, load: DataFrame, path: str,
                buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert ``load`` (registration rows with ``upi_number`` and ``loaded_at``) into the table
-    at ``path``: each person keeps the row with the latest ``loaded_at``."""
-    incoming = load.withColumn("bucket", _bucket(buckets))
-    current = read_current(spark, path)
-    if current is not None:
-        incoming = rows_in_touched_buckets(current, incoming).unionByName(incoming)
-    merged = current_versions(incoming.drop("bucket")).withColumn("bucket", _bucket(buckets))
-    if current is not None:
-        # The result replaces buckets it was read from: materialise it first so the write does
-        # not depend on the files it overwrites. A first load reads nothing from ``path``.
-        merged = merged.checkpoint(eager=True)
+    at ``path``: each person keeps the row with the latest ``loaded_at``.
+
+    ``buckets`` must be what the table was made with; another count is refused.
+    """
+    _, merges, own = live_buckets(spark, path)
+    if own and own != buckets:
+        raise ValueError(f"the table at {path} has {own} buckets, not {buckets}")
+    touched = sorted(r["bucket"] for r in load.select(_bucket(buckets).alias("bucket")).distinct().collect())
+    if not touched:
+        return
+    current = read_current(spark, path, touched)
+    rows = load if current is None else current.select(*load.columns).unionByName(load)
+    folder = uuid.uuid4().hex
     # Rebalance on the bucket: adaptive execution packs small buckets into one task and splits a
     # bucket larger than the advisory partition size over several tasks (and files), so a bucket
     # holding a third of all rows is written in parallel.
-    (merged.hint("rebalance", "bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    (current_versions(rows).withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
+     .write.partitionBy("bucket").parquet(f"{path}/merges/{folder}"))
+    entries = [(merges + 1, b, folder, buckets) for b in touched]
+    (spark.createDataFrame(entries, "merge int, bucket int, folder string, buckets int").coalesce(1)
+     .write.mode("append").parquet(f"{path}/live"))

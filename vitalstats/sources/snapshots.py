@@ -8,22 +8,16 @@ from pyspark.sql import functions as F
 from vitalstats.sources.tables import REGISTRATION_COLUMNS
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: str = "year_of_registration",
-                   spread: int = 64, max_records_per_file: int = 5_000_000) -> None:
+def write_snapshot(df: DataFrame, path: str, partition_by: str = "year_of_registration") -> None:
     """Write ``df`` to ``path`` partitioned by ``partition_by``, replacing what was there.
 
     Static overwrite replaces the whole snapshot, so a rerun, or a restart after a failed run,
-    never leaves rows written twice. Rows are clustered by the partition column and dealt into
-    ``spread`` slices per value by their position in the input, so each task writes few files
-    and no single task writes a whole year, even when one year, one person or one group of
-    identical rows holds a large share of the rows. Positions are fixed by the input splits, so
-    a retried task deals its rows the same way. Adaptive execution merges slices that turn out
-    small.
+    never leaves rows written twice. Rows are rebalanced on the partition column: adaptive
+    execution sizes the write tasks from the data and splits a year that is too large for one, so
+    the number of tasks follows the input.
     """
-    slice_ = F.pmod(F.monotonically_increasing_id(), F.lit(spread))
-    (df.repartition(F.col(partition_by), slice_)
+    (df.hint("rebalance", partition_by)
        .write.mode("overwrite").option("partitionOverwriteMode", "static")
-       .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(partition_by).parquet(path))
 
 

@@ -31,9 +31,10 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+_LAST_REF = re.compile(r"^([A-Z]+)([0-9]*)$")
 
-#: Schema of decoded sheets: one row per sheet row.
-SHEET_ROWS_SCHEMA = ("path string, sheet string, row int, cells array<string>")
+#: Schema of decoded sheets: one row per sheet row, with the names that the range's first row gives.
+SHEET_ROWS_SCHEMA = "path string, sheet string, row int, cells array<string>, head array<string>"
 
 
 def column_number(letters: str) -> int:
@@ -47,16 +48,16 @@ def column_number(letters: str) -> int:
 def parse_range(cell_range: str | None) -> tuple[int, int, int | None, int | None]:
     """``'A3:C150'`` -> (first row, first column, last row, last column), 1-based inclusive.
 
-    ``None`` is the whole sheet; ``'B3:D'``-style open ends are not used.
+    ``'A3:C'`` has no last row, and ``None`` is the whole sheet.
     """
     if not cell_range:
         return 1, 1, None, None
     first, _, last = cell_range.upper().partition(":")
-    m1, m2 = _CELL_REF.match(first), _CELL_REF.match(last or first)
+    m1, m2 = _CELL_REF.match(first), _LAST_REF.match(last or first)
     if not m1 or not m2:
         raise ValueError(f"not a cell range: {cell_range!r}")
     return (int(m1.group(2)), column_number(m1.group(1)),
-            int(m2.group(2)), column_number(m2.group(1)))
+            int(m2.group(2)) if m2.group(2) else None, column_number(m2.group(1)))
 
 
 def _text(element) -> str:
@@ -144,19 +145,22 @@ def _sheet_names(data: bytes) -> list[str]:
         return list(_sheet_paths(book))
 
 
-def read_sheet_rows(spark: SparkSession, folder: str, sheets: str | list[str] | None = None,
-                    cell_range: str | None = None, file_pattern: str = "*.xlsx") -> DataFrame:
-    """Rows ``(path, sheet, row, cells)`` of the chosen sheets of every workbook in ``folder``.
-
-    ``sheets`` is one sheet name, a list of names, a regular expression given as
-    ``re:<pattern>`` matched against whole sheet names, or None for each workbook's first sheet.
-    Sheets a workbook lacks are skipped.
-    """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", file_pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+def workbook_files(spark: SparkSession, folder: str, file_pattern: str = "*.xlsx") -> DataFrame:
+    """The workbooks in ``folder``: ``path`` and binary ``content``."""
     # Files are packed into read splits by size, so decoding work, which grows with file size,
     # is balanced without shuffling the file bytes.
+    return (spark.read.format("binaryFile").option("pathGlobFilter", file_pattern)
+            .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+
 
+def read_sheet_rows(files: DataFrame, sheets: str | list[str] | None = None,
+                    cell_range: str | None = None) -> DataFrame:
+    """Rows ``(path, sheet, row, cells, head)`` of the chosen sheets of every workbook.
+
+    ``files`` has a row per workbook, with ``path`` and binary ``content``. ``sheets`` is one sheet
+    name, a list of names, a regular expression given as ``re:<pattern>`` matched against whole sheet
+    names, or None for each workbook's first sheet. Sheets a workbook lacks are skipped.
+    """
     def choose(data: bytes) -> list[str | None]:
         if sheets is None:
             return [None]
@@ -168,12 +172,14 @@ def read_sheet_rows(spark: SparkSession, folder: str, sheets: str | list[str] |
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, data in zip(batch["path"], batch["content"]):
-                out = [(path, name, r, cells) for sheet in choose(data)
-                       for name, r, cells in sheet_rows(data, sheet, cell_range)]
-                if out:
-                    yield pd.DataFrame(out, columns=["path", "sheet", "row", "cells"])
+                for sheet in choose(data):
+                    rows = list(sheet_rows(data, sheet, cell_range))
+                    if rows:
+                        head = snake_case_names([c or f"x{i}" for i, c in enumerate(rows[0][2], 1)])
+                        yield pd.DataFrame([(path, *row, head) for row in rows],
+                                           columns=["path", "sheet", "row", "cells", "head"])
 
-    return files.mapInPandas(decode, SHEET_ROWS_SCHEMA)
+    return files.select("path", "content").mapInPandas(decode, SHEET_ROWS_SCHEMA)
 
 
 def as_columns(rows: DataFrame, names: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -184,42 +190,46 @@ def as_columns(rows: DataFrame, names: list[str], keep: tuple[str, ...] = ()) ->
     return rows.select(*keep, *cells)
 
 
-def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
-                   cell_range: str | None = None, header: bool = True,
-                   names: list[str] | None = None, file_pattern: str = "*.xlsx",
+def read_workbooks(files: DataFrame, sheet: str | None = None, cell_range: str | None = None,
+                   header: bool = True, names: list[str] | None = None,
                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """One table from the same sheet and range of every workbook in ``folder``.
+    """One table from the same sheet and range of every workbook of ``files``.
 
-    With ``header`` the first row of the range names the columns (taken from one workbook: a
-    single row reaches the driver) and is dropped from every workbook; ``names`` overrides them,
-    and is required without a header. Columns are text; see :func:`typed`.
+    With ``header`` the first row of the range names the columns of its workbook, in whatever order
+    they stand there. The table has the columns ``names``, by default those of one workbook (a single
+    row reaches the driver); a workbook that lacks one stops the read with an error. Without a header
+    ``names`` go to the columns by position. Columns are text; see :func:`typed`.
     """
-    rows = read_sheet_rows(spark, folder, sheet, cell_range, file_pattern)
-    if header:
-        # Decoded rows start at the first row of the range, so that row is the header.
-        first = parse_range(cell_range)[0]
+    rows = read_sheet_rows(files, sheet, cell_range)
+    if not header:
         if names is None:
-            head = rows.where(F.col("row") == first).select("cells").first()
-            if head is None:
-                raise ValueError(f"no workbook rows under {folder}")
-            names = [c if c is not None else f"x{i + 1}" for i, c in enumerate(head.cells)]
-        rows = rows.where(F.col("row") > first)
-    elif names is None:
-        raise ValueError("give the column names of a sheet without a header")
-    return as_columns(rows, names, keep)
-
-
-def read_yearly_sheets(spark: SparkSession, folder: str, cell_range: str | None,
-                       names: list[str], year_pattern: str = r"(19|20)[0-9]{2}",
-                       file_pattern: str = "*.xlsx") -> DataFrame:
+            raise ValueError("give the column names of a sheet without a header")
+        return as_columns(rows, names, keep)
+    if names is None:
+        first = rows.select("head").first()
+        if first is None:
+            raise ValueError("the workbooks have no such rows")
+        names = first["head"]
+
+    def column(name: str):
+        place = F.array_position("head", name)
+        missing = F.raise_error(F.concat(F.lit(f"no column {name} in "), F.col("path")))
+        return F.when(place > 0, F.get("cells", place.cast("int") - 1)).otherwise(missing).alias(name)
+
+    rows = rows.where(F.col("row") > parse_range(cell_range)[0])
+    return rows.select(*keep, *map(column, snake_case_names(names)))
+
+
+def read_yearly_sheets(files: DataFrame, cell_range: str | None, names: list[str],
+                       year_pattern: str = r"(19|20)[0-9]{2}", keep: tuple[str, ...] = ()) -> DataFrame:
     """The same range of every sheet named for a year, across workbooks, tagged with ``year``.
 
     ``names`` are the columns of the range (sheets of published counts carry their header in
     title rows above it). A year present in two workbooks appears twice.
     """
-    rows = read_sheet_rows(spark, folder, f"re:{year_pattern}", cell_range, file_pattern)
-    return as_columns(rows, names, keep=("sheet",)).select(
-        *snake_case_names(names), F.col("sheet").cast("int").alias("year"))
+    rows = read_sheet_rows(files, f"re:{year_pattern}", cell_range)
+    return as_columns(rows, names, keep=("sheet", *keep)).select(
+        *keep, *snake_case_names(names), F.col("sheet").cast("int").alias("year"))
 
 
 def typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
