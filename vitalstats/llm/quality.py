@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalstats.llm.language_id import SCRIPTS, letter_words
 from vitalstats.llm.text import mix, slices, words
+from vitalstats.operators.joins import bounded_broadcast
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
@@ -119,14 +120,14 @@ def judge(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     found = found.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     found = found.checkpoint()
     quartiles = found.where("not base_failed").groupBy("band").agg(
-        *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"_{m}") for m in MEASURES))
+        *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"_{m}") for m in MEASURES)).checkpoint()
     reason = F.when(F.col("base_failed"), "base")
     for m in MEASURES:
         low, high = F.col(f"_{m}")[0], F.col(f"_{m}")[1]
         # Where most texts share one value, small differences are no reason to reject.
         reach = BAND_WIDTH * F.greatest(high - low, F.lit(0.01))
         reason = reason.when((F.col(m) < low - reach) | (F.col(m) > high + reach), m)
-    return (found.join(quartiles, "band", "left").withColumn("reason", reason)
+    return (found.join(bounded_broadcast(quartiles), "band", "left").withColumn("reason", reason)
             .withColumn("kept", F.col("reason").isNull())
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                     "reason", "script", "n_tokens", *MEASURES))
