@@ -85,13 +85,20 @@ def _names(batches):
                                          ["doc_id", "line_no", "line_a", "line_b"])
 
 
-def _sets(batches):
+def _line_set(line: bytes) -> np.ndarray:
+    values, starts, ends = _shingles([line.decode("utf-8", "surrogatepass")])
+    return np.unique(values[starts[0]:ends[0]])
+
+
+def _picked_lines(batches):
+    """The lines that ``picked`` names, as text: their shingles would take eight times the space."""
     for batch in slices(batches):
-        own = [(p["grp"], p["id"], (text or "").split("\n")[p["line_no"]]) for text, picked in zip(batch["text"].to_pylist(), batch["picked"].to_pylist()) for p in picked]
+        own = []
+        for text, picked in zip(batch["text"].to_pylist(), batch["picked"].to_pylist()):
+            lines = text.split("\n")
+            own += [(p["grp"], p["id"], lines[p["line_no"]].encode("utf-8", "surrogatepass")) for p in picked]
         groups, ids, lines = zip(*own)
-        values, starts, ends = _shingles(list(lines))
-        sets = [np.unique(values[a:b]).tobytes() for a, b in zip(starts, ends)]
-        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["grp", "id", "payload"])
+        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(ids, pa.int64()), pa.array(lines, pa.binary())], ["grp", "id", "payload"])
 
 
 def repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
@@ -118,9 +125,9 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     def sets_of(ids: DataFrame) -> DataFrame:
         picked = (ids.withColumn("doc_id", F.expr(f"(id - pmod(id, {stride})) div {stride}"))
                   .groupBy("doc_id").agg(F.collect_list(F.struct("grp", "id", F.pmod("id", F.lit(stride)).alias("line_no"))).alias("picked")))
-        return docs.dropDuplicates(["doc_id"]).join(picked, "doc_id").mapInArrow(_sets, "grp bigint, id bigint, payload binary")
+        return docs.dropDuplicates(["doc_id"]).join(picked, "doc_id").mapInArrow(_picked_lines, "grp bigint, id bigint, payload binary")
 
-    linked = similar_components(items, _band_keys, sets_of, percent)
+    linked = similar_components(items, _band_keys, sets_of, percent, _line_set)
     kept = classes.join(linked, "id", "left").select("line_a", "line_b", F.coalesce("component", "id").alias("kept"))
     lines = docs.mapInArrow(_names, "doc_id bigint, line_no bigint, line_a bigint, line_b bigint")
     return (lines.select("doc_id", "line_no", number, "line_a", "line_b").join(kept, ["line_a", "line_b"]).where("id != kept")

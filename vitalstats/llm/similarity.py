@@ -60,13 +60,12 @@ def _linked(shared, sizes, percent: int):
     return (100 + percent) * shared >= percent * sizes
 
 
-def set_links(payloads: list[bytes], percent: int) -> np.ndarray:
-    """Which pairs of sets (sorted distinct 64-bit values) are linked, by exact intersections.
+def set_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of sets (distinct 64-bit values each) are linked, by exact intersections.
 
     Values that the same sets hold count as one column with a weight, which makes blocks of near
     copies small; the intersections are then one matrix product per 4,096 columns.
     """
-    sets = [np.frombuffer(x, np.uint64) for x in payloads]
     sizes = np.array([len(x) for x in sets], np.float64)
     owner = np.repeat(np.arange(len(sets)), sizes.astype(int))
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -89,8 +88,7 @@ def set_links(payloads: list[bytes], percent: int) -> np.ndarray:
     return _linked(total, sizes[:, None] + sizes[None, :], percent)
 
 
-def _set_link(x: bytes, y: bytes, percent: int) -> bool:
-    a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+def _set_link(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     small, large = sorted((len(a), len(b)))
     if not _linked(small, small + large, percent):
         return False
@@ -158,15 +156,20 @@ def links_in_groups(members: DataFrame, link: Callable, links: Callable) -> Data
     return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _values(payload: bytes) -> np.ndarray:
+    return np.frombuffer(payload, np.uint64)
+
+
 def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
-                       sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+                       sets_of: Callable[[DataFrame], DataFrame], percent: int,
+                       values_of: Callable[[bytes], np.ndarray] = _values) -> DataFrame:
     """``id`` and ``component`` of every item linked to another.
 
     ``items``: distinct ``id``, ``size`` (of its set) and ``signature``; read several times, so it
     should be a written table. ``keys_of`` turns a matrix of signatures into a matrix of table keys and
     one of the groups that the keys' cells belong to. ``sets_of`` takes a table of ``id`` and ``grp``
-    and returns ``grp``, ``id`` and ``payload`` (the sorted distinct 64-bit values of the set). Two
-    items are linked if 100 * intersection >= ``percent`` * union.
+    and returns ``grp``, ``id`` and ``payload``, from which ``values_of`` makes the distinct 64-bit values
+    of the set (by default the payload is those values). Two items are linked if 100 * intersection >= ``percent`` * union.
     """
 
     def keyed(batches):
@@ -192,4 +195,5 @@ def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], tuple[n
     full = sets_of(rough.select("id", F.col("component").alias("grp")))
     full = full.join(weight.withColumnRenamed("component", "grp"), "grp")
     return connected_components(links_in_groups(
-        full, lambda x, y: _set_link(x, y, percent), lambda x: set_links(x, percent)))
+        full, lambda x, y: _set_link(values_of(x), values_of(y), percent),
+        lambda payloads: set_links([values_of(x) for x in payloads], percent)))
