@@ -18,6 +18,18 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+#: Spark types and the statement types that stand for them. A sum of whole numbers is wider there.
+TYPES = {"int": {"INTEGER"}, "bigint": {"BIGINT", "HUGEINT"}, "timestamp": {"TIMESTAMP", "TIMESTAMP WITH TIME ZONE"},
+         "timestamp_ntz": {"TIMESTAMP"}, "string": {"VARCHAR"}, "double": {"DOUBLE"}, "boolean": {"BOOLEAN"}, "date": {"DATE"}}
+
+
+def type_differences(spark_df, folder: str, sql: str) -> list[str]:
+    """Columns whose Spark type is not the one that the statement gives."""
+    _, described = duckdb_rows(folder, f"DESCRIBE {sql}")
+    wanted = {row[0]: row[1] for row in described}
+    return [f"{name}: {got} is not {wanted.get(name)}" for name, got in spark_df.dtypes if wanted.get(name) not in TYPES.get(got, ())]
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:

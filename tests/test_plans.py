@@ -51,6 +51,18 @@ def test_count_tables_scan_registrations_once(spark, smallest):
     assert "death_records.parquet" not in plan
 
 
+@pytest.mark.parametrize("job", [reports.published_counts_check, rates.area_rate_comparison,
+                                 checks.rule_overlap_codes, checks.duplicate_registrations],
+                         ids=lambda j: j.__name__)
+def test_checks_scan_registrations_once(spark, smallest, job):
+    plan = executed_plan(job(spark, smallest))
+    assert plan.count("death_records.parquet") == 1
+
+
+def test_repeated_registrations_are_not_copied_to_count_them(spark, smallest):
+    assert "Expand" not in executed_plan(checks.duplicate_registrations(spark, smallest))
+
+
 def test_classified_deaths_never_shuffles_registrations(spark, smallest):
     """Every lookup, the rule matches included, is joined by broadcast: the registration rows
     stream through map-side joins with no exchange of their own."""

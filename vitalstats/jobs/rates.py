@@ -94,10 +94,8 @@ def all_ages_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_rate_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's all-ages rate against the registry rate of the year."""
-    cohort = _cohort(spark, folder)
-    estimates, areas = _inputs(spark, folder)
-    return R.area_rate_comparison(R.all_ages_rates(cohort, estimates, areas),
-                                  R.registry_annual_rates(cohort, estimates))
+    estimates = read_table(spark, folder, "population_estimates")
+    return R.area_rate_comparison(all_ages_rates(spark, folder), estimates)
 
 
 def rate_trend_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,13 +46,11 @@ def published_counts_check(long: DataFrame, registrations: DataFrame, areas: Dat
             .join(bounded_broadcast(link), "council_area", "inner")
             .select("area", F.col("year_of_registration").alias("year"),
                     age_group(F.col("age")).alias("age_group")))
-    # One aggregation over the registrations; the all-ages count sums its cells (null group
-    # included), so the registrations are scanned once.
+    # One scan of the registrations: each counted cell, not each registration, is then added both to
+    # its age group and to all ages.
     cells = rows.groupBy("area", "year", "age_group").count()
-    per_group = cells.where(F.col("age_group").isNotNull())
-    all_ages = (cells.groupBy("area", "year").agg(F.sum("count").alias("count"))
-                .withColumn("age_group", F.lit(ALL_AGES)))
-    computed = per_group.unionByName(all_ages)
+    computed = (cells.withColumn("age_group", F.explode(F.array("age_group", F.lit(ALL_AGES))))
+                .groupBy("area", "year", "age_group").agg(F.sum("count").alias("count")))
     out = (long.where(F.col("year").between(*years))
            .join(computed, ["area", "year", "age_group"], "left"))
     got = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalstats.functions.ages import age_band, age_group
@@ -153,22 +153,20 @@ def all_ages_rates(cohort: DataFrame, estimates: DataFrame, areas: DataFrame,
                         crude_rate("deaths", "pop").alias("deaths_rate"))
 
 
-def registry_annual_rates(cohort: DataFrame, estimates: DataFrame,
-                          years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
-    """All-ages deaths, population and crude rate per year over the whole registry."""
-    deaths = cohort.select("year")
-    pop = estimates.where(F.col("year").between(*years)).select("year", "pop")
-    cells = death_population_cells(deaths, pop, ["year"])
-    return cells.withColumn("deaths_rate", crude_rate("deaths", "pop"))
-
-
-def area_rate_comparison(area_rates: DataFrame, registry_rates: DataFrame) -> DataFrame:
-    """Each area's all-ages rate beside the registry rate of the same year, and their ratio."""
-    reg = registry_rates.select("year", F.col("deaths_rate").alias("registry_rate"))
-    return (area_rates.select("council_area", "year", F.col("deaths_rate").alias("area_rate"))
-            .join(reg, "year", "left")
-            .select("council_area", "year", "area_rate", "registry_rate",
-                    F.try_divide(F.col("area_rate"), F.col("registry_rate")).alias("rate_ratio")))
+def area_rate_comparison(area_rates: DataFrame, estimates: DataFrame,
+                         years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+    """Each area's all-ages rate beside the registry rate of the same year, and their ratio.
+
+    The registry's deaths are the sum of its areas' deaths (a row per area and year), so the
+    registrations are not counted again. Its population covers every area name and is null if any cell is.
+    """
+    people = (estimates.where(F.col("year").between(*years)).groupBy("year")
+              .agg(F.when(F.count("pop") == F.count(F.lit(1)), F.sum("pop")).alias("_registry_pop")))
+    deaths = F.sum("deaths").over(Window.partitionBy("year"))
+    return (area_rates.withColumn("_registry_deaths", deaths).join(people, "year", "left")
+            .select("council_area", "year", F.col("deaths_rate").alias("area_rate"),
+                    crude_rate("_registry_deaths", "_registry_pop").alias("registry_rate"))
+            .withColumn("rate_ratio", F.try_divide(F.col("area_rate"), F.col("registry_rate"))))
 
 
 def period_rates_by_band(annual: DataFrame, period: tuple[int, int] = PERIOD_YEARS) -> DataFrame:
