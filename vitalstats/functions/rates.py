@@ -31,20 +31,28 @@ def crude_rate(deaths: Column | str, pop: Column | str) -> Column:
     return F.try_divide(_c(deaths), _c(pop)) * F.lit(float(PER_POPULATION))
 
 
+def count_lower(deaths: Column | str, z: float = Z_95) -> Column:
+    """Lower confidence limit of a count; null for zero deaths."""
+    m = _c(deaths)
+    return m * F.pow(F.lit(1.0) - F.try_divide(F.lit(1.0), F.lit(9.0) * m)
+                     - F.try_divide(F.lit(z), F.lit(3.0) * F.sqrt(m)), F.lit(3.0))
+
+
+def count_upper(deaths: Column | str, z: float = Z_95) -> Column:
+    """Upper confidence limit of a count."""
+    m1 = _c(deaths) + F.lit(1.0)
+    return m1 * F.pow(F.lit(1.0) - F.try_divide(F.lit(1.0), F.lit(9.0) * m1)
+                      + F.try_divide(F.lit(z), F.lit(3.0) * F.sqrt(m1)), F.lit(3.0))
+
+
 def byar_lower(deaths: Column | str, pop: Column | str, z: float = Z_95) -> Column:
     """Lower confidence limit of the rate; null for zero deaths or no population."""
-    m = _c(deaths)
-    cube = F.pow(F.lit(1.0) - F.try_divide(F.lit(1.0), F.lit(9.0) * m)
-                 - F.try_divide(F.lit(z), F.lit(3.0) * F.sqrt(m)), F.lit(3.0))
-    return F.try_divide(m * cube, _c(pop)) * F.lit(float(PER_POPULATION))
+    return F.try_divide(count_lower(deaths, z), _c(pop)) * F.lit(float(PER_POPULATION))
 
 
 def byar_upper(deaths: Column | str, pop: Column | str, z: float = Z_95) -> Column:
     """Upper confidence limit of the rate; null when there is no population."""
-    m1 = _c(deaths) + F.lit(1.0)
-    cube = F.pow(F.lit(1.0) - F.try_divide(F.lit(1.0), F.lit(9.0) * m1)
-                 + F.try_divide(F.lit(z), F.lit(3.0) * F.sqrt(m1)), F.lit(3.0))
-    return F.try_divide(m1 * cube, _c(pop)) * F.lit(float(PER_POPULATION))
+    return F.try_divide(count_upper(deaths, z), _c(pop)) * F.lit(float(PER_POPULATION))
 
 
 def period_label(first_year: Column | int, last_year: Column | int) -> Column:

@@ -1,12 +1,5 @@
 -- Each area's all-ages crude rate against the registry-wide rate of the same year.
-WITH registrations AS (
-  SELECT UPI_NUMBER AS upi_number, YEAR_OF_REGISTRATION AS year_of_registration,
-         DATE_OF_REGISTRATION AS date_of_registration, AGE AS age,
-         UNDERLYING_CAUSE_OF_DEATH AS underlying_cause_of_death, POSTCODE AS postcode,
-         COUNCIL_AREA AS council_area, COUNCIL_AREA_2019 AS council_area_2019, SEX AS sex,
-         LOADED_AT AS loaded_at
-  FROM death_records
-), d AS (
+WITH {{registrations}}, d AS (
   SELECT council_area, year_of_registration AS year, count(*) AS deaths FROM registrations
   WHERE year_of_registration BETWEEN 2014 AND 2023 AND council_area IS NOT NULL GROUP BY ALL
 ), p AS (

@@ -1,12 +1,5 @@
 -- Codes of the cohort with no dictionary heading, with the deaths and areas carrying them.
-WITH registrations AS (
-  SELECT UPI_NUMBER AS upi_number, YEAR_OF_REGISTRATION AS year_of_registration,
-         DATE_OF_REGISTRATION AS date_of_registration, AGE AS age,
-         UNDERLYING_CAUSE_OF_DEATH AS underlying_cause_of_death, POSTCODE AS postcode,
-         COUNCIL_AREA AS council_area, COUNCIL_AREA_2019 AS council_area_2019, SEX AS sex,
-         LOADED_AT AS loaded_at
-  FROM death_records
-), cohort AS (
+WITH {{registrations}}, cohort AS (
   SELECT substr(underlying_cause_of_death, 1, 3) AS code1, council_area FROM registrations
   WHERE year_of_registration BETWEEN 2014 AND 2023 AND council_area IS NOT NULL
 ), headings AS (

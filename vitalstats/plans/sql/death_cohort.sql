@@ -1,12 +1,5 @@
 -- Registrations of 2014-2023 that carry an area code, year renamed.
-WITH registrations AS (
-  SELECT UPI_NUMBER AS upi_number, YEAR_OF_REGISTRATION AS year_of_registration,
-         DATE_OF_REGISTRATION AS date_of_registration, AGE AS age,
-         UNDERLYING_CAUSE_OF_DEATH AS underlying_cause_of_death, POSTCODE AS postcode,
-         COUNCIL_AREA AS council_area, COUNCIL_AREA_2019 AS council_area_2019, SEX AS sex,
-         LOADED_AT AS loaded_at
-  FROM death_records
-)
+WITH {{registrations}}
 SELECT upi_number, year_of_registration AS year, date_of_registration, age,
        underlying_cause_of_death, postcode, council_area, council_area_2019, sex
 FROM registrations

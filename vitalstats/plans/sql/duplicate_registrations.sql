@@ -1,12 +1,5 @@
 -- Persons with two or more registration rows: versions, identical repeats, causes, first and last load.
-WITH registrations AS (
-  SELECT UPI_NUMBER AS upi_number, YEAR_OF_REGISTRATION AS year_of_registration,
-         DATE_OF_REGISTRATION AS date_of_registration, AGE AS age,
-         UNDERLYING_CAUSE_OF_DEATH AS underlying_cause_of_death, POSTCODE AS postcode,
-         COUNCIL_AREA AS council_area, COUNCIL_AREA_2019 AS council_area_2019, SEX AS sex,
-         LOADED_AT AS loaded_at
-  FROM death_records
-)
+WITH {{registrations}}
 SELECT upi_number, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT loaded_at) AS BIGINT) AS versions,
        CAST(count(*) - count(DISTINCT loaded_at) AS BIGINT) AS repeats,
        CAST(count(DISTINCT underlying_cause_of_death) AS BIGINT) AS causes,

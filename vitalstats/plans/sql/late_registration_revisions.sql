@@ -1,12 +1,5 @@
 -- Per area and registration year: rows loaded before 1 April of the next year, rows loaded later.
-WITH registrations AS (
-  SELECT UPI_NUMBER AS upi_number, YEAR_OF_REGISTRATION AS year_of_registration,
-         DATE_OF_REGISTRATION AS date_of_registration, AGE AS age,
-         UNDERLYING_CAUSE_OF_DEATH AS underlying_cause_of_death, POSTCODE AS postcode,
-         COUNCIL_AREA AS council_area, COUNCIL_AREA_2019 AS council_area_2019, SEX AS sex,
-         LOADED_AT AS loaded_at
-  FROM death_records
-)
+WITH {{registrations}}
 SELECT council_area, year_of_registration AS year,
        CAST(count(*) FILTER (WHERE loaded_at < make_timestamp(year_of_registration + 1, 4, 1, 0, 0, 0)) AS BIGINT) AS rows_at_close,
        CAST(count(*) FILTER (WHERE loaded_at >= make_timestamp(year_of_registration + 1, 4, 1, 0, 0, 0)) AS BIGINT) AS rows_late,

@@ -1,12 +1,5 @@
 -- Distinct three-character codes of 2014-2023 against every grouping rule, unanchored regex.
-WITH registrations AS (
-  SELECT UPI_NUMBER AS upi_number, YEAR_OF_REGISTRATION AS year_of_registration,
-         DATE_OF_REGISTRATION AS date_of_registration, AGE AS age,
-         UNDERLYING_CAUSE_OF_DEATH AS underlying_cause_of_death, POSTCODE AS postcode,
-         COUNCIL_AREA AS council_area, COUNCIL_AREA_2019 AS council_area_2019, SEX AS sex,
-         LOADED_AT AS loaded_at
-  FROM death_records
-), codes AS (
+WITH {{registrations}}, codes AS (
   SELECT DISTINCT substr(underlying_cause_of_death, 1, 3) AS code1 FROM registrations
   WHERE year_of_registration BETWEEN 2014 AND 2023 AND underlying_cause_of_death IS NOT NULL
 ), rules AS (SELECT regex, description FROM grouping_rules WHERE regex IS NOT NULL)
