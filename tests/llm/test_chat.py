@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from vitalstats.llm.chat import format_conversations
+from vitalstats.llm.chat import conversation_digests, format_conversations
 
 #: Made-up turns from pieces of the template's own marks.
 PIECES = st.lists(st.sampled_from(["<s>", "</s>", "[INST]", "[/INST]", "\\", "<", "[", "/", "s>", "INST]", "\n", "é", "ok", " "]), max_size=8).map("".join)
@@ -25,7 +26,13 @@ def test_round_trip(spark, conversations):
         at, learnt = 0, []
         for run in r.loss_runs:
             learnt.append(r.formatted[at + run.skip:at + run.skip + run.learn])
-            at += run.skip + run.learn
+            at += run.skip + run.learn + run.rest
         assert at == len(r.formatted)
         plain = re.sub(r"([<\[])\\(\\*)(/?s>|/?INST\])", r"\1\2\3", "\0".join(x for x in learnt if x))
         assert plain == "\0".join(text for role, text in source if role == "assistant" and text)
+    for r in conversation_digests(table).collect():
+        source = [(role or "", text or "") for role, text in conversations[r.conv_id]]
+        said = "".join(f"{role}\n{text}\n" for role, text in source)
+        learnt = "".join(text for role, text in source if role == "assistant")
+        assert (r.n_turns, r.loss_chars) == (len(source), len(learnt))
+        assert [r.turns_sha256, r.loss_sha256] == [hashlib.sha256(x.encode()).hexdigest() for x in (said, learnt)]

@@ -52,17 +52,23 @@ def parse(formatted: Column) -> Column:
 
 
 def loss_runs(formatted: Column) -> Column:
-    """Which characters to learn from: an array of how many to ``skip``, then to ``learn``.
+    """Which characters to learn from: for each turn, how many to ``skip``, to ``learn``, and the ``rest``.
 
     Those are the characters of the assistant's texts, as they stand in the formatted conversation.
     """
 
-    def runs(t: Column) -> Column:
-        run = lambda skip, learn: F.struct(F.lit(skip).cast("int").alias("skip"), F.lit(learn).cast("int").alias("learn"))
+    def run(t: Column) -> Column:
+        counts = lambda skip, learn, after: F.struct(*(F.lit(n).cast("int").alias(k) for k, n in (("skip", skip), ("learn", learn), ("rest", after))))
         learnt = t.startswith("<s>") & ~(t.startswith("<s>[INST]") & (F.locate("[/INST]", t, 10) > 0))
-        return F.when(learnt, F.array(run(3, F.length(t) - 7), run(4, 0))).otherwise(F.array(run(F.length(t), 0)))
+        return F.when(learnt, counts(3, F.length(t) - 7, 4)).otherwise(counts(F.length(t), 0, 0))
 
-    return F.flatten(F.transform(F.regexp_extract_all(formatted, F.lit(_TURN), F.lit(0)), runs))
+    return F.transform(F.regexp_extract_all(formatted, F.lit(_TURN), F.lit(0)), run)
+
+
+def learnt_texts(formatted: Column, runs: Column) -> Column:
+    """What stands under the loss mask, without its escapes: a text per turn, empty if none is learnt."""
+    turns = F.regexp_extract_all(formatted, F.lit(_TURN), F.lit(0))
+    return F.zip_with(turns, runs, lambda t, r: _unescape(t.substr(r["skip"] + 1, r["learn"])))
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
@@ -91,10 +97,10 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of what the formatted conversations hold, read back from them.
 
     ``turns_sha256`` is over role, line feed, text, line feed of each turn; ``loss_sha256`` over the
-    assistant's texts end to end, whose length is ``loss_chars``.
+    texts under the loss mask end to end, whose length is ``loss_chars``.
     """
     said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    learnt = F.array_join(F.transform(F.filter("turns", lambda t: t.role == "assistant"), lambda t: t.text), "")
+    learnt = F.array_join(learnt_texts(F.col("formatted"), F.col("loss_runs")), "")
     return (format_conversations(conversations).withColumn("_learnt", learnt)
             .select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                     F.length("_learnt").cast("bigint").alias("loss_chars"), F.sha2("_learnt", 256).alias("loss_sha256"),
