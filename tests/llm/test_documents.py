@@ -212,6 +212,22 @@ def test_benchmark_passages_are_found(spark, rows):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_of_a_large_benchmark_are_found(spark):
+    """Invented items, each copied into a document of its own, every other one with changed words."""
+    rng = random.Random(6)
+    vocabulary = sentence(rng, 4000)
+    items = [(k, rng.choices(vocabulary, k=rng.randint(15, 60))) for k in range(1200)]
+    docs = []
+    for k, item in items:
+        copy = list(item)
+        for at in rng.sample(range(len(copy)), len(copy) // 6 * (k % 2)):
+            copy[at] = "other"
+        docs.append((k, " ".join(rng.choices(vocabulary, k=rng.randint(0, 60)) + copy + rng.choices(vocabulary, k=40))))
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in items], "item_id bigint, text string")
+    got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(k, k) for k, _ in items}
+
+
 def test_common_subsequence():
     a, b = np.array(list(b"abcbdab")), np.array(list(b"bdcaba"))
     assert decontamination.common_subsequence(a, b) == 4

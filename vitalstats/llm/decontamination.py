@@ -8,6 +8,8 @@ paraphrases: the longest common subsequence, and whether the passage's answer st
 
 from __future__ import annotations
 
+import functools
+import operator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +23,16 @@ from vitalstats.llm.text import slices, words
 CELLS = 1 << 18
 #: A window is two steps long; windows overlap by a step.
 STEP_WORDS = 24
-RANK, ITERATIONS = 192, 2
+ITERATIONS = 2
+#: The latent space has a dimension for each passage, as one that it has no room for would not be
+#: found. So a larger benchmark is searched in several passes of about this many passages, each in a
+#: space of its own. Only a single item longer than MAX_RANK passages gets fewer dimensions.
+PASSAGES, MAX_RANK = 1000, 1500
 MIN_COSINE = 0.4
 #: Share of a passage's words that must follow each other in a document, in order, with and without
 #: its answer.
 SHARE_WITH_ANSWER, SHARE_ALONE = 0.65, 0.8
-#: Bytes of benchmark text held in each task at a time; a larger benchmark takes several passes.
+#: Bytes of benchmark text held in each task at a time; more text takes several passes too.
 BENCHMARK_BYTES = 32_000_000
 
 
@@ -58,25 +64,36 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     return np.log((n + 1) / (found + 0.5)).clip(0.01).astype(np.float32)
 
 
+def _parts(n_words: np.ndarray) -> np.ndarray:
+    """How many passages an item of so many words is cut into."""
+    return np.where(n_words > 0, np.maximum(np.rint(n_words / (2 * STEP_WORDS)), 1), 0).astype(np.int64)
+
+
 def _passages(batch: pa.RecordBatch, weights: np.ndarray):
     """For each passage of up to two steps: its item, and the cells and unit TF-IDF values of its words."""
     found = words(batch["text"])
     cells = _cells(found.hashes(fold_case=True))
-    for i, (a, b) in enumerate(zip(found.first[:-1], found.first[1:])):
-        parts = max(1, round((b - a) / (2 * STEP_WORDS)))
-        for part in np.array_split(cells[a:b], parts):
-            if len(part):
-                own, n = np.unique(part, return_counts=True)
-                values = n * weights[own]
-                yield i, own, values / np.linalg.norm(values)
+    for i, (a, b, parts) in enumerate(zip(found.first[:-1], found.first[1:], _parts(np.diff(found.first)))):
+        for part in np.array_split(cells[a:b], parts) if parts else ():
+            own, n = np.unique(part, return_counts=True)
+            values = n * weights[own]
+            yield i, own, values / np.linalg.norm(values)
+
+
+def _count_passages(benchmark: DataFrame) -> int:
+    def count(batches):
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_pydict({"n": [int(_parts(np.diff(words(batch["text"]).first)).sum())]})
 
+    return benchmark.select("text").mapInArrow(count, "n bigint").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
-def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
+
+def latent_space(benchmark: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Randomised SVD of the benchmark's TF-IDF passages: the word cells in use, and their vectors.
 
     Each iteration multiplies the basis by the passage matrix and its transpose in Spark tasks and
     sums the products by cell; the driver only makes the sum orthonormal. Its size is bounded by
-    ``CELLS`` times ``rank``, whatever the number of passages.
+    ``CELLS`` times ``MAX_RANK``, whatever the number of passages.
     """
     context = benchmark.sparkSession.sparkContext
 
@@ -85,7 +102,7 @@ def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK) ->
             yield pa.RecordBatch.from_pydict({"cell": np.unique(_cells(words(batch["text"]).hashes(fold_case=True)))})
 
     cells = np.sort(benchmark.mapInArrow(used, "cell bigint").distinct().toPandas()["cell"].to_numpy(np.int64))
-    rank = min(rank, len(cells))
+    rank = min(_count_passages(benchmark), len(cells), MAX_RANK)
     basis = np.random.default_rng(3).normal(size=(len(cells), rank)).astype(np.float32)
     for _ in range(ITERATIONS + 1 if rank else 0):
         shared = context.broadcast((np.linalg.qr(basis)[0], cells, weights))
@@ -116,18 +133,18 @@ def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK) ->
 
 @dataclass
 class Benchmark:
-    """What a task needs to search: items with their words, passages in the latent space, and the
-    row of each word cell in ``basis``, which holds a word's weighted part in the latent space (the
-    last row, of zeros, is for cells that no passage uses)."""
+    """What a task needs to search: items with their words, unit vectors of the passages in the latent
+    space, and the row of each word cell in ``basis``, which holds a word's weighted part in the
+    latent space (the last row, of zeros, is for cells that no passage uses)."""
 
     ids: list[int]
     words: list[np.ndarray]
+    places: list[dict[int, int]]
     answers: list[np.ndarray]
     owner: np.ndarray
     latent: np.ndarray
     row: np.ndarray
     basis: np.ndarray
-    weights: np.ndarray
 
 
 def _answer(found, hashes: np.ndarray, a: int, b: int) -> np.ndarray:
@@ -136,29 +153,46 @@ def _answer(found, hashes: np.ndarray, a: int, b: int) -> np.ndarray:
     return hashes[stops[-1] + 1:b] if stops else hashes[max(a, b - 3):b]
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
+
+
 def _load(items: pa.Table, weights: np.ndarray, cells: np.ndarray, basis: np.ndarray) -> Benchmark:
     batch = items.combine_chunks().to_batches()[0]
     found = words(batch["text"])
     hashes = found.hashes(fold_case=True)
     spans = list(zip(found.first[:-1], found.first[1:]))
-    latent = [(i, values @ basis[np.searchsorted(cells, own)]) for i, own, values in _passages(batch, weights)]
+    latent = [(i, _unit(values @ basis[np.searchsorted(cells, own)])) for i, own, values in _passages(batch, weights)]
     row = np.full(CELLS, len(cells), np.int64)
     row[cells] = np.arange(len(cells))
-    return Benchmark(batch["item_id"].to_pylist(), [hashes[a:b] for a, b in spans], [_answer(found, hashes, a, b) for a, b in spans],
-                     np.array([i for i, _ in latent], np.int64), np.array([x for _, x in latent], np.float32).reshape(len(latent), basis.shape[1]),
-                     row, np.vstack([basis * weights[cells, None], np.zeros((1, basis.shape[1]), np.float32)]), weights)
+    return Benchmark(batch["item_id"].to_pylist(), [hashes[a:b] for a, b in spans], [_places(hashes[a:b]) for a, b in spans],
+                     [_answer(found, hashes, a, b) for a, b in spans], np.array([i for i, _ in latent], np.int64), np.array([x for _, x in latent], np.float32).reshape(len(latent), basis.shape[1]),
+                     row, np.vstack([basis * weights[cells, None], np.zeros((1, basis.shape[1]), np.float32)]))
 
 
-def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence, a machine word of ``a`` at a time (Hyyrö, 2004)."""
+def _places(words: np.ndarray) -> dict[int, int]:
+    """For each word, a number with a bit for every place where it stands."""
     places: dict[int, int] = {}
-    for i, x in enumerate(a.tolist()):
+    for i, x in enumerate(words.tolist()):
         places[x] = places.get(x, 0) | 1 << i
+    return places
+
+
+def common_subsequence(a: np.ndarray, b: np.ndarray, places: dict[int, int] | None = None, least: float = 0) -> int:
+    """Length of the longest common subsequence, a machine word of ``a`` at a time (Hyyrö, 2004).
+
+    ``places`` are those of ``a``, if they are known. The result is 0 if fewer than ``least`` of the
+    words of ``a`` stand in ``b`` in any order.
+    """
+    places = _places(a) if places is None else places
+    met = list(filter(None, map(places.get, b.tolist())))
+    if len(met) < least or functools.reduce(operator.or_, met, 0).bit_count() < least:
+        return 0
     full = (1 << len(a)) - 1
     state = full
-    for at in filter(None, map(places.get, b.tolist())):
-        met = state & at
-        state = (state + met | state - met) & full
+    for at in met:
+        both = state & at
+        state = (state + both | state - both) & full
     return len(a) - state.bit_count()
 
 
@@ -179,33 +213,32 @@ def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _search(batch: pa.RecordBatch, held: Benchmark):
     found = words(batch["text"])
     hashes = found.hashes(fold_case=True)
-    cells = _cells(hashes)
+    rows = held.row[_cells(hashes)]
     text, starts, ends = _windows(found.first)
-    rows = held.row[cells]
-    weights = held.weights[cells]
-    energy = np.concatenate([[0], np.cumsum(weights.astype(np.float64) ** 2)])
-    shared = np.concatenate([[0], np.cumsum((weights * (rows < len(held.basis) - 1)).astype(np.float64) ** 2)])
-    # The words that passages use bound a window's cosine from above; most windows end here.
-    near = np.flatnonzero(shared[ends] - shared[starts] >= MIN_COSINE ** 2 * (energy[ends] - energy[starts]))
+    # Only words that passages use can be common.
+    used = rows < len(held.basis) - 1
+    known, before = hashes[used], np.concatenate([[0], np.cumsum(used)])
     best: dict[tuple[int, int], tuple] = {}
-    for low in range(0, len(near), 2000):
-        own = near[low:low + 2000]
-        latent = np.zeros((len(own), held.basis.shape[1]), np.float32)
-        for k in range(2 * STEP_WORDS):
-            at = starts[own] + k
-            inside = at < ends[own]
-            latent += held.basis[np.where(inside, rows[np.where(inside, at, 0)], -1)]
-        cosine = latent @ held.latent.T / np.sqrt(energy[ends[own]] - energy[starts[own]])[:, None]
+    for low in range(0, len(text), 500):
+        own = np.arange(low, min(low + 500, len(text)))
+        # Each step is summed once for the two windows that it is in.
+        second = starts[own] + STEP_WORDS
+        steps = np.unique(np.concatenate([starts[own], second[second < ends[own]]]))
+        sums = np.add.reduceat(held.basis[rows[steps[0]:ends[own[-1]]]], steps - steps[0])
+        at = np.searchsorted(steps, starts[own])
+        latent = sums[at]
+        latent[second < ends[own]] += sums[at[second < ends[own]] + 1]
+        cosine = _unit(latent) @ held.latent.T
         for w, p in zip(*np.nonzero(cosine >= MIN_COSINE)):
             i, item = text[own[w]], held.owner[p]
-            passage = held.words[item]
             if (i, item) in best and best[i, item][1] == 1:
                 continue
-            a = max(found.first[i], starts[own[w]] - len(passage))
-            region = hashes[a:min(found.first[i + 1], ends[own[w]] + len(passage))]
-            share = common_subsequence(passage, region) / len(passage)
+            passage = held.words[item]
+            n = len(passage)
+            a, b = max(found.first[i], starts[own[w]] - n), min(found.first[i + 1], ends[own[w]] + n)
+            share = common_subsequence(passage, known[before[a]:before[b]], held.places[item], SHARE_WITH_ANSWER * n) / n
             if share >= SHARE_WITH_ANSWER:
-                answer = _contains(held.answers[item], region)
+                answer = _contains(held.answers[item], hashes[a:b])
                 if share >= SHARE_ALONE or answer:
                     best[i, item] = max(best.get((i, item), (0,)), (float(cosine[w, p]), share, answer), key=lambda x: x[1:])
     return best
@@ -222,14 +255,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs, benchmark = docs.select("doc_id", "text"), benchmark.select("item_id", "text").where("text is not null").checkpoint()
     weights = word_weights(docs)
-    cells, basis = latent_space(benchmark.select("text"), weights)
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    passes = size // BENCHMARK_BYTES + 1
+    passes = max(size // BENCHMARK_BYTES + 1, -(-_count_passages(benchmark) // PASSAGES))
     schema = "doc_id bigint, item_id bigint, cosine double, common_share double, answer_found boolean"
     found = None
     for k in range(passes):
-        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(_load(items, weights, cells, basis)) if items.num_rows else None
+        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
+        items = own.toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast(_load(items, weights, *latent_space(own.select("text"), weights))) if items.num_rows else None
 
         def search(batches, shared=shared):
             for batch in slices(batches) if shared else ():
