@@ -228,6 +228,16 @@ def test_passages_of_a_large_benchmark_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(k, k) for k, _ in items}
 
 
+def test_short_passage_among_rarer_words_is_found(spark):
+    """An invented document holds a short item of common words between two long ones of rare words."""
+    rare = [" ".join(f"rare{k}x{j}" for j in range(48)) for k in range(2)]
+    common = [f"common{j}" for j in range(15)]
+    texts = [" ".join([rare[0], *common, rare[1]])] + [" ".join(reversed(common))] * 50 + ["filler"] * 350
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate([*rare, " ".join(common)])), "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()} == {(0, 0), (0, 1), (0, 2)}
+
+
 def test_common_subsequence():
     a, b = np.array(list(b"abcbdab")), np.array(list(b"bdcaba"))
     assert decontamination.common_subsequence(a, b) == 4

@@ -28,7 +28,8 @@ ITERATIONS = 2
 #: found. So a larger benchmark is searched in several passes of about this many passages, each in a
 #: space of its own. Only a single item longer than MAX_RANK passages gets fewer dimensions.
 PASSAGES, MAX_RANK = 1000, 1500
-MIN_COSINE = 0.4
+#: Low enough for a short passage of common words in a window of rare ones.
+MIN_COSINE = 0.3
 #: Share of a passage's words that must follow each other in a document, in order, with and without
 #: its answer.
 SHARE_WITH_ANSWER, SHARE_ALONE = 0.65, 0.8
@@ -232,6 +233,7 @@ def _search(batch: pa.RecordBatch, held: Benchmark):
         for w, p in zip(*np.nonzero(cosine >= MIN_COSINE)):
             i, item = text[own[w]], held.owner[p]
             if (i, item) in best and best[i, item][1] == 1:
+                best[i, item] = max(best[i, item][0], float(cosine[w, p])), *best[i, item][1:]
                 continue
             passage = held.words[item]
             n = len(passage)
