@@ -90,6 +90,10 @@ def test_repeated_lines_equal_all_pairs(docs, rows):
     assert left[901] == "the same words again and again" and left[902] == "" and left[0] is None
 
 
+def test_similar_lines_meet_in_a_band():
+    assert (1 - 0.8 ** line_duplicates.ROWS) ** line_duplicates.BANDS < 0.00025
+
+
 @pytest.mark.parametrize("rule", token_counts.RULES)
 def test_tokens_by_line_add_up(docs, rows, rule):
     encoder, _ = token_counts._vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

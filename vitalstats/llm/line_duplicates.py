@@ -13,9 +13,9 @@ from vitalstats.llm.text import mix, slices
 
 #: Characters in a shingle. Long enough that unrelated lines of one language share few.
 SHINGLE = 10
-#: At a similarity of 0.8 a pair meets in none of the 9 bands of 3 with a probability of 0.0016, at
-#: 0.9 of 0.000007.
-BANDS, ROWS = 9, 3
+#: At a similarity of 0.8 a pair meets in none of the 28 bands of 6 with a probability of 0.0002. Six
+#: minima a band keep unrelated lines of one language apart also in a large corpus.
+BANDS, ROWS = 28, 6
 #: An odd factor, its square and its fourth power modulo 2^64.
 _BASE, _SQUARE, _FOURTH = (np.uint64(pow(0x9E3779B97F4A7C15, k, 2**64)) for k in (1, 2, 4))
 
@@ -71,7 +71,8 @@ def _signatures(batches):
         values, starts, ends = _shingles(lines)
         # Minima of every other run are those between lines; the last run has no end to mark.
         edges = np.stack([starts, ends], axis=1).ravel()[:-1]
-        signatures = minhashes(values, edges, BANDS * ROWS)[::2]
+        # A byte of each minimum is enough: the six of a band tell lines apart, and equal minima stay equal.
+        signatures = mix(minhashes(values, edges, BANDS * ROWS)[::2].astype(np.uint64)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"].take(pa.array(owner)), pa.array(numbers), pa.array(ends - starts), *map(pa.array, _digests(lines).T),
              pa.array([x.tobytes() for x in signatures], pa.binary())],
@@ -127,7 +128,7 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
                   .groupBy("doc_id").agg(F.collect_list(F.struct("grp", "id", F.pmod("id", F.lit(stride)).alias("line_no"))).alias("picked")))
         return docs.dropDuplicates(["doc_id"]).join(picked, "doc_id").mapInArrow(_picked_lines, "grp bigint, id bigint, payload binary")
 
-    linked = similar_components(items, _band_keys, sets_of, percent, _line_set)
+    linked = similar_components(items, _band_keys, sets_of, percent, _line_set, np.uint8)
     kept = classes.join(linked, "id", "left").select("line_a", "line_b", F.coalesce("component", "id").alias("kept"))
     lines = docs.mapInArrow(_names, "doc_id bigint, line_no bigint, line_a bigint, line_b bigint")
     return (lines.select("doc_id", "line_no", number, "line_a", "line_b").join(kept, ["line_a", "line_b"]).where("id != kept")

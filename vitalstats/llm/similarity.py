@@ -42,13 +42,13 @@ def minhashes(values: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def _signature_link(x: bytes, y: bytes) -> bool:
-    a, b = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+def _signature_link(x: bytes, y: bytes, kind: type) -> bool:
+    a, b = np.frombuffer(x, kind), np.frombuffer(y, kind)
     return 2 * np.count_nonzero(a == b) >= len(a)
 
 
-def _signature_links(payloads: list[bytes]) -> np.ndarray:
-    all_ = np.frombuffer(b"".join(payloads), np.uint32).reshape(len(payloads), -1)
+def _signature_links(payloads: list[bytes], kind: type) -> np.ndarray:
+    all_ = np.frombuffer(b"".join(payloads), kind).reshape(len(payloads), -1)
     same = np.zeros((len(payloads),) * 2, np.uint8)
     for column in all_.T:
         same += column[:, None] == column[None, :]
@@ -162,10 +162,10 @@ def _values(payload: bytes) -> np.ndarray:
 
 def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
                        sets_of: Callable[[DataFrame], DataFrame], percent: int,
-                       values_of: Callable[[bytes], np.ndarray] = _values) -> DataFrame:
+                       values_of: Callable[[bytes], np.ndarray] = _values, kind: type = np.uint32) -> DataFrame:
     """``id`` and ``component`` of every item linked to another.
 
-    ``items``: distinct ``id``, ``size`` (of its set) and ``signature``; read several times, so it
+    ``items``: distinct ``id``, ``size`` (of its set) and ``signature`` (numbers of type ``kind``); read several times, so it
     should be a written table. ``keys_of`` turns a matrix of signatures into a matrix of table keys and
     one of the groups that the keys' cells belong to. ``sets_of`` takes a table of ``id`` and ``grp``
     and returns ``grp``, ``id`` and ``payload``, from which ``values_of`` makes the distinct 64-bit values
@@ -175,7 +175,7 @@ def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], tuple[n
     def keyed(batches):
         for batch in batches:
             if batch.num_rows:
-                signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32)
+                signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), kind)
                 keys, groups = keys_of(signatures.reshape(batch.num_rows, -1))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.ravel().view(np.int64)), pa.array(groups.ravel().view(np.int64)),
@@ -189,7 +189,8 @@ def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], tuple[n
               .groupBy("n", "_who", "_least").agg(F.min("grp").alias("grp"))
               .select("grp", F.ceil(F.col("n") / BLOCK_ROWS).cast("bigint").alias("parts")))
     members = members.join(groups, "grp").join(items.select("id", F.col("signature").alias("payload")), "id")
-    rough = connected_components(links_in_groups(members, _signature_link, _signature_links)).checkpoint()
+    rough = connected_components(links_in_groups(
+        members, lambda x, y: _signature_link(x, y, kind), lambda payloads: _signature_links(payloads, kind))).checkpoint()
     weight = (rough.join(items.select("id", "size"), "id").groupBy("component")
               .agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_VALUES)).cast("bigint").alias("parts")))
     full = sets_of(rough.select("id", F.col("component").alias("grp")))
