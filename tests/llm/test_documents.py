@@ -81,8 +81,8 @@ def test_repeated_lines_equal_all_pairs(docs, rows):
         for k, line in enumerate((text or "").split("\n")):
             if WORD.search(line) and i != 900:
                 places[len(sets)] = (i, k)
-                filled = line.ljust(10, "\0")
-                sets[len(sets)] = frozenset(filled[j:j + 10] for j in range(len(filled) - 9))
+                filled = line.ljust(5, "\0")
+                sets[len(sets)] = frozenset(filled[j:j + 5] for j in range(len(filled) - 4))
     expected = {places[a]: places[b] for a, b in components(sets, 80).items() if a != b}
     got = line_duplicates.repeated_lines(docs).collect()
     assert {(r.doc_id, r.line_no): (r.kept_doc_id, r.kept_line_no) for r in got} == expected
@@ -90,6 +90,14 @@ def test_repeated_lines_equal_all_pairs(docs, rows):
     assert left[901] == "the same words again and again" and left[902] == "" and left[0] is None
 
 
+def test_line_with_a_changed_letter_is_repeated(spark):
+    """Invented lines of 60 characters."""
+    line = "The quick brown fox jumps over the lazy dog near a big river"
+    docs = spark.createDataFrame([(1, line), (2, line.replace("over", "ovex")), (3, line[::-1])], "doc_id bigint, text string")
+    assert len(line) == 60
+    assert [(r.doc_id, r.kept_doc_id) for r in line_duplicates.repeated_lines(docs).collect()] == [(2, 1)]
+
+
 def test_similar_lines_meet_in_a_band():
     assert (1 - 0.8 ** line_duplicates.ROWS) ** line_duplicates.BANDS < 0.00025
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from vitalstats.llm.similarity import minhashes, similar_components
 from vitalstats.llm.text import mix, slices
 
-#: Characters in a shingle. Long enough that unrelated lines of one language share few.
-SHINGLE = 10
+#: Characters in a shingle. Short enough that a line of 60 characters with one changed is still similar.
+SHINGLE = 5
 #: At a similarity of 0.8 a pair meets in none of the 28 bands of 6 with a probability of 0.0002. Six
 #: minima a band keep unrelated lines of one language apart also in a large corpus.
 BANDS, ROWS = 28, 6
-#: An odd factor, its square and its fourth power modulo 2^64.
-_BASE, _SQUARE, _FOURTH = (np.uint64(pow(0x9E3779B97F4A7C15, k, 2**64)) for k in (1, 2, 4))
+#: An odd factor and its square modulo 2^64.
+_BASE, _SQUARE = (np.uint64(pow(0x9E3779B97F4A7C15, k, 2**64)) for k in (1, 2))
 
 
 def _band_keys(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,12 +50,11 @@ def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         lines = [x.ljust(SHINGLE, "\0") for x in lines]
         sizes = np.maximum(sizes, SHINGLE)
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    # Hashes of 2, 4 and 8 characters make those of 10.
+    # Hashes of 2 and 4 characters make those of 5.
     two = codes[:-1] * _BASE + codes[1:]
     four = two[:-2] * _SQUARE + two[2:]
-    eight = four[:-4] * _FOURTH + four[4:]
     ends = np.cumsum(sizes)
-    return mix(eight[:-2] * _SQUARE + two[8:]), ends - sizes, ends - SHINGLE + 1
+    return mix(four[:-1] * _BASE + codes[4:]), ends - sizes, ends - SHINGLE + 1
 
 
 def _digests(lines: list[str]) -> np.ndarray:
@@ -107,7 +106,7 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
 
     Returns ``doc_id``, ``line_no`` (from 0, counted over the line feeds of the text), ``kept_doc_id``
     and ``kept_line_no``: the first line, by doc_id and line_no, of its component. Lines are linked
-    if the Jaccard similarity of their sets of ten-character shingles is ``percent`` or more; a
+    if the Jaccard similarity of their sets of five-character shingles is ``percent`` or more; a
     shorter line is one shingle, so only equal ones are linked. Blank lines, null and empty texts
     and rows without a doc_id have no lines to compare. A document given twice under one doc_id is
     one document. Other columns of ``docs`` are not read.
