@@ -188,6 +188,15 @@ def test_quality_measures(docs, rows):
         assert r.base_failed == (len(found) < 50) and (not r.base_failed or not r.kept)
 
 
+def test_fertility_rejects_low_quality(spark):
+    """On labelled texts that pass the base rules and had no part in the choice of the band width."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("doc_id % 2 = 1")
+    found = quality.judge(spark.read.parquet(f"{folder}/documents.parquet").repartition(8)).where("not base_failed").join(labels, "doc_id")
+    rejected = {r.quality: r.share for r in found.groupBy("quality").agg(F.avg((~F.col("kept")).cast("int")).alias("share")).collect()}
+    assert rejected[0] > 0.5 and rejected[1] < 0.02
+
+
 def test_languages_held_out(spark):
     """Invented languages of their own letters and endings, one in another script."""
     rng = random.Random(8)

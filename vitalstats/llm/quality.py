@@ -16,8 +16,9 @@ from vitalstats.operators.joins import bounded_broadcast
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
-#: A band reaches this many interquartile ranges beyond the quartiles of its language.
-BAND_WIDTH = 6.0
+#: A band reaches this many interquartile ranges beyond the quartiles of its language. Of widths in steps
+#: of a quarter, this one gave the fewest wrong verdicts on texts labelled good or bad (even doc_id only).
+BAND_WIDTH = 2.5
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
 
