@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstats.llm import (decontamination, language_id, line_duplicates, mixing, near_duplicates, quality,
-                            sharding, token_counts, token_files)
+from vitalstats.llm import (collocations, decontamination, language_id, lexical_search, line_duplicates, mixing,
+                            near_duplicates, piece_encoding, quality, sharding, token_counts, token_files)
 from vitalstats.sources.tables import read_table
 
 #: Weights of the sources in a mix, by name; they repeat.
@@ -63,3 +63,21 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def token_table(spark: SparkSession, folder: str) -> DataFrame:
     """Token files of every document, written and read back."""
     return token_files.token_table(read_table(spark, folder, "documents"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.rank(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    found = piece_encoding.decode(piece_encoding.encode(read_table(spark, folder, "documents")))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
