@@ -23,11 +23,10 @@ from vitalstats.llm.text import slices, utf8
 
 #: How a piece writes a space.
 SPACE = "▁"
-#: Text encoded at a time: more of it repeats more words, which are merged once.
-SLICE_BYTES = 8_000_000
 #: Words whose ids a Python worker remembers from one batch to the next, in bytes of text.
-REMEMBERED_BYTES = 32_000_000
+REMEMBERED_BYTES = 10_000_000
 _NONE = np.iinfo(np.int32).max
+_DECODED_ROWS = 500
 
 
 def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -168,11 +167,15 @@ class PieceModel:
         """Ids and counts of all words that the worker remembers, and the number of each of ``words``."""
         if self.known.nbytes > REMEMBERED_BYTES:
             self._forget()
-        new = words.filter(pc.invert(pc.is_in(words, value_set=self.known)))
-        ids, counts = self._words(new)
-        self.known = pa.concat_arrays([self.known, new])
+        numbers = pc.index_in(words, value_set=self.known)
+        new = np.flatnonzero(numbers.is_null())
+        numbers = pc.fill_null(numbers, 0).to_numpy().astype(np.int64)
+        numbers[new] = len(self.known) + np.arange(len(new))
+        unknown = words.take(pa.array(new))
+        ids, counts = self._words(unknown)
+        self.known = pa.concat_arrays([self.known, unknown])
         self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
-        return self.ids, self.counts, pc.index_in(words, value_set=self.known).to_numpy()
+        return self.ids, self.counts, numbers
 
     def _forget(self) -> None:
         self.known = pa.array([], pa.large_string())
@@ -205,7 +208,7 @@ class PieceModel:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; control ids have none, and null has no ids."""
         ids = pc.fill_null(ids, [])
-        pieces = pa.ListArray.from_arrays(ids.offsets, self.texts.take(ids.values))
+        pieces = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), self.texts.take(ids.flatten()))
         data = pc.binary_join(pieces, b"")
         try:
             texts = data.cast(pa.string())
@@ -229,7 +232,7 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel(path)
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pieces.encode(batch["text"])], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
@@ -242,6 +245,8 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel(path)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pieces.decode(batch["ids"])], [*batch.schema.names, "text"])
+            for at in range(0, batch.num_rows, _DECODED_ROWS):
+                part = batch.slice(at, _DECODED_ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, pieces.decode(part["ids"])], [*part.schema.names, "text"])
 
     return columns.mapInArrow(run, StructType([*columns.schema, StructField("text", StringType())]))
