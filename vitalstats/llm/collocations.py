@@ -20,13 +20,11 @@ from vitalstats.llm.text import mix, slices, utf8, words
 
 #: Longest phrase, in words.
 LONGEST = 4
-#: Pairs of words are dealt into so many counters, to see which can't be frequent. Fewer of them, or a
-#: larger corpus, let more rare windows through, but the result stays the same.
+#: Words and pairs of words are dealt into so many counters, to see which can't be frequent. Fewer of them, or a
+#: larger corpus, let more rare windows through, but the result stays the same. A multiple of 2^15.
 COUNTERS = 1 << 27
-#: Bits in one value of Spark's bitmap functions.
-_BITMAP = 1 << 15
-#: Text whose windows are counted before they leave a task.
-SLICE_BYTES = 8_000_000
+#: Counters added up together; their places take two bytes.
+_PART = 1 << 15
 #: Parts in which the phrases of a language are ranked first.
 _PARTS = 64
 
@@ -49,12 +47,12 @@ class Positions:
         self.followed = np.zeros(len(starts), bool)
         self.followed[:-1] = (marks[starts[1:]] == marks[ends[:-1]]) & (self.text[1:] == self.text[:-1])
 
-    def counters(self, langs: np.ndarray, counters: int) -> np.ndarray:
-        """The counter, from 1, of each word and the one after it; ``langs`` has a number for the language
-        of each text, and ``counters`` is how many there are."""
-        hashes = self.found.hashes()
-        pairs = mix(hashes) + np.append(hashes[1:], hashes[:1]) + mix(langs)[self.text]
-        return (mix(pairs) % np.uint64(counters)).astype(np.int64) + 1
+    def counters(self, langs: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
+        """The counter of each word, and of each word and the one after it. ``langs`` has a number for the
+        language of each text, and ``counters`` is how many there are."""
+        alone = self.found.hashes() + mix(langs)[self.text]
+        pairs = mix(alone) + np.append(alone[1:], alone[:1])
+        return tuple((mix(x) % np.uint64(counters)).astype(np.int64) for x in (alone, pairs))
 
     def codes(self) -> tuple[np.ndarray, pa.Array]:
         """The number of each word among the distinct ones, and these."""
@@ -72,43 +70,63 @@ def _language_numbers(batch: pa.RecordBatch) -> np.ndarray:
     return np.array([crc32(x.encode()) for x in coded.dictionary.to_pylist()], np.uint64)[coded.indices.to_numpy()]
 
 
-def _frequent_pairs(texts: DataFrame, least: int, counters: int) -> np.ndarray:
-    """A bitmap of the counters that reach ``least``. A pair of words whose counter does not is rarer
-    than that (Park, Chen and Yu, 1995); one that shares its counter with others may be rare as well."""
+def _frequent(texts: DataFrame, least: int, counters: int) -> np.ndarray:
+    """A bitmap of the counters that reach ``least``. A word or pair of words whose counter does not is
+    rarer than that (Park, Chen and Yu, 1995); one that shares its counter with others may be rare as well.
+
+    Counters leave a task in parts, as the places and values of those in use. The result has a bit for
+    each, whatever the corpus.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in slices(batches):
             at = Positions(batch["text"])
-            used, n = np.unique(at.counters(_language_numbers(batch), counters)[at.followed], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n)], ["counter", "n"])
-
-    frequent = (texts.mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least))
-    # A few kilobytes for each part of the counters, whatever the corpus.
-    maps = (frequent.groupBy(F.bitmap_bucket_number("counter").alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("counter")).alias("bits")).collect())
-    bits = np.zeros((counters // _BITMAP, _BITMAP // 8), np.uint8)
-    for row in maps:
-        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+            words_at, pairs_at = at.counters(_language_numbers(batch), counters)
+            used, n = np.unique(np.append(words_at, pairs_at[at.followed]), return_counts=True)
+            parts, starts = np.unique(used // _PART, return_index=True)
+            bounds = pa.array(2 * np.append(starts, len(used)), pa.int32()).buffers()[1]
+            columns = (pa.py_buffer(x.astype("<u2")) for x in (used % _PART, np.minimum(n, least)))
+            yield pa.RecordBatch.from_arrays([pa.array(parts), *(pa.Array.from_buffers(pa.binary(), len(parts), [None, bounds, x]) for x in columns)],
+                                             ["part", "places", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, totals = None, np.zeros(_PART, np.int64)
+        bits = lambda: pa.RecordBatch.from_pydict({"part": [part], "bits": [np.packbits(totals >= least, bitorder="little").tobytes()]})
+        for batch in batches:
+            for own, places, n in zip(*(batch[c].to_pylist() for c in ("part", "places", "counts"))):
+                if own != part:
+                    if part is not None:
+                        yield bits()
+                    part, totals[:] = own, 0
+                totals[np.frombuffer(places, "<u2")] += np.frombuffer(n, "<u2")
+        if part is not None:
+            yield bits()
+
+    found = (texts.mapInArrow(count, "part bigint, places binary, counts binary").repartition("part").sortWithinPartitions("part")
+             .mapInArrow(add_up, "part bigint, bits binary").collect())
+    bits = np.zeros((-(-counters // _PART), _PART // 8), np.uint8)
+    for row in found:
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
     return bits.ravel()
 
 
 def _windows(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     """How often each window of words occurs: ``lang``, ``w1`` to the last and ``n``, in parts to be added up.
 
-    A window ends where its piece of text does, and before a pair of words that can't be frequent.
+    A window ends where its piece of text does, and before a pair of words that can't be frequent. One
+    that begins with such a word is null throughout: it counts only as a word of its language.
     """
     columns, counters = [f"w{k}" for k in range(1, LONGEST + 1)], 8 * len(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in slices(batches):
             at = Positions(batch["text"])
             if not len(at.text):
                 continue
-            counter = at.counters(_language_numbers(batch), counters) - 1
-            goes_on = at.followed & (bits[counter >> 3] >> (counter & 7).astype(np.uint8) & 1).astype(bool)
+            frequent, goes_on = ((bits[x >> 3] >> (x & 7).astype(np.uint8) & 1).astype(bool) for x in at.counters(_language_numbers(batch), counters))
+            goes_on &= at.followed
             (codes, distinct), langs = at.codes(), batch["lang"].dictionary_encode()
-            leads, whole = [codes], np.ones(len(codes), bool)
+            leads, whole = [np.where(frequent, codes, -1)], frequent
             for k in range(1, LONGEST):
                 whole = whole & np.append(goes_on[k - 1:], np.zeros(k - 1, bool))
                 leads.append(np.where(whole, np.roll(codes, -k), -1))
@@ -125,7 +143,8 @@ def _phrase_counts(texts: DataFrame, least: int, counters: int) -> DataFrame:
     """``lang``, ``words`` (an array) and ``n`` of each phrase that occurs ``least`` times or more, and
     with no words the number of all words of each language."""
     columns = [f"w{k}" for k in range(1, LONGEST + 1)]
-    counts = (_windows(texts, _frequent_pairs(texts, least, counters)).rollup("lang", *columns)
+    longest = _windows(texts, _frequent(texts, least, counters)).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    counts = (longest.rollup("lang", *columns)
               .agg(F.sum("n").alias("n"), F.grouping_id().alias("level")).where("lang is not null"))
     # Of the columns that a row sums over, each sets a bit of its level. What is left must hold words.
     length = LONGEST - F.bit_count("level").cast("int")
