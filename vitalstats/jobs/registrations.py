@@ -7,22 +7,28 @@ job and the input folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StringType
 
+from vitalstats.plans import history as H
+from vitalstats.plans import linkage
 from vitalstats.plans import registrations as G
 from vitalstats.plans.cohort import registration_extract as extract_rows
 from vitalstats.session import work_path
 from vitalstats.sources import current_table, snapshots
 from vitalstats.sources.tables import read_registrations, read_table
+from vitalstats.streaming.bursts import run_late_delivery_bursts
 from vitalstats.streaming.counts import run_registration_counts
 
+
 def table_version(table: DataFrame) -> str:
     """A name for the files behind ``table`` as they are now: their paths, sizes and times."""
-    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
-    return str(total)
+    files = table.sparkSession.read.format("binaryFile").load(table.inputFiles()).select("path", "length", "modificationTime")
+    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
 
 
 #: Partition value of rows that pass validation, and of rows held back.
@@ -53,7 +59,7 @@ def write_validated(spark: SparkSession, registrations: DataFrame, areas: DataFr
     validated = G.with_validation_reasons(registrations, areas)
     status = F.when(F.size("reasons") == 0, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
     (validated.withColumn("status", status)
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path))
 
 
 def _read_validated(spark: SparkSession, folder: str, status: str) -> DataFrame:
@@ -96,6 +102,25 @@ def registration_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge_registration_loads(spark, [load], work_path(spark, "registration_current", source=f"{folder}#{version}"))
 
 
+def _feed(spark: SparkSession, folder: str) -> tuple[str, str, str]:
+    """The registrations of ``folder`` as a feed: where its files are, their pattern, and their version."""
+    table = read_table(spark, folder, "death_records")
+    feed, name = folder.rstrip("/"), "death_records.parquet"
+    # A table is one file or a folder of them.
+    single = any(f.endswith(f"/{name}") for f in table.inputFiles())
+    return (feed, name, table_version(table)) if single else (f"{feed}/{name}", "*.parquet", table_version(table))
+
+
+def _streamed(spark: SparkSession, run: Callable[..., StreamingQuery], name: str, folder: str, feed: str | None, file_pattern: str) -> DataFrame:
+    """Let the stream ``run`` catch up on every file of the feed, and read the table that it keeps."""
+    version = ""
+    if feed is None:
+        feed, file_pattern, version = _feed(spark, folder)
+    base = work_path(spark, name, source=f"{feed}/{file_pattern}#{version}")
+    run(spark, feed, f"{base}/table", f"{base}/checkpoint", file_pattern).awaitTermination()
+    return spark.read.parquet(f"{base}/table")
+
+
 def registration_stream_counts(spark: SparkSession, folder: str, feed: str | None = None,
                                file_pattern: str = "*.parquet") -> DataFrame:
     """Running counts per area, year and band from the registration feed.
@@ -105,17 +130,31 @@ def registration_stream_counts(spark: SparkSession, folder: str, feed: str | Non
     returned. Without ``feed`` the registrations table of ``folder`` is streamed, be it one file or a
     folder of them, and a table whose files have changed is counted anew.
     """
-    source = f"{feed}/{file_pattern}"
-    if feed is None:
-        table = read_table(spark, folder, "death_records")
-        feed, name = folder.rstrip("/"), "death_records.parquet"
-        if any(f.endswith(f"/{name}") for f in table.inputFiles()):
-            file_pattern = name
-        else:
-            feed = f"{feed}/{name}"
-        source = f"{feed}/{file_pattern}#{table_version(table)}"
-    base = work_path(spark, "registration_stream_counts", source=source)
-    query = run_registration_counts(spark, feed, f"{base}/counts", f"{base}/checkpoint",
-                                    file_pattern)
-    query.awaitTermination()
-    return spark.read.parquet(f"{base}/counts")
+    return _streamed(spark, run_registration_counts, "registration_stream_counts", folder, feed, file_pattern)
+
+
+def late_delivery_bursts(spark: SparkSession, folder: str, feed: str | None = None,
+                         file_pattern: str = "*.parquet") -> DataFrame:
+    """Bursts of late deliveries per area, from the same feeds as :func:`registration_stream_counts`."""
+    return _streamed(spark, run_late_delivery_bursts, "late_delivery_bursts", folder, feed, file_pattern)
+
+
+def registry_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths per area, year and ICD chapter as the registry stood on each yearly report date.
+
+    Writes the history of all versions first, with the times between which each holds; a rerun replaces it.
+    """
+    path = work_path(spark, "registration_history", source=folder)
+    history = H.version_history(read_registrations(spark, folder, with_load_time=True))
+    history.write.mode("overwrite").parquet(path)
+    return H.registry_as_of(spark.read.schema(history.schema).parquet(path), read_table(spark, folder, "council_areas"))
+
+
+def expected_final_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly deaths per area as reported by the end of 2023, and as expected once late registrations are in."""
+    return H.expected_final_counts(read_registrations(spark, folder, with_load_time=True), read_table(spark, folder, "council_areas"))
+
+
+def linked_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations that describe one person, whatever their person numbers."""
+    return linkage.linked_registrations(read_registrations(spark, folder, with_load_time=True))

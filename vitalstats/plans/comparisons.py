@@ -54,18 +54,25 @@ def life_tables(cohort: DataFrame, estimates: DataFrame, areas: DataFrame,
     group = age_group(F.col("age")).alias("age_group")
     cells = death_population_cells(cohort.where(F.col("year").between(*period)).select("council_area", "sex", group),
                                    linked_population(estimates, areas, period).select("council_area", "sex", group, "pop"), keys)
-    widths = [1, 4, *[5] * (len(AGE_GROUPS) - 2)]
-    groups = F.array(*(F.struct(F.lit(k).alias("_k"), F.lit(g).alias("age_group"), F.lit(float(n)).alias("_n"),
-                                F.lit(0.5 if k else 0.1).alias("_a")) for k, (g, n) in enumerate(zip(AGE_GROUPS, widths))))
     every = (areas.select("council_area").distinct().withColumn("sex", F.explode(F.array(*map(F.lit, SEXES))))
-             .select("council_area", "sex", F.inline(groups)))
+             .withColumn("age_group", F.explode(F.array(*map(F.lit, AGE_GROUPS)))))
+    return with_life_expectancy(every.join(cells, keys, "left").withColumn("deaths", F.coalesce("deaths", F.lit(0).cast("bigint")))
+                                .select(*keys, "deaths", "pop"))
+
+
+def with_life_expectancy(cells: DataFrame) -> DataFrame:
+    """Add ``mx``, ``qx``, ``lx`` and ``ex`` to the ``deaths`` and ``pop`` of every age group of a life table
+    per ``council_area`` and ``sex``."""
+    widths = [1, 4, *[5] * (len(AGE_GROUPS) - 2)]
+    place = F.array_position(F.array(*map(F.lit, AGE_GROUPS)), F.col("age_group")).cast("int") - 1
     table = Window.partitionBy("council_area", "sex")
     by_age, oldest = table.orderBy("_k"), F.col("_k") == len(AGE_GROUPS) - 1
     m, n, a = F.col("mx"), F.col("_n"), F.col("_a")
     q = F.when(oldest, F.lit(1.0)).otherwise(F.least(F.lit(1.0), n * m / (1 + n * (1 - a) * m)))
     following = F.lead("lx").over(by_age)
     lived = F.when(oldest, F.try_divide(F.col("lx"), m)).otherwise(n * following + n * a * (F.col("lx") - following))
-    return (every.join(cells, keys, "left").withColumn("deaths", F.coalesce("deaths", F.lit(0).cast("bigint")))
+    return (cells.withColumn("_k", place).withColumn("_n", F.array(*map(F.lit, map(float, widths)))[F.col("_k")])
+            .withColumn("_a", F.when(F.col("_k") > 0, 0.5).otherwise(0.1))
             .withColumn("mx", F.try_divide(F.col("deaths").cast("double"), F.col("pop").cast("double")))
             .withColumn("_whole", F.count_if(m.isNotNull() & (~oldest | (m > 0))).over(table) == len(AGE_GROUPS))
             .withColumn("qx", F.when(F.col("_whole"), q))
@@ -73,7 +80,44 @@ def life_tables(cohort: DataFrame, estimates: DataFrame, areas: DataFrame,
                 F.product(1 - F.col("qx")).over(by_age.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))))
             .withColumn("_lived", lived)
             .withColumn("ex", F.try_divide(F.sum("_lived").over(by_age.rowsBetween(0, Window.unboundedFollowing)), F.col("lx")))
-            .select(*keys, "deaths", "pop", "mx", "qx", "lx", "ex"))
+            .select(*cells.columns, "mx", "qx", "lx", "ex"))
+
+
+def life_expectancy_gaps(cohort: DataFrame, estimates: DataFrame, areas: DataFrame,
+                         period: tuple[int, int] = PERIOD_YEARS) -> DataFrame:
+    """Years by which each age group and ICD chapter lengthens or shortens life in an area and sex,
+    compared with all areas together.
+
+    The gap in life expectancy is split by age (Arriaga, 1984, with the survivors of all areas), and that of
+    an age group by the chapters' parts in the difference of its death rates. A null chapter stands for
+    causes without one. Areas and sexes without a whole life table are left out.
+    """
+    stratum, everywhere = ["sex", "age_group"], F.lit("")
+    own = life_tables(cohort, estimates, areas, period).checkpoint()
+    known = own.where(F.col("pop").isNotNull())
+    whole = with_life_expectancy(known.groupBy(*stratum).agg(F.sum("deaths").alias("deaths"), F.sum("pop").alias("pop"))
+                                 .select(everywhere.alias("council_area"), *stratum, "deaths", "pop"))
+    whole = whole.select(*stratum, F.col("pop").alias("all_pop"), F.col("mx").alias("all_mx"), F.col("lx").alias("all_lx"), F.col("ex").alias("all_ex"))
+    table = Window.partitionBy("council_area", "sex")
+    place = F.array_position(F.array(*map(F.lit, AGE_GROUPS)), F.col("age_group"))
+    difference = F.col("all_lx") / BIRTHS * (F.col("ex") - F.col("all_ex"))
+    gaps = (own.join(whole, stratum).withColumn("_d", difference)
+            .withColumn("gap", F.col("_d") - F.coalesce(F.lead("_d").over(table.orderBy(place)), F.lit(0.0)))
+            .withColumn("_known", F.count("_d").over(table)).where(F.col("_known") == len(AGE_GROUPS)))
+    chapter = chapter_of_code(code_prefix("underlying_cause_of_death"))
+    # A label for causes without a chapter lets them join; it is taken off at the end.
+    deaths = (cohort.where(F.col("year").between(*period))
+              .groupBy("council_area", "sex", age_group(F.col("age")).alias("age_group"), F.coalesce(chapter, F.lit("")).alias("icd_chapter"))
+              .agg(F.count(F.lit(1)).alias("n")).join(own.select("council_area", *stratum, "pop"), ["council_area", *stratum]).checkpoint())
+    # A chapter's deaths count towards the rate of all areas where the people they are among are known.
+    all_rates = deaths.where("pop is not null").groupBy(*stratum, "icd_chapter").agg(F.sum("n").alias("all_n"))
+    chapters = [r.icd_chapter for r in deaths.select("icd_chapter").distinct().collect()]  # a few labels
+    rows = (gaps.withColumn("icd_chapter", F.explode(F.array(*map(F.lit, chapters)).cast("array<string>"))).join(deaths.drop("pop"), ["council_area", *stratum, "icd_chapter"], "left")
+            .join(all_rates, [*stratum, "icd_chapter"], "left"))
+    rate = lambda n, pop: F.coalesce(n, F.lit(0)) / F.col(pop)
+    part = (rate("n", "pop") - rate("all_n", "all_pop")) / (F.col("mx") - F.col("all_mx"))
+    return rows.select("council_area", *stratum, F.nullif("icd_chapter", F.lit("")).alias("icd_chapter"),
+                       F.when(F.col("mx") == F.col("all_mx"), 0.0).otherwise(F.col("gap") * part).alias("years"))
 
 
 def cause_mortality_ratios(registry: DataFrame, estimates: DataFrame, areas: DataFrame,

@@ -16,23 +16,23 @@ _SPACE = r"(?U)\s+"
 _LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _bare(value: str, ignored: str = _SPACE) -> Column:
+def bare_code(value: str, ignored: str = _SPACE) -> Column:
     """A code without ``ignored`` characters, its letters a-z raised."""
     return F.translate(F.regexp_replace(value, ignored, ""), _LOWER, _UPPER)
 
 
 def repaired_cause(cause: str) -> Column:
     """The cause code without spacing and dots, in capitals; null if that is no code."""
-    code = _bare(cause, r"(?U)[\s.]+")
+    code = bare_code(cause, r"(?U)[\s.]+")
     return F.when(code.rlike(CAUSE_CODE_PATTERN), code)
 
 
 def repaired_postcode(postcode: str) -> Column:
     """The postcode in capitals, with one space before its last three characters."""
-    return F.regexp_replace(_bare(postcode), r"(?s)\A(.+)(.{3})\z", "$1 $2")
+    return F.regexp_replace(bare_code(postcode), r"(?s)\A(.+)(.{3})\z", "$1 $2")
 
 
-def _with_known_area(rows: DataFrame, areas: DataFrame) -> DataFrame:
+def with_known_area(rows: DataFrame, areas: DataFrame) -> DataFrame:
     """Replace ``council_area`` by the listed code it stands for, else by the one listed for the
     row's ``council_area_2019``, else by null."""
     bare = F.regexp_replace("council_area", _SPACE, "")
@@ -57,7 +57,7 @@ def clean_registry(registrations: DataFrame, areas: DataFrame,
         needed["council_area_2019"] = None
     rows = current_versions(registrations.select(*needed))
     if "council_area" in columns:
-        rows = _with_known_area(rows, areas)
+        rows = with_known_area(rows, areas)
     repairs = {"underlying_cause_of_death": repaired_cause("underlying_cause_of_death"),
                "postcode": repaired_postcode("postcode"),
                "age": F.when(F.col("age").between(0, OLDEST_AGE), F.col("age"))}

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over a feed of registration files."""
 
-from vitalstats.streaming.counts import registration_counts_stream, run_registration_counts
+from vitalstats.streaming.counts import registration_counts, run_registration_counts
 
-__all__ = ["registration_counts_stream", "run_registration_counts"]
+__all__ = ["registration_counts", "run_registration_counts"]

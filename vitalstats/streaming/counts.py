@@ -26,35 +26,41 @@ from vitalstats.functions.names import snake_case_names
 MAX_FILES_PER_BATCH = 1000
 
 
-def registration_counts_stream(spark: SparkSession, feed: str, schema, file_pattern: str = "*.parquet",
-                               max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The streaming count DataFrame over the files of folder ``feed`` (``schema`` as the files')."""
+def registration_stream(spark: SparkSession, feed: str, file_pattern: str = "*.parquet",
+                        max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """The registration files of folder ``feed`` as a stream of rows."""
+    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(feed).schema
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .option("pathGlobFilter", file_pattern).parquet(feed))
-    rows = rows.toDF(*snake_case_names(rows.columns))
+    return rows.toDF(*snake_case_names(rows.columns))
+
+
+def registration_counts(rows: DataFrame) -> DataFrame:
+    """Registrations per area, year and band."""
     return (rows.groupBy("council_area", F.col("year_of_registration").alias("year"),
                          age_band(F.col("age")).alias("age_band"))
             .agg(F.count(F.lit(1)).alias("deaths")))
 
 
-def run_registration_counts(spark: SparkSession, feed: str, table: str, checkpoint: str,
-                            file_pattern: str = "*.parquet", max_files: int = MAX_FILES_PER_BATCH,
-                            available_now: bool = True) -> StreamingQuery:
-    """Start the count stream writing the result table ``table``.
+def keep_table(result: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream ``result`` and write the whole of it to ``table`` after every batch.
 
     With ``available_now`` the query processes every file present and stops (a scheduled
     catch-up run); otherwise it keeps running. Returns the started query.
     """
-    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(feed).schema
-
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        # The result has one row per (area, year, band), so one file. ``repartition`` rather
-        # than ``coalesce``: the stateful aggregation keeps its partitions and only the small
-        # result moves to the single writer.
+        # The result is small, so one file. ``repartition`` rather than ``coalesce``: the stateful
+        # aggregation keeps its partitions and only the result moves to the single writer.
         batch.repartition(1).write.mode("overwrite").parquet(table)
 
-    writer = (registration_counts_stream(spark, feed, schema, file_pattern, max_files).writeStream
-              .outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
+    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def run_registration_counts(spark: SparkSession, feed: str, table: str, checkpoint: str,
+                            file_pattern: str = "*.parquet", max_files: int = MAX_FILES_PER_BATCH,
+                            available_now: bool = True) -> StreamingQuery:
+    """Start the count stream writing the result table ``table``."""
+    rows = registration_stream(spark, feed, file_pattern, max_files)
+    return keep_table(registration_counts(rows), table, checkpoint, available_now)
