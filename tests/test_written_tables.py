@@ -34,76 +34,35 @@ def test_merge_keeps_latest_version_in_any_order(spark, odd, tmp_path):
              regs.where(F.col("loaded_at") < cut1),
              regs.where((F.col("loaded_at") >= cut1) & (F.col("loaded_at") < cut2)),
              regs.where(F.col("loaded_at") < cut1)]
-    merged = registrations.merge_registration_loads(spark, loads, str(tmp_path / "current"),
-                                                    buckets=8)
+    path = str(tmp_path / "current")
+    merged = registrations.merge_registration_loads(spark, loads, path)
     want = current_versions(regs)
     assert merged.columns == want.columns
-    assert rows_of(merged) == rows_of(want)
+    assert rows_of(merged) == rows_of(want) == rows_of(current_table.read_current(spark, path))
     assert merged.count() == regs.select("upi_number").distinct().count()
 
 
-def test_merge_splits_a_hot_bucket_over_several_files(spark, smallest, tmp_path):
-    # One bucket holds every row; with tiny partition sizes the merged rows sit in several
-    # partitions and the write splits the bucket over several files. The table still has one
-    # row per person with the latest version.
-    regs = read_registrations(spark, smallest, with_load_time=True)
-    path = str(tmp_path / "current")
-    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    before = {k: spark.conf.get(k) for k in sizes}
-    for k, v in sizes.items():
-        spark.conf.set(k, v)
-    try:
-        merged = registrations.merge_registration_loads(spark, [regs, regs], path, buckets=1)
-        assert rows_of(merged) == rows_of(current_versions(regs))
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
-    folder = current_table.live_buckets(spark, path)[0][0]
-    files = [f for f in os.listdir(os.path.join(path, "merges", folder, "bucket=0")) if f.endswith(".parquet")]
-    assert len(files) > 1
-
-
-def test_merge_reads_and_rewrites_only_touched_buckets(spark, smallest, tmp_path):
+def test_stopped_merge_leaves_the_table_and_a_rerun_completes_it(spark, smallest, tmp_path):
     regs = read_registrations(spark, smallest, with_load_time=True)
+    cuts = regs.select(F.percentile_approx("loaded_at", [0.3, 0.6])).first()[0]
+    loads = [regs.where(F.col("loaded_at") < cuts[0]), regs.where(F.col("loaded_at").between(*cuts)), regs.where(F.col("loaded_at") > cuts[1])]
     path = str(tmp_path / "current")
-    registrations.merge_registration_loads(spark, [regs], path, buckets=16)
-    before = current_table.live_buckets(spark, path)[0]
-    load = regs.limit(2)
-    touched = {r[0] for r in load.select(F.pmod(F.xxhash64("upi_number"), F.lit(16))).distinct().collect()}
-    read = current_table.read_current(spark, path, sorted(touched))
-    assert {int(re.search(r"bucket=(\d+)", f).group(1)) for f in read.inputFiles()} == touched
-    merged = registrations.merge_registration_loads(spark, [load], path, buckets=16)
-    after = current_table.live_buckets(spark, path)[0]
-    assert {b for b in after if after[b] != before.get(b)} == touched
+    assert current_table.read_current(spark, path) is None
+    registrations.merge_registration_loads(spark, loads[:2], path)
+    before = rows_of(current_table.read_current(spark, path))
+    # A stopped merge may have written some of its files.
+    current_versions(loads[2]).limit(5).coalesce(1).write.parquet(f"{path}/merge=3")
+    left = rows_of(current_table.read_current(spark, path))
+    assert sum((left - before).values()) <= 5 and not {r[0] for r in before} - {r[0] for r in left}
+    merged = registrations.merge_registration_loads(spark, [loads[2]], path)
     assert rows_of(merged) == rows_of(current_versions(regs))
 
 
-def test_merge_refuses_another_bucket_count(spark, smallest, tmp_path):
-    regs = read_registrations(spark, smallest, with_load_time=True)
-    path = str(tmp_path / "current")
-    registrations.merge_registration_loads(spark, [regs], path, buckets=4)
-    with pytest.raises(ValueError, match="has 4 buckets"):
-        current_table.merge_load(spark, regs, path, buckets=8)
-
-
-def test_stopped_merge_leaves_the_table_and_a_rerun_completes_it(spark, smallest, tmp_path, monkeypatch):
+def test_merge_of_an_empty_load(spark, smallest, tmp_path):
     regs = read_registrations(spark, smallest, with_load_time=True)
-    cut = regs.select(F.percentile_approx("loaded_at", 0.5)).first()[0]
-    old, new = regs.where(F.col("loaded_at") < cut), regs.where(F.col("loaded_at") >= cut)
     path = str(tmp_path / "current")
-    registrations.merge_registration_loads(spark, [old], path, buckets=4)
-
-    def stop(*_args, **_kwargs):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as m:
-        m.setattr(type(spark), "createDataFrame", stop)  # the rows are written, the entry is not
-        with pytest.raises(KeyboardInterrupt):
-            current_table.merge_load(spark, new, path, buckets=4)
-    assert rows_of(current_table.read_current(spark, path)) == rows_of(current_versions(old))
-    current_table.merge_load(spark, new, path, buckets=4)
-    assert rows_of(current_table.read_current(spark, path)) == rows_of(current_versions(regs))
+    assert registrations.merge_registration_loads(spark, [regs.limit(0)], path).count() == 0
+    assert rows_of(registrations.merge_registration_loads(spark, [regs, regs.limit(0)], path)) == rows_of(current_versions(regs))
 
 
 def copy_tables(spark, source, target, rows=None, parts=None):

@@ -82,14 +82,10 @@ def clean_registrations(spark: SparkSession, folder: str) -> DataFrame:
     return _read_validated(spark, folder, CLEAN).drop("reasons", "status")
 
 
-def merge_registration_loads(spark: SparkSession, loads: list[DataFrame], path: str,
-                             buckets: int = current_table.DEFAULT_BUCKETS) -> DataFrame:
+def merge_registration_loads(spark: SparkSession, loads: list[DataFrame], path: str) -> DataFrame:
     """Merge ``loads`` in turn into the current-registrations table at ``path`` and return it
     (ten registration columns, one row per person)."""
-    for load in loads:
-        current_table.merge_load(spark, load, path, buckets)
-    merged = current_table.read_current(spark, path)
-    return loads[0].limit(0) if merged is None else merged
+    return [current_table.merge_load(spark, load, path) for load in loads][-1]
 
 
 def registration_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """A current-registrations table kept by merging successive loads (upsert by person).
 
-Persons are dealt into buckets by a hash of their number. A merge reads only the buckets the load
-touches, keeps each person's latest version and writes those buckets to a new folder,
-``path/merges/<id>/bucket=<n>``. Its last step adds a small file to ``path/live``, which says where
-each bucket now lives and how many buckets the table has. So a merge that stops earlier leaves the
-table as it was, and running it again completes it. Folders that no entry names any more can be
-removed while no merge or read is under way.
+Each merge unites the load with the table so far, keeps the latest version of each person and writes an
+ordinary Parquet table to a new folder, ``path/merge=<n>``. A merge that stops earlier leaves the table
+as it was, since the next one reads the last two folders: the older of them is always whole, and
+versions that stand in both count once. Folders before the last two can be removed.
 
 Merging is idempotent and order-free: the latest version per person does not change when a load
 is merged twice or when loads arrive out of order. One merge runs at a time.
@@ -13,62 +11,41 @@ is merged twice or when loads arrive out of order. One merge runs at a time.
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalstats.plans.registrations import current_versions
 
-#: Default bucket count. A bucket is the unit a merge rewrites, so more buckets make small loads
-#: cheaper; the write tasks are sized from the data, not from this count.
-DEFAULT_BUCKETS = 256
 
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("upi_number"), F.lit(buckets)).cast("int")
-
-
-def live_buckets(spark: SparkSession, path: str) -> tuple[dict[int, str], int, int]:
-    """The folder of each bucket, the number of merges, and the table's bucket count (0 if new)."""
+def _merges(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the merges that have written files, ascending."""
     try:
-        entries = spark.read.parquet(f"{path}/live")
-    except AnalysisException:
-        return {}, 0, 0
-    live = entries.groupBy("bucket").agg(F.max_by("folder", "merge").alias("folder"), F.max("merge").alias("merge"),
-                                         F.max("buckets").alias("buckets")).collect()
-    return {r["bucket"]: r["folder"] for r in live}, max(r["merge"] for r in live), live[0]["buckets"]
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:  # nothing is there yet
+        return []
+    return sorted({int(n) for f in files for n in re.findall(r"/merge=(\d+)/", f)})
+
 
+def _versions(spark: SparkSession, path: str, merges: list[int]) -> DataFrame | None:
+    """Rows of the last two merges, which hold every person's latest version."""
+    return spark.read.parquet(*(f"{path}/merge={n}" for n in merges[-2:])) if merges else None
 
-def read_current(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame | None:
-    """The current table, or its given ``buckets``; None when they hold nothing yet."""
-    live = live_buckets(spark, path)[0]
-    folders = [f"{path}/merges/{live[b]}/bucket={b}" for b in (sorted(live) if buckets is None else buckets) if b in live]
-    return spark.read.parquet(*folders) if folders else None
 
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current table; None before the first merge."""
+    rows = _versions(spark, path, _merges(spark, path))
+    return None if rows is None else current_versions(rows)
 
-def merge_load(spark: SparkSession, load: DataFrame, path: str,
-               buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert ``load`` (registration rows with ``upi_number`` and ``loaded_at``) into the table
-    at ``path``: each person keeps the row with the latest ``loaded_at``.
 
-    ``buckets`` must be what the table was made with; another count is refused.
-    """
-    _, merges, own = live_buckets(spark, path)
-    if own and own != buckets:
-        raise ValueError(f"the table at {path} has {own} buckets, not {buckets}")
-    touched = sorted(r["bucket"] for r in load.select(_bucket(buckets).alias("bucket")).distinct().collect())
-    if not touched:
-        return
-    current = read_current(spark, path, touched)
-    rows = load if current is None else current.select(*load.columns).unionByName(load)
-    folder = uuid.uuid4().hex
-    # Rebalance on the bucket: adaptive execution packs small buckets into one task and splits a
-    # bucket larger than the advisory partition size over several tasks (and files), so a bucket
-    # holding a third of all rows is written in parallel.
-    (current_versions(rows).withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
-     .write.partitionBy("bucket").parquet(f"{path}/merges/{folder}"))
-    entries = [(merges + 1, b, folder, buckets) for b in touched]
-    (spark.createDataFrame(entries, "merge int, bucket int, folder string, buckets int").coalesce(1)
-     .write.mode("append").parquet(f"{path}/live"))
+def merge_load(spark: SparkSession, load: DataFrame, path: str) -> DataFrame:
+    """Upsert ``load`` (registration rows with ``upi_number`` and ``loaded_at``) into the table at ``path``:
+    each person keeps the row with the latest ``loaded_at``. Returns the merged table."""
+    merges = _merges(spark, path)
+    earlier = _versions(spark, path, merges)
+    rows = load if earlier is None else earlier.select(*load.columns).unionByName(load)
+    target = f"{path}/merge={max(merges, default=0) + 1}"
+    merged = current_versions(rows)
+    merged.write.parquet(target)
+    return spark.read.schema(merged.schema).parquet(target)
