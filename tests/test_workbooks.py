@@ -3,16 +3,18 @@ cell ranges, headers and year sheets, on small workbooks built here with ``zipfi
 
 from __future__ import annotations
 
-import zipfile
-
 import base64
+import io
+import re
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from vitalstats.jobs import workbooks as jobs
-from vitalstats.sources.workbooks import (parse_range, read_workbooks, read_yearly_sheets,
-                                          sheet_rows, typed, workbook_files)
+from plain_workbooks import sheet_cells
+from vitalstats.sources.workbooks import (parse_range, read_sheet_rows, read_workbooks, read_yearly_sheets,
+                                          typed, workbook_files)
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -51,19 +53,19 @@ def test_parse_range():
     assert parse_range(None) == (1, 1, None, None)
 
 
-def test_sheet_rows_reads_a_range(tmp_path):
-    path = tmp_path / "a.xlsx"
-    write_book(path, [("Notes", '<row r="1"><c r="A1" t="s"><v>4</v></c></row>'), ("Lookup", LOOKUP)],
+def test_sheet_rows_reads_a_range(spark, tmp_path):
+    write_book(tmp_path / "a.xlsx", [("Notes", '<row r="1"><c r="A1" t="s"><v>4</v></c></row>'), ("Lookup", LOOKUP)],
                SHARED)
-    data = path.read_bytes()
+    files = workbook_files(spark, str(tmp_path))
+    read = lambda *which: [tuple(r)[1:4] for r in read_sheet_rows(files, *which).orderBy("row").collect()]
     # First sheet by default; the rich-text string joins its runs.
-    assert list(sheet_rows(data)) == [("Notes", 1, ["rich text"])]
-    rows = list(sheet_rows(data, "Lookup", "A3:C20"))
-    assert rows == [("Lookup", 3, ["Code Text", "Family", "% Share"]),
-                    ("Lookup", 4, ["A15 Disease", None, "12.5"]),
-                    ("Lookup", 5, [None, None, None]),
-                    ("Lookup", 6, ["A16 Other", "TRUE", "7"])]
-    assert list(sheet_rows(data, "Missing")) == []
+    assert read() == [("Notes", 1, ["rich text"])]
+    assert read("Lookup", "A3:C20") == [("Lookup", 3, ["Code Text", "Family", "% Share"]),
+                                        ("Lookup", 4, ["A15 Disease", None, "12.5"]),
+                                        ("Lookup", 5, [None, None, None]),
+                                        ("Lookup", 6, ["A16 Other", "TRUE", "7"])]
+    assert read("Lookup", "B2:B5") == [("Lookup", 2, [None]), ("Lookup", 3, ["Family"])]
+    assert read("Missing") == []
 
 
 def test_read_workbooks_unions_a_folder(spark, tmp_path):
@@ -113,22 +115,48 @@ def test_open_range_reads_a_long_sheet_whole(spark, tmp_path):
     assert found.agg(F.count("n"), F.max(F.col("n").cast("int"))).first() == (119_998, 120_000)
 
 
-@pytest.mark.parametrize("folder", ["smallest", "odd"])
-def test_published_revisions_against_python(spark, folder, request):
-    path = request.getfixturevalue(folder)
+def revisions(spark, path, books) -> set[tuple]:
+    """Revisions of the published counts, by each sheet's own header."""
     areas = {r[0] for r in spark.read.parquet(f"{path}/council_areas.parquet").select("hscp2019name").collect()}
     seen: dict[tuple, list[int]] = {}
-    for book in sorted(spark.read.parquet(f"{path}/workbooks.parquet").collect(), key=lambda b: b.path):
-        data = base64.b64decode(book.content)
+    for book in sorted(books, key=lambda b: b.path):
         for year in range(2000, 2030) if book.path.startswith("deaths-time-series-") else ():
-            for _, _, (area, *counts) in list(sheet_rows(data, str(year), "A5:V")):
-                for group, count in zip(jobs.COUNTS, counts):
-                    if area in areas and count is not None:
-                        seen.setdefault((area, year, group), []).append(int(float(count)))
-    want = {(*k, len(v), v[0], v[-1], v[-1] - v[0], sum(a != b for a, b in zip(v, v[1:]))) for k, v in seen.items()}
+            found = sheet_cells(base64.b64decode(book.content), str(year))
+            groups = {"B": "all_ages"} | {c: v for (r, c), v in found.items() if r == 4 and c > "B"}
+            for (r, c), value in found.items():
+                if r > 4 and c in groups and found.get((r, "A")) in areas:
+                    seen.setdefault((found[r, "A"], year, groups[c]), []).append(int(float(value)))
+    return {(*k, len(v), v[0], v[-1], v[-1] - v[0], sum(a != b for a, b in zip(v, v[1:]))) for k, v in seen.items()}
+
+
+@pytest.mark.parametrize("folder", ["smallest", "odd"])
+def test_published_revisions_against_python(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    want = revisions(spark, path, spark.read.parquet(f"{path}/workbooks.parquet").collect())
     assert set(map(tuple, jobs.published_revisions(spark, path).collect())) == want and want
 
 
+def test_published_revisions_follow_the_header(spark, smallest, tmp_path):
+    """Two age groups change places in one edition, header and counts alike: the result stays."""
+    books = spark.read.parquet(f"{smallest}/workbooks.parquet").where("path like 'deaths-time-series-202%'").collect()
+    want = revisions(spark, smallest, books)
+
+    def swapped(content: str) -> str:
+        out = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(base64.b64decode(content))) as old, zipfile.ZipFile(out, "w") as new:
+            for name in old.namelist():
+                text = old.read(name).decode()
+                if "worksheets" in name:
+                    text = re.sub(r'r="([DK])(\d+)"', lambda m: f'r="{"K" if m[1] == "D" else "D"}{m[2]}"', text)
+                new.writestr(name, text)
+        return base64.b64encode(out.getvalue()).decode()
+
+    rows = [(b.path, swapped(b.content) if k == 1 else b.content) for k, b in enumerate(books)]
+    spark.createDataFrame(rows, "path string, content string").write.parquet(str(tmp_path / "workbooks.parquet"))
+    spark.read.parquet(f"{smallest}/council_areas.parquet").write.parquet(str(tmp_path / "council_areas.parquet"))
+    assert set(map(tuple, jobs.published_revisions(spark, str(tmp_path)).collect())) == want
+
+
 def test_workbook_table_is_read_whole(spark, smallest):
     hierarchy = jobs.workbook_ingest(spark, smallest)
     codes = [c for c in hierarchy.columns if "digit" in c or c.endswith("code")]

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalstats.plans.published import ALL_AGES
 from vitalstats.sources.tables import read_table
-from vitalstats.sources.workbooks import read_workbooks, read_yearly_sheets, typed
+from vitalstats.sources.workbooks import read_sheet_rows, read_workbooks, read_yearly_sheets, typed
 
 #: Paths of the workbooks with lookups, and of the yearly editions of published counts.
 REFERENCE_TABLES = r"reference-tables-[0-9]{4}\.xlsx"
 TIME_SERIES = r"deaths-time-series-([0-9]{4})\.xlsx"
 
-#: Columns of a year's sheet after the area.
-COUNTS = ["all_ages", "0", "1-4", *(f"{a}-{a + 4}" for a in range(5, 90, 5)), "90+"]
-
 
 def _files(spark: SparkSession, folder: str, paths: str) -> DataFrame:
     return (read_table(spark, folder, "workbooks").where(F.col("path").rlike(rf"\A{paths}\z"))
@@ -28,16 +26,27 @@ def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of every edition: ``path``, ``area``, ``count_1`` to ``count_21``, ``year``."""
-    names = [f"count_{i}" for i in range(1, len(COUNTS) + 1)]
-    sheets = read_yearly_sheets(_files(spark, folder, TIME_SERIES), "A5:V", ["area", *names],
-                                year_pattern="[0-9]{4}", keep=("path",))
-    return typed(sheets, {name: "bigint" for name in names})
+    """Counts of every year sheet of every edition, a row for each area and age group with a value.
+
+    Row 4 is the header: it names the age groups from the third column on. The first column holds the
+    area, and the second the count of all ages.
+    """
+    rows = read_sheet_rows(_files(spark, folder, TIME_SERIES), "re:[0-9]{4}", "A4:V")
+    rows = rows.select("path", F.col("sheet").cast("int").alias("year"), "row", "cells")
+    sheet = ["path", "year"]
+    header = rows.where("row = 4").select(*sheet, F.posexplode("cells").alias("k", "age_group"))
+    header = header.where("k > 0").withColumn("age_group", F.when(F.col("k") == 1, ALL_AGES).otherwise(F.col("age_group")))
+    values = rows.where("row > 4").select(*sheet, F.col("cells")[0].alias("area"), F.posexplode("cells").alias("k", "value"))
+    return (typed(values.join(header, [*sheet, "k"]), {"value": "bigint"})
+            .select("path", "year", "area", "age_group", F.col("value").alias("deaths")).where("deaths is not null"))
 
 
 def yearly_sheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Published counts of every year sheet of every edition, tagged with the sheet's year."""
-    return _published(spark, folder)
+    names = [f"count_{i}" for i in range(1, 22)]
+    sheets = read_yearly_sheets(_files(spark, folder, TIME_SERIES), "A5:V", ["area", *names],
+                                year_pattern="[0-9]{4}", keep=("path",))
+    return typed(sheets, {name: "bigint" for name in names})
 
 
 def published_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +55,9 @@ def published_revisions(spark: SparkSession, folder: str) -> DataFrame:
     One row per area, year and age group with a value in any edition: in how many ``editions``, the
     first and last value, the ``revision`` between them, and how often the value changed.
     """
-    counts = F.array(*(F.struct(F.lit(name).alias("age_group"), F.col(f"count_{i}").alias("deaths"))
-                       for i, name in enumerate(COUNTS, 1)))
     areas = read_table(spark, folder, "council_areas").select(F.col("hscp2019name").alias("area")).distinct()
-    values = (_published(spark, folder).join(areas, "area", "left_semi")
-              .select("area", "year", F.regexp_extract("path", TIME_SERIES, 1).cast("int").alias("edition"),
-                      F.inline(counts)).where("deaths is not null"))
+    edition = F.regexp_extract("path", TIME_SERIES, 1).cast("int")
+    values = _published(spark, folder).join(areas, "area", "left_semi").withColumn("edition", edition)
     cell = ["area", "year", "age_group"]
     before = F.lag("deaths").over(Window.partitionBy(*cell).orderBy("edition"))
     return (values.withColumn("changed", (F.col("deaths") != before).cast("bigint")).groupBy(*cell)

@@ -1,40 +1,40 @@
 """Spreadsheet workbooks (``.xlsx``) as tables.
 
 Lookups and published counts arrive as workbooks: a sheet per lookup or per year, the data in a
-cell range below title rows, with or without a header row. Spark has no workbook source, so the
-files are read with the ``binaryFile`` source and decoded on the executors by ``mapInPandas``:
-work spreads across files (one workbook is one task), never through the driver.
-
-A decoded sheet is a list of rows of text cells. Cells keep the text a spreadsheet shows for them:
-shared and inline strings as written, numbers as stored (``2019``, ``12.5``), booleans as
-``TRUE``/``FALSE``. Blank cells are null. Inside the range, a blank row between data rows is kept
-as a row of nulls and blank rows after the last data row are dropped, as spreadsheet readers do.
-Types are given afterwards with casts (:func:`typed`).
+cell range below title rows, with or without a header row. A workbook is a zip archive of XML
+documents. Python only unpacks it, on the executors; Spark's XML functions read sheet names, shared
+strings and cells. A workbook is a row from beginning to end, so nothing is shuffled.
+
+Cells keep the text a spreadsheet shows for them: shared and inline strings as written, numbers as
+stored (``2019``, ``12.5``), booleans as ``TRUE``/``FALSE``. Blank cells are null. Inside the range, a blank
+row between data rows is kept as a row of nulls and blank rows after the last data row are dropped, as
+spreadsheet readers do. Types are given afterwards with casts (:func:`typed`).
 """
 
 from __future__ import annotations
 
 import io
-import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
-from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from vitalstats.functions.names import snake_case_names
 
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _LAST_REF = re.compile(r"^([A-Z]+)([0-9]*)$")
 
-#: Schema of decoded sheets: one row per sheet row, with the names that the range's first row gives.
-SHEET_ROWS_SCHEMA = "path string, sheet string, row int, cells array<string>, head array<string>"
+# The parts of the XML documents that are read. A text stands in one element or in runs of its own.
+_TEXT = "struct<t: string, r: array<struct<t: string>>>"
+_SHEETS = "sheets struct<sheet: array<struct<_name: string, _id: string>>>"
+_TARGETS = "Relationship array<struct<_Id: string, _Target: string>>"
+_STRINGS = f"si array<{_TEXT}>"
+_ROWS = f"sheetData struct<row: array<struct<_r: int, c: array<struct<_r: string, _t: string, v: string, `is`: {_TEXT}>>>>>"
+_XML = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
 
 
 def column_number(letters: str) -> int:
@@ -60,91 +60,6 @@ def parse_range(cell_range: str | None) -> tuple[int, int, int | None, int | Non
             int(m2.group(2)) if m2.group(2) else None, column_number(m2.group(1)))
 
 
-def _text(element) -> str:
-    """Text of a string item: plain ``<t>`` or rich-text runs ``<r><t>``."""
-    return "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
-
-
-def _sheet_paths(book: zipfile.ZipFile) -> dict[str, str]:
-    """Sheet name -> member path, in workbook order."""
-    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
-    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
-    out = {}
-    for sheet in workbook.iter(f"{_MAIN}sheet"):
-        target = targets[sheet.get(f"{_REL}id")]
-        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(
-            posixpath.join("xl", target))
-        out[sheet.get("name")] = path
-    return out
-
-
-def _shared_strings(book: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in book.namelist():
-        return []
-    root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-    return [_text(si) for si in root.iter(f"{_MAIN}si")]
-
-
-def _cell_value(cell, strings: list[str]) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        item = cell.find(f"{_MAIN}is")
-        return None if item is None else _text(item)
-    v = cell.find(f"{_MAIN}v")
-    if v is None or v.text is None:
-        return None
-    if kind == "s":
-        return strings[int(v.text)]
-    if kind == "b":
-        return "TRUE" if v.text == "1" else "FALSE"
-    return v.text
-
-
-def sheet_rows(data: bytes, sheet: str | None = None, cell_range: str | None = None
-               ) -> Iterator[tuple[str, int, list[str | None]]]:
-    """Decode one sheet of a workbook: ``(sheet name, row number, cells)`` per row of the range.
-
-    ``sheet`` defaults to the first sheet. Every row has the range's width (the widest data row
-    when the range is open).
-    """
-    with zipfile.ZipFile(io.BytesIO(data)) as book:
-        paths = _sheet_paths(book)
-        name = sheet if sheet is not None else next(iter(paths))
-        if name not in paths:
-            return
-        strings = _shared_strings(book)
-        r0, c0, r1, c1 = parse_range(cell_range)
-        rows: dict[int, dict[int, str]] = {}
-        with book.open(paths[name]) as stream:
-            for _, el in ElementTree.iterparse(stream):
-                if el.tag != f"{_MAIN}row":
-                    continue
-                r = int(el.get("r"))
-                if r >= r0 and (r1 is None or r <= r1):
-                    cells = {}
-                    for i, c in enumerate(el.iter(f"{_MAIN}c"), start=1):
-                        ref = _CELL_REF.match(c.get("r", ""))
-                        col = column_number(ref.group(1)) if ref else i
-                        value = _cell_value(c, strings)
-                        if value is not None and value != "" and col >= c0 and (c1 is None or col <= c1):
-                            cells[col] = value
-                    if cells:
-                        rows[r] = cells
-                el.clear()
-    if not rows:
-        return
-    last_col = c1 if c1 is not None else max(max(c) for c in rows.values())
-    for r in range(r0, max(rows) + 1):
-        cells = rows.get(r, {})
-        yield name, r, [cells.get(c) for c in range(c0, last_col + 1)]
-
-
-def _sheet_names(data: bytes) -> list[str]:
-    with zipfile.ZipFile(io.BytesIO(data)) as book:
-        return list(_sheet_paths(book))
-
-
 def workbook_files(spark: SparkSession, folder: str, file_pattern: str = "*.xlsx") -> DataFrame:
     """The workbooks in ``folder``: ``path`` and binary ``content``."""
     # Files are packed into read splits by size, so decoding work, which grows with file size,
@@ -153,33 +68,86 @@ def workbook_files(spark: SparkSession, folder: str, file_pattern: str = "*.xlsx
             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
 
 
+def _unpacked(files: DataFrame) -> DataFrame:
+    """``path`` and ``parts``: the XML documents of each workbook by their names inside it."""
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, data in zip(batch["path"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(data)) as book:
+                    parts = {n: book.read(n).decode("utf-8-sig") for n in book.namelist() if re.fullmatch(r"xl/(_rels/)?[^/]+\.(xml|rels)|xl/worksheets/[^/]+\.xml", n)}
+                yield pd.DataFrame({"path": [path], "parts": [parts]})
+
+    return files.select("path", "content").mapInPandas(unpack, "path string, parts map<string, string>")
+
+
+def _text(item: Column) -> Column:
+    """A text, or its runs end to end."""
+    return F.coalesce(item["t"], F.array_join(item["r"]["t"], ""))
+
+
+def _column_number(reference: Column) -> Column:
+    """The column of a cell reference: ``AB7`` -> 28."""
+    letters = F.split(F.regexp_extract(reference, "^[A-Z]+", 0), "")
+    return F.aggregate(letters, F.lit(0), lambda n, x: n * 26 + F.ascii(x) - 64)
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _column_names(heads: pd.Series) -> pd.Series:
+    """The column names that a sheet's first row of the range gives."""
+    return heads.map(lambda cells: snake_case_names([c or f"x{i}" for i, c in enumerate(cells, 1)]))
+
+
 def read_sheet_rows(files: DataFrame, sheets: str | list[str] | None = None,
                     cell_range: str | None = None) -> DataFrame:
     """Rows ``(path, sheet, row, cells, head)`` of the chosen sheets of every workbook.
 
     ``files`` has a row per workbook, with ``path`` and binary ``content``. ``sheets`` is one sheet
     name, a list of names, a regular expression given as ``re:<pattern>`` matched against whole sheet
-    names, or None for each workbook's first sheet. Sheets a workbook lacks are skipped.
+    names, or None for each workbook's first sheet. Sheets a workbook lacks are skipped. ``cells`` has the
+    range's width, or that of the widest row if the range is open; ``head`` names them by the first row.
     """
-    def choose(data: bytes) -> list[str | None]:
-        if sheets is None:
-            return [None]
-        if isinstance(sheets, str) and sheets.startswith("re:"):
-            pattern = re.compile(sheets[3:])
-            return [s for s in _sheet_names(data) if pattern.fullmatch(s)]
-        return [sheets] if isinstance(sheets, str) else list(sheets)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, data in zip(batch["path"], batch["content"]):
-                for sheet in choose(data):
-                    rows = list(sheet_rows(data, sheet, cell_range))
-                    if rows:
-                        head = snake_case_names([c or f"x{i}" for i, c in enumerate(rows[0][2], 1)])
-                        yield pd.DataFrame([(path, *row, head) for row in rows],
-                                           columns=["path", "sheet", "row", "cells", "head"])
-
-    return files.select("path", "content").mapInPandas(decode, SHEET_ROWS_SCHEMA)
+    first_row, first_column, last_row, last_column = parse_range(cell_range)
+    if sheets is None:
+        chosen = F.col("number") == 0
+    elif isinstance(sheets, str) and sheets.startswith("re:"):
+        chosen = F.col("sheet").rlike(rf"\A(?:{sheets[3:]})\z")
+    else:
+        chosen = F.col("sheet").isin([sheets] if isinstance(sheets, str) else list(sheets))
+    part = lambda name: F.try_element_at("parts", F.lit(name))
+    books = _unpacked(files).select(
+        "path", "parts", F.from_xml(part("xl/workbook.xml"), _SHEETS, _XML)["sheets"]["sheet"].alias("sheets"),
+        F.from_xml(part("xl/_rels/workbook.xml.rels"), _TARGETS, _XML)["Relationship"].alias("targets"),
+        F.transform(F.from_xml(part("xl/sharedStrings.xml"), _STRINGS, _XML)["si"], _text).alias("strings"))
+    target = F.filter("targets", lambda t: t["_Id"] == F.col("id"))[0]["_Target"]
+    document = F.when(target.startswith("/"), F.substring(target, 2, 1_000)).otherwise(F.concat(F.lit("xl/"), target))
+    found = (books.select("path", "parts", "targets", "strings", F.posexplode("sheets").alias("number", "s"))
+             .select("path", "parts", "targets", "strings", "number", F.col("s._name").alias("sheet"), F.col("s._id").alias("id")).where(chosen)
+             .select("path", "sheet", "strings", F.from_xml(F.try_element_at("parts", document), _ROWS, _XML)["sheetData"]["row"].alias("rows")))
+
+    def cell(c: Column, place: Column) -> Column:
+        kind = c["_t"]
+        value = (F.when(kind == "inlineStr", _text(c["is"])).when(kind == "s", F.get("strings", c["v"].cast("int")))
+                 .when(kind == "b", F.when(c["v"] == "1", "TRUE").otherwise("FALSE")).otherwise(c["v"]))
+        return F.struct(F.coalesce(_column_number(c["_r"]), place + 1).alias("column"), value.alias("value"))
+
+    inside = lambda x, low, high: (x >= low) & (x <= high) if high is not None else x >= low
+    rows = F.transform("rows", lambda r, i: F.struct(F.coalesce(r["_r"], i + 1).alias("row"), F.filter(
+        F.transform(r["c"], cell), lambda c: (c["value"] != "") & inside(c["column"], first_column, last_column)).alias("cells")))
+    rows = F.filter(rows, lambda r: inside(r["row"], first_row, last_row) & (F.size(r["cells"]) > 0))
+    width = F.lit(last_column) if last_column else F.array_max(F.transform("rows", lambda r: F.array_max(r["cells"]["column"])))
+
+    def spread(cells: Column) -> Column:
+        at = lambda c: F.array_position(cells["column"], c).cast("int") - 1
+        return F.transform(F.sequence(F.lit(first_column), F.col("width")), lambda c: F.when(at(c) >= 0, F.get(cells["value"], at(c))))
+
+    found = found.select("path", "sheet", rows.alias("rows")).where(F.size("rows") > 0).select("*", width.alias("width"))
+    first = F.when(F.col("rows")[0]["row"] == first_row, F.col("rows")[0]["cells"]).otherwise(F.slice(F.col("rows")[0]["cells"], 1, 0))
+    # Each row brings the blank ones before it.
+    placed = F.transform("rows", lambda r, i: F.struct(F.when(i > 0, F.get("rows", i - 1)["row"] + 1).otherwise(first_row).alias("from"), r["row"].alias("to"), r["cells"].alias("own")))
+    return (found.select("path", "sheet", "width", _column_names(spread(first)).alias("head"), F.inline(placed))
+            .select("path", "sheet", F.explode(F.sequence("from", "to")).alias("row"), "to", "own", "width", "head")
+            .select("path", "sheet", "row", spread(F.when(F.col("row") == F.col("to"), F.col("own")).otherwise(F.slice("own", 1, 0))).alias("cells"), "head"))
 
 
 def as_columns(rows: DataFrame, names: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
