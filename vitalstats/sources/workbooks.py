@@ -145,7 +145,9 @@ def read_sheet_rows(files: DataFrame, sheets: str | list[str] | None = None,
     first = F.when(F.col("rows")[0]["row"] == first_row, F.col("rows")[0]["cells"]).otherwise(F.slice(F.col("rows")[0]["cells"], 1, 0))
     # Each row brings the blank ones before it.
     placed = F.transform("rows", lambda r, i: F.struct(F.when(i > 0, F.get("rows", i - 1)["row"] + 1).otherwise(first_row).alias("from"), r["row"].alias("to"), r["cells"].alias("own")))
-    return (found.select("path", "sheet", "width", _column_names(spread(first)).alias("head"), F.inline(placed))
+    # The names come before the rows are taken apart, so that they are made once for each sheet.
+    return (found.select("path", "sheet", "width", "rows", _column_names(spread(first)).alias("head"))
+            .select("path", "sheet", "width", "head", F.inline(placed))
             .select("path", "sheet", F.explode(F.sequence("from", "to")).alias("row"), "to", "own", "width", "head")
             .select("path", "sheet", "row", spread(F.when(F.col("row") == F.col("to"), F.col("own")).otherwise(F.slice("own", 1, 0))).alias("cells"), "head"))
 
