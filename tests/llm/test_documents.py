@@ -118,6 +118,10 @@ def test_token_files_round_trip(docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts with the tokenizer's own end mark in them.
+    marked = ["end <|endoftext|> next", "<|endoftext|>", "a<|endoftext|>b c<|endoftext|>", "x  <|endoftext|>\n <|endof text|>", "word <|endoftext|>word, <|endoftext|> word"]
+    rows = rows + [(950 + k, t) for k, t in enumerate(marked)]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(rows[-len(marked):], "doc_id bigint, text string"))
     expected, at = {}, 0
     for i, text in sorted(rows):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
@@ -128,13 +132,22 @@ def test_token_files_round_trip(docs, rows, tmp_path):
 
 
 def test_shards_are_even_and_keep_equal_texts_together(docs, rows):
-    docs, rows = docs.where("doc_id != 900"), [r for r in rows if r[0] != 900]
-    got = sharding.shard(docs, 4).toPandas()
+    got = sharding.shard(docs, 5).toPandas()
     assert dict(zip(got["doc_id"], got["size"])) == {i: len((t or "").encode()) + 1 for i, t in rows}
     assert got.groupby("text_crc32")["shard"].nunique().max() == 1
-    totals = got.groupby("shard")["size"].sum()
-    assert len(totals) == 4 and totals.max() - totals.min() < 600
     assert all(sorted(g) == list(range(len(g))) for _, g in got.groupby("shard")["slot"])
+    totals = got.groupby("shard")["size"].sum()
+    # One text is larger than an even shard and has its own; the others are even.
+    alone = got.loc[got["doc_id"] == 900, "shard"].item()
+    assert len(totals) == 5 and (got["shard"] == alone).sum() == 1
+    assert totals.drop(alone).max() - totals.drop(alone).min() < 600
+
+
+def test_shards_beside_large_texts():
+    bins = sharding._fewest_even([1000] + [1] * 1600, 16)
+    sizes = [bins.count(k) for k in range(1, 16)]
+    assert bins.count(0) == 1 and sum(sizes) == 1600 and max(sizes) - min(sizes[:-1]) <= 1
+    assert sharding._fewest_even([9, 8, 7], 2) in ([0, 1, 1], [1, 0, 0])
 
 
 def test_best_fit_takes_the_tightest_bin():
@@ -170,6 +183,36 @@ def test_mix_meets_targets(docs, rows):
     assert blocks["text"].map(lambda t: len(WORD.findall(t))).sum() == table["taken"].sum()
 
 
+def test_slots_are_made_in_many_tasks(spark):
+    """Made-up sources; adaptive execution leaves the number of tasks alone."""
+    sizes = spark.createDataFrame([("a", 40_000), ("b", 60_000), (None, 500)], "source string, size bigint")
+    targets = mixing.source_targets(sizes, (1.0, 2.0)).checkpoint()
+    slots = mixing._slots(targets, 2, 1).checkpoint()
+    own = slots.groupBy(F.spark_partition_id()).count().collect()
+    assert len(own) > 2 and slots.count() == sum(-(-round(r.target) // 2) for r in targets.collect())
+
+
+def plain_targets(sizes: dict, weights, repeats=3) -> dict:
+    """Shares of all words by weight; what a source can't take goes to the others, again and again."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight, capped = {s: weights[k % len(weights)] for k, s in enumerate(names)}, set()
+    while True:
+        rest = sum(sizes.values()) - sum(repeats * sizes[s] for s in capped)
+        open_weight = sum(weight[s] for s in names if s not in capped)
+        target = {s: repeats * sizes[s] if s in capped else rest * weight[s] / open_weight for s in names}
+        over = {s for s in names if s not in capped and target[s] > repeats * sizes[s]}
+        if not over:
+            return target
+        capped |= over
+
+
+def test_targets_with_sources_at_their_limit(spark):
+    for sizes in ({"a": 10, "b": 1000, None: 5, "c": 200}, {"a": 1, "b": 1, "c": 900}, {None: 7}, {"a": 0, "b": 50}):
+        table = spark.createDataFrame(list(sizes.items()), "source string, size bigint")
+        got = {r.source: r.target for r in mixing.source_targets(table, (1.0, 2.0, 3.0)).collect()}
+        assert got == pytest.approx(plain_targets(sizes, (1.0, 2.0, 3.0)))
+
+
 def test_permutation_is_one(spark):
     for n in (1, 2, 97, 1000):
         got = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(5))).collect()

@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
 SLOTS_PER_SHARD = 4096
 REPEATS = 3
-_ROUNDS, _CHUNK = 16, 10_000
+_ROUNDS, _CHUNK, _MOST_TASKS = 16, 10_000, 10_000
 
 
 def permuted(index: Column, n: Column, seed: Column) -> Column:
@@ -80,9 +80,12 @@ def _slots(sources: DataFrame, block: int, seed: int) -> DataFrame:
     before = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     plan = (plan.withColumn("start", F.coalesce(F.sum("slots").over(before), F.lit(0)))
             .withColumn("all", F.sum("slots").over(Window.partitionBy())).where("slots > 0"))
-    # A source's slots come in chunks first, so that many tasks make them.
+    # A source's slots come in chunks first, in a number of partitions that follows the slots, so that
+    # many tasks make them: without it, adaptive execution would merge the few rows of chunks into one.
+    words = sources.agg(F.sum("target")).first()[0] or 0.0
+    tasks = min(_MOST_TASKS, 1 + int(words / block / _CHUNK))
     chunks = plan.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1, F.lit(_CHUNK).cast("bigint"))))
-    slots = (chunks.repartition("rank", "_from")
+    slots = (chunks.repartition(tasks, "rank", "_from")
              .withColumn("k", F.explode(F.sequence("_from", F.least(F.col("_from") + _CHUNK, F.col("slots")) - 1))))
     turn, i = F.floor(F.col("k") / F.col("blocks")), F.pmod(F.col("k"), F.col("blocks"))
     # The short block at a source's end comes last in each pass, so the rest is met to the word.

@@ -77,8 +77,20 @@ def best_fit(sizes: list[int], capacity: int) -> list[int]:
     return [bins.put(size) for size in sizes]
 
 
+def _own_shards(sizes: list[int], total: int, shards: int) -> int:
+    """How many of the descending ``sizes`` are larger than an even part of what is left for the other shards."""
+    own = 0
+    while own < min(shards - 1, len(sizes)) and sizes[own] * (shards - own) > total:
+        total -= sizes[own]
+        own += 1
+    return own
+
+
 def _fewest_even(sizes: list[int], shards: int) -> list[int]:
-    """Bins of descending ``sizes`` at the least capacity at which they need at most ``shards``."""
+    """Bins of descending ``sizes``: one for each that no even shard could hold, and for the others the
+    least capacity at which they need no more than the shards left."""
+    own = _own_shards(sizes, sum(sizes), shards)
+    sizes, shards = sizes[own:], shards - own
     low = max(1, -(-sum(sizes) // shards), *sizes[:1])
     high = 2 * low  # at twice the mean, best fit never needs more bins
     best = best_fit(sizes, high)
@@ -89,7 +101,7 @@ def _fewest_even(sizes: list[int], shards: int) -> list[int]:
             best, high = bins, middle
         else:
             low = middle + 1
-    return best
+    return [*range(own), *(own + k for k in best)]
 
 
 def shard(docs: DataFrame, shards: int) -> DataFrame:
@@ -100,16 +112,20 @@ def shard(docs: DataFrame, shards: int) -> DataFrame:
     first, into the shard with the tightest room. Small ones are first packed into crates in parallel
     by the same rule; only the sizes of crates and large groups reach the driver, a few hundred for
     each shard and one more crate for each task. A group too large for one shard is spread by a hash
-    of doc_id, as no shards of near equal size could hold it whole. A null text counts as an empty
+    of doc_id, as no shards of near equal size could hold it whole. A single text as large has a shard of
+    its own, and the others are even among themselves. A null text counts as an empty
     one. Repeated rows get slots of their own. Other columns are not read.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
                        F.md5(text).alias("grp")).checkpoint()
     n, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    room = max(1, -(-total // shards))
+    # Texts too large for an even shard, one shard less than there are at most.
+    largest = [r.size for r in rows.select("size").orderBy(F.desc("size")).limit(shards).collect()]
+    own = _own_shards(largest, total, shards)
+    room = max(1, -(-(total - sum(largest[:own])) // (shards - own)))
     crate = max(1, room // CRATES_PER_SHARD)
-    # Fewer groups than shards can be this large.
+    # No more groups than shards can be this large.
     split = (rows.groupBy("grp").agg(F.sum("size").alias("size")).where(F.col("size") > room)
              .select("grp", F.ceil(F.col("size") / crate).cast("bigint").alias("parts")))
     rows = (rows.join(F.broadcast(split), "grp", "left")

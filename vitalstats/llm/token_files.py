@@ -19,7 +19,7 @@ from array import array
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstats.llm.text import slices
@@ -27,8 +27,8 @@ from vitalstats.session import checkpoint_root
 
 SEQUENCE, BATCH_ROWS = 2048, 256
 END_ID = 0
-#: Pieces of text whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+#: Pieces of text whose ids a Python worker remembers, in characters.
+REMEMBERED = 16_000_000
 _AFTER_SPACE = re.compile(r" (?!\S)")
 
 
@@ -37,6 +37,7 @@ class _Known(dict):
 
     def __init__(self):
         self.passing: dict[str, bytes] = {}
+        self.characters = 0
 
     def __missing__(self, piece: str) -> bytes:
         return self.passing[piece]
@@ -57,7 +58,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.uint16 if max(vocabulary.values()) < 1 << 16 else np.uint32
         self.leads = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -100,8 +100,10 @@ class Encoder:
             width = np.dtype(self.dtype).itemsize
             cuts = (np.flatnonzero(self.leads[np.frombuffer(data, self.dtype)]) * width).tolist()
             found.update(zip(rest, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)]))))
-        if len(known) < REMEMBERED:
+        size = sum(map(len, found))
+        if known.characters + size <= REMEMBERED:
             known.update(found)
+            known.characters += size
         else:
             known.passing = found
         whole = iter(self._plain([x if p is None else p[0] for x, p in zip(texts, pieces)]))
@@ -114,8 +116,16 @@ def _schema(dtype: type, sequence: int) -> pa.Schema:
                       ("ended", pa.list_(pa.int64())), ("ends_at", pa.list_(pa.int32()))])
 
 
-def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder))
+def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(path)
+
+
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system, as Spark resolves it: without a scheme it is in the cluster's default one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    name = path.makeQualified(system.getUri(), system.getWorkingDirectory()).toString()
+    return f"file://{name[5:]}" if name.startswith("file:/") and not name.startswith("file://") else name
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, sequence: int = SEQUENCE) -> DataFrame:
@@ -129,7 +139,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     doc_id stand together in any order. No rows give no files. Other columns are not read.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    run = f"{folder.rstrip('/')}/tokens-{uuid.uuid4().hex}"
+    run = f"{_qualified(docs.sparkSession, folder).rstrip('/')}/tokens-{uuid.uuid4().hex}"
 
     def write(batches):
         from pyspark import TaskContext
