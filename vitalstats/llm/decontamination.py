@@ -147,6 +147,14 @@ class Benchmark:
     row: np.ndarray
     basis: np.ndarray
 
+    @functools.cached_property
+    def uses(self) -> np.ndarray:
+        """Whether an item (row) has a word of a row of ``basis`` (column)."""
+        out = np.zeros((len(self.words), len(self.basis)), bool)
+        for item, own in zip(out, self.words):
+            item[self.row[_cells(own)]] = True
+        return out
+
 
 def _answer(found, hashes: np.ndarray, a: int, b: int) -> np.ndarray:
     """The last sentence of an item, or its last three words if it has one sentence."""
@@ -218,14 +226,18 @@ def _search(batch: pa.RecordBatch, held: Benchmark):
     text, starts, ends = _windows(found.first)
     # Only words that passages use can be common.
     used = rows < len(held.basis) - 1
-    known, before = hashes[used], np.concatenate([[0], np.cumsum(used)])
+    known, known_rows, before = hashes[used], rows[used], np.concatenate([[0], np.cumsum(used)])
     best: dict[tuple[int, int], tuple] = {}
     for low in range(0, len(text), 500):
         own = np.arange(low, min(low + 500, len(text)))
-        # Each step is summed once for the two windows that it is in.
+        # Each step is summed once for the two windows that it is in, over the words that passages use.
         second = starts[own] + STEP_WORDS
         steps = np.unique(np.concatenate([starts[own], second[second < ends[own]]]))
-        sums = np.add.reduceat(held.basis[rows[steps[0]:ends[own[-1]]]], steps - steps[0])
+        span = slice(steps[0], ends[own[-1]])
+        vectors = held.basis[np.append(rows[span][used[span]], len(held.basis) - 1)]
+        places = before[steps] - before[steps[0]]
+        sums = np.add.reduceat(vectors, places)
+        sums[np.diff(np.append(places, len(vectors) - 1)) == 0] = 0
         at = np.searchsorted(steps, starts[own])
         latent = sums[at]
         latent[second < ends[own]] += sums[at[second < ends[own]] + 1]
@@ -238,7 +250,11 @@ def _search(batch: pa.RecordBatch, held: Benchmark):
             passage = held.words[item]
             n = len(passage)
             a, b = max(found.first[i], starts[own[w]] - n), min(found.first[i + 1], ends[own[w]] + n)
-            share = common_subsequence(passage, known[before[a]:before[b]], held.places[item], SHARE_WITH_ANSWER * n) / n
+            a_known, b_known = before[a], before[b]
+            # Words can't follow each other in order if there are too few of them in any order.
+            if np.count_nonzero(held.uses[item][known_rows[a_known:b_known]]) < SHARE_WITH_ANSWER * n:
+                continue
+            share = common_subsequence(passage, known[a_known:b_known], held.places[item], SHARE_WITH_ANSWER * n) / n
             if share >= SHARE_WITH_ANSWER:
                 answer = _contains(held.answers[item], hashes[a:b])
                 if share >= SHARE_ALONE or answer:
