@@ -96,7 +96,7 @@ def plain_phrases(rows, least, top):
     return out
 
 
-@pytest.mark.parametrize("least,top,counters", [(3, 2000, 1 << 27), (30, 2000, 1 << 15), (2, 25, 1 << 16)])
+@pytest.mark.parametrize("least,top,counters", [(3, 2000, None), (30, 2000, 1 << 15), (2, 25, 1 << 16)])
 def test_phrases_equal_plain_counts(docs, rows, least, top, counters):
     got = collocations.collocations(docs, least=least, top=top, counters=counters).collect()
     expected = plain_phrases(rows, least, top)

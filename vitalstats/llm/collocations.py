@@ -20,9 +20,10 @@ from vitalstats.llm.text import mix, slices, utf8, words
 
 #: Longest phrase, in words.
 LONGEST = 4
-#: Words and pairs of words are dealt into so many counters, to see which can't be frequent. Fewer of them, or a
-#: larger corpus, let more rare windows through, but the result stays the same. A multiple of 2^15.
-COUNTERS = 1 << 27
+#: Phrases are dealt into counters, to see which can't be frequent: one for so many bytes of text, up to
+#: a limit that keeps their bitmap small. Fewer counters let more rare windows through, but the result
+#: stays the same.
+BYTES_PER_COUNTER, MOST_COUNTERS = 8, 1 << 30
 #: Counters added up together; their places take two bytes.
 _PART = 1 << 15
 #: Parts in which the phrases of a language are ranked first.
@@ -47,12 +48,15 @@ class Positions:
         self.followed = np.zeros(len(starts), bool)
         self.followed[:-1] = (marks[starts[1:]] == marks[ends[:-1]]) & (self.text[1:] == self.text[:-1])
 
-    def counters(self, langs: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
-        """The counter of each word, and of each word and the one after it. ``langs`` has a number for the
-        language of each text, and ``counters`` is how many there are."""
-        alone = self.found.hashes() + mix(langs)[self.text]
-        pairs = mix(alone) + np.append(alone[1:], alone[:1])
-        return tuple((mix(x) % np.uint64(counters)).astype(np.int64) for x in (alone, pairs))
+    def counters(self, langs: np.ndarray, counters: int) -> list[np.ndarray]:
+        """The counter of the phrases of one word, two words and so on that begin at each word. ``langs`` has
+        a number for the language of each text, and ``counters`` is how many there are."""
+        hashes = self.found.hashes()
+        phrase, out = hashes + mix(langs)[self.text], []
+        for k in range(1, LONGEST + 1):
+            out.append((mix(phrase) % np.uint64(counters)).astype(np.int64))
+            phrase = mix(phrase) + np.roll(hashes, -k)
+        return out
 
     def codes(self) -> tuple[np.ndarray, pa.Array]:
         """The number of each word among the distinct ones, and these."""
@@ -70,19 +74,38 @@ def _language_numbers(batch: pa.RecordBatch) -> np.ndarray:
     return np.array([crc32(x.encode()) for x in coded.dictionary.to_pylist()], np.uint64)[coded.indices.to_numpy()]
 
 
-def _frequent(texts: DataFrame, least: int, counters: int) -> np.ndarray:
-    """A bitmap of the counters that reach ``least``. A word or pair of words whose counter does not is
-    rarer than that (Park, Chen and Yu, 1995); one that shares its counter with others may be rare as well.
+def _set(bits: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    """Whether the bit of each counter is set."""
+    return (bits[counters >> 3] >> (counters & 7).astype(np.uint8) & 1).astype(bool)
 
-    Counters leave a task in parts, as the places and values of those in use. The result has a bit for
-    each, whatever the corpus.
+
+def _possible(at: Positions, places: list[np.ndarray], bits: list[np.ndarray]) -> list[np.ndarray]:
+    """Where phrases of one word, two words and so on begin that may be frequent, as far as ``bits`` tell.
+
+    Words and pairs have the first bitmap; phrases of more words, all of whose pairs must pass, the second.
+    """
+    whole, out = [np.ones(len(at.text), bool), at.followed], []
+    for k in range(LONGEST):
+        own = whole[k] if k < 2 else out[k - 1] & np.append(out[1][k - 1:], np.zeros(k - 1, bool))
+        known = bits[min(k // 2, 1)] if k // 2 < len(bits) else None
+        out.append(own if known is None else own & _set(known, places[k]))
+    return out
+
+
+def _frequent(texts: DataFrame, least: int, counters: int, known: list[np.ndarray]) -> np.ndarray:
+    """A bitmap of the counters that reach ``least``. A phrase whose counter does not is rarer than that
+    (Park, Chen and Yu, 1995); one that shares its counter with others may be rare as well.
+
+    Counts words and pairs of words, or longer phrases if the bitmap of those is ``known``. Counters leave a
+    task in parts, as the places and values of those in use.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             at = Positions(batch["text"])
-            words_at, pairs_at = at.counters(_language_numbers(batch), counters)
-            used, n = np.unique(np.append(words_at, pairs_at[at.followed]), return_counts=True)
+            places = at.counters(_language_numbers(batch), counters)
+            chosen = slice(2, None) if known else slice(0, 2)
+            used, n = np.unique(np.concatenate([p[own] for p, own in zip(places[chosen], _possible(at, places, known)[chosen])]), return_counts=True)
             parts, starts = np.unique(used // _PART, return_index=True)
             bounds = pa.array(2 * np.append(starts, len(used)), pa.int32()).buffers()[1]
             columns = (pa.py_buffer(x.astype("<u2")) for x in (used % _PART, np.minimum(n, least)))
@@ -110,26 +133,22 @@ def _frequent(texts: DataFrame, least: int, counters: int) -> np.ndarray:
     return bits.ravel()
 
 
-def _windows(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+def _windows(texts: DataFrame, bits: list[np.ndarray]) -> DataFrame:
     """How often each window of words occurs: ``lang``, ``w1`` to the last and ``n``, in parts to be added up.
 
-    A window ends where its piece of text does, and before a pair of words that can't be frequent. One
-    that begins with such a word is null throughout: it counts only as a word of its language.
+    A window ends where its piece of text does, or with the longest phrase that may be frequent. Without
+    any it is null throughout: it counts only as a word of its language.
     """
-    columns, counters = [f"w{k}" for k in range(1, LONGEST + 1)], 8 * len(bits)
+    columns, counters = [f"w{k}" for k in range(1, LONGEST + 1)], 8 * len(bits[0])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             at = Positions(batch["text"])
             if not len(at.text):
                 continue
-            frequent, goes_on = ((bits[x >> 3] >> (x & 7).astype(np.uint8) & 1).astype(bool) for x in at.counters(_language_numbers(batch), counters))
-            goes_on &= at.followed
+            possible = _possible(at, at.counters(_language_numbers(batch), counters), bits)
             (codes, distinct), langs = at.codes(), batch["lang"].dictionary_encode()
-            leads, whole = [np.where(frequent, codes, -1)], frequent
-            for k in range(1, LONGEST):
-                whole = whole & np.append(goes_on[k - 1:], np.zeros(k - 1, bool))
-                leads.append(np.where(whole, np.roll(codes, -k), -1))
+            leads = [np.where(np.logical_and.reduce(possible[:k + 1]), np.roll(codes, -k), -1) for k in range(LONGEST)]
             table = pa.table([langs.indices.to_numpy()[at.text], *leads], ["lang", *columns])
             table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
             names = lambda column, of: of.take(pc.if_else(pc.less(column, 0), None, column).combine_chunks()).cast(pa.string())
@@ -143,7 +162,10 @@ def _phrase_counts(texts: DataFrame, least: int, counters: int) -> DataFrame:
     """``lang``, ``words`` (an array) and ``n`` of each phrase that occurs ``least`` times or more, and
     with no words the number of all words of each language."""
     columns = [f"w{k}" for k in range(1, LONGEST + 1)]
-    longest = _windows(texts, _frequent(texts, least, counters)).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    bits: list[np.ndarray] = []
+    for _ in range(2):
+        bits.append(_frequent(texts, least, counters, bits[:]))
+    longest = _windows(texts, bits).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
     counts = (longest.rollup("lang", *columns)
               .agg(F.sum("n").alias("n"), F.grouping_id().alias("level")).where("lang is not null"))
     # Of the columns that a row sums over, each sets a bit of its level. What is left must hold words.
@@ -158,7 +180,7 @@ def _text(phrase: Column) -> Column:
 
 
 def collocations(docs: DataFrame, *, least: int = 30, absorbed: int = 80, top: int = 2000,
-                 counters: int = COUNTERS) -> DataFrame:
+                 counters: int | None = None) -> DataFrame:
     """The ``top`` phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
     A-Z are lower-cased, texts are cut into pieces at the marks ``.,;:!?`` and at line ends, and pieces
@@ -167,10 +189,13 @@ def collocations(docs: DataFrame, *, least: int = 30, absorbed: int = 80, top: i
     ``l`` and ``r`` count its parts, and ``n`` all words of the language. It is left out if a longer phrase
     around it occurs at least ``absorbed`` percent as often. Equal scores rank by ``a``, then by phrase.
 
-    A null language is ``und``; null and blank texts have no words. Repeated rows count each. Other
+    ``counters``, a multiple of 2^15, follows the size of the texts by default. A null language is ``und``; null and blank texts have no words. Repeated rows count each. Other
     columns are not read.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    if counters is None:
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        counters = min(MOST_COUNTERS, max(_PART, 1 << (size // BYTES_PER_COUNTER).bit_length()))
     counts = _phrase_counts(texts, least, counters).checkpoint()
     n = counts.where(F.size("words") == 0).select("lang", "n")
     counts = counts.where(F.size("words") > 0).withColumn("phrase", _text(F.col("words")))
