@@ -20,10 +20,11 @@ from vitalstats.llm.text import mix, slices, utf8, words
 
 #: Longest phrase, in words.
 LONGEST = 4
-#: Phrases are dealt into counters, to see which can't be frequent: one for so many bytes of text, up to
-#: a limit that keeps their bitmap small. Fewer counters let more rare windows through, but the result
-#: stays the same.
-BYTES_PER_COUNTER, MOST_COUNTERS = 8, 1 << 30
+#: Phrases are dealt into so many counters, to see which can't be frequent. In a corpus of many times as
+#: many words they let more rare windows through, which costs shuffle, but the result stays the same.
+COUNTERS = 1 << 27
+#: Phrases that a task counts before it sends their counters on.
+GATHERED = 4_000_000
 #: Counters added up together; their places take two bytes.
 _PART = 1 << 15
 #: Parts in which the phrases of a language are ranked first.
@@ -100,17 +101,25 @@ def _frequent(texts: DataFrame, least: int, counters: int, known: list[np.ndarra
     task in parts, as the places and values of those in use.
     """
 
+    def packed(used: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        parts, starts = np.unique(used // _PART, return_index=True)
+        bounds = pa.array(2 * np.append(starts, len(used)), pa.int32()).buffers()[1]
+        columns = (pa.py_buffer(x.astype("<u2")) for x in (used % _PART, np.minimum(n, least)))
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *(pa.Array.from_buffers(pa.binary(), len(parts), [None, bounds, x]) for x in columns)],
+                                          ["part", "places", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = slice(2, None) if known else slice(0, 2)
+        held: list[np.ndarray] = []
         for batch in slices(batches):
             at = Positions(batch["text"])
             places = at.counters(_language_numbers(batch), counters)
-            chosen = slice(2, None) if known else slice(0, 2)
-            used, n = np.unique(np.concatenate([p[own] for p, own in zip(places[chosen], _possible(at, places, known)[chosen])]), return_counts=True)
-            parts, starts = np.unique(used // _PART, return_index=True)
-            bounds = pa.array(2 * np.append(starts, len(used)), pa.int32()).buffers()[1]
-            columns = (pa.py_buffer(x.astype("<u2")) for x in (used % _PART, np.minimum(n, least)))
-            yield pa.RecordBatch.from_arrays([pa.array(parts), *(pa.Array.from_buffers(pa.binary(), len(parts), [None, bounds, x]) for x in columns)],
-                                             ["part", "places", "counts"])
+            held += [p[own].astype(np.int32) for p, own in zip(places[chosen], _possible(at, places, known)[chosen])]
+            if sum(map(len, held)) > GATHERED:
+                yield packed(*np.unique(np.concatenate(held), return_counts=True))
+                held = []
+        if held:
+            yield packed(*np.unique(np.concatenate(held), return_counts=True))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, totals = None, np.zeros(_PART, np.int64)
@@ -180,7 +189,7 @@ def _text(phrase: Column) -> Column:
 
 
 def collocations(docs: DataFrame, *, least: int = 30, absorbed: int = 80, top: int = 2000,
-                 counters: int | None = None) -> DataFrame:
+                 counters: int = COUNTERS) -> DataFrame:
     """The ``top`` phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
     A-Z are lower-cased, texts are cut into pieces at the marks ``.,;:!?`` and at line ends, and pieces
@@ -189,13 +198,10 @@ def collocations(docs: DataFrame, *, least: int = 30, absorbed: int = 80, top: i
     ``l`` and ``r`` count its parts, and ``n`` all words of the language. It is left out if a longer phrase
     around it occurs at least ``absorbed`` percent as often. Equal scores rank by ``a``, then by phrase.
 
-    ``counters``, a multiple of 2^15, follows the size of the texts by default. A null language is ``und``; null and blank texts have no words. Repeated rows count each. Other
+    ``counters`` is a multiple of 2^15. A null language is ``und``; null and blank texts have no words. Repeated rows count each. Other
     columns are not read.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    if counters is None:
-        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        counters = min(MOST_COUNTERS, max(_PART, 1 << (size // BYTES_PER_COUNTER).bit_length()))
     counts = _phrase_counts(texts, least, counters).checkpoint()
     n = counts.where(F.size("words") == 0).select("lang", "n")
     counts = counts.where(F.size("words") > 0).withColumn("phrase", _text(F.col("words")))
