@@ -9,14 +9,13 @@ taking any count below 0.
 from __future__ import annotations
 
 from collections import defaultdict, deque
-from collections.abc import Hashable, Iterator
+from collections.abc import Hashable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstats.functions.ages import AGE_GROUPS, age_group
-from vitalstats.operators.joins import bounded_broadcast
 from vitalstats.plans import STUDY_YEARS
 from vitalstats.plans.published import ALL_AGES
 
