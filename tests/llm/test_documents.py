@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import hashlib
 import os
 import random
 import re
@@ -102,6 +103,16 @@ def test_similar_lines_meet_in_a_band():
     assert (1 - 0.8 ** line_duplicates.ROWS) ** line_duplicates.BANDS < 0.00025
 
 
+def test_band_keys_take_eight_bytes_and_leave_single_lines_out(spark):
+    """Made-up lines of hexadecimal digits: 300 that differ, of which one comes three times and one nearly again."""
+    lines = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(300)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([lines[7], lines[7], lines[9][:-1] + "-"]))], "doc_id bigint, text string").coalesce(1)
+    cells = docs.mapInArrow(line_duplicates._cells(3), "bucket bigint, entries binary").checkpoint()
+    assert cells.agg(F.sum(F.length("entries"))).first()[0] <= 8 * line_duplicates.BANDS * 303
+    shared = cells.groupBy("bucket").applyInArrow(line_duplicates._shared_cells, "grp bigint, name bigint")
+    assert 2 <= shared.count() <= 2 * line_duplicates.BANDS and shared.select("name").distinct().count() == 2
+
+
 @pytest.mark.parametrize("rule", token_counts.RULES)
 def test_tokens_by_line_add_up(docs, rows, rule):
     encoder, _ = token_counts._vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -26,6 +26,7 @@ from vitalstats.llm.components import connected_components
 
 BLOCK_ROWS = 600
 BLOCK_VALUES = 3_000_000
+CACHED_VALUES = 1 << 17
 
 
 def multipliers(n: int) -> np.ndarray:
@@ -34,12 +35,22 @@ def multipliers(n: int) -> np.ndarray:
 
 
 def minhashes(values: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
-    """Signatures of ``n`` minima for the runs of ``values`` that begin at ``starts`` (none empty)."""
+    """Signatures of ``n`` minima for the runs of ``values`` that begin at ``starts`` (none empty).
+
+    Runs are taken ``CACHED_VALUES`` at a time, so that all hash functions find them in the processor's cache.
+    """
     short = (values >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(starts), n), np.uint32)
-    for k, factor in enumerate(multipliers(n)):
-        out[:, k] = np.minimum.reduceat(short * factor, starts)
-    return out
+    ends = np.append(starts[1:], len(short))
+    out = np.empty((n, len(starts)), np.uint32)
+    factors, a = multipliers(n), 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(ends, starts[a] + CACHED_VALUES, side="right")))
+        part, at = short[starts[a]:ends[b - 1]], starts[a:b] - starts[a]
+        hashed = np.empty_like(part)
+        for k, factor in enumerate(factors):
+            np.minimum.reduceat(np.multiply(part, factor, out=hashed), at, out=out[k, a:b])
+        a = b
+    return np.ascontiguousarray(out.T)
 
 
 def _signature_link(x: bytes, y: bytes, kind: type) -> bool:
@@ -161,21 +172,18 @@ def _values(payload: bytes) -> np.ndarray:
 
 
 def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
-                       sets_of: Callable[[DataFrame], DataFrame], percent: int,
-                       values_of: Callable[[bytes], np.ndarray] = _values, kind: type = np.uint32) -> DataFrame:
+                       sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """``id`` and ``component`` of every item linked to another.
 
-    ``items``: distinct ``id``, ``size`` (of its set) and ``signature`` (numbers of type ``kind``); read several times, so it
+    ``items``: distinct ``id``, ``size`` (of its set) and ``signature`` (32-bit minima); read several times, so it
     should be a written table. ``keys_of`` turns a matrix of signatures into a matrix of table keys and
-    one of the groups that the keys' cells belong to. ``sets_of`` takes a table of ``id`` and ``grp``
-    and returns ``grp``, ``id`` and ``payload``, from which ``values_of`` makes the distinct 64-bit values
-    of the set (by default the payload is those values). Two items are linked if 100 * intersection >= ``percent`` * union.
+    one of the groups that the keys' cells belong to. ``sets_of`` is that of ``components_in_groups``.
     """
 
     def keyed(batches):
         for batch in batches:
             if batch.num_rows:
-                signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), kind)
+                signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32)
                 keys, groups = keys_of(signatures.reshape(batch.num_rows, -1))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.ravel().view(np.int64)), pa.array(groups.ravel().view(np.int64)),
@@ -183,7 +191,18 @@ def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], tuple[n
 
     cells = items.select("id", "signature").mapInArrow(keyed, "key bigint, grp bigint, id bigint")
     shared = cells.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = cells.join(shared, "key").select("grp", "id").distinct().checkpoint()
+    return components_in_groups(cells.join(shared, "key").select("grp", "id").distinct().checkpoint(), items, sets_of, percent)
+
+
+def components_in_groups(members: DataFrame, items: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
+                         values_of: Callable[[bytes], np.ndarray] = _values, kind: type = np.uint32) -> DataFrame:
+    """``id`` and ``component`` of every item linked to another that it shares a group with.
+
+    ``members``: distinct pairs of ``grp`` and ``id``, a written table as ``items`` is, whose signatures are
+    numbers of type ``kind``. ``sets_of`` takes a table of ``id`` and ``grp`` and returns ``grp``, ``id`` and
+    ``payload``, from which ``values_of`` makes the distinct 64-bit values of the set (by default the payload
+    is those values). Two items are linked if 100 * intersection >= ``percent`` * union.
+    """
     groups = (members.groupBy("grp")
               .agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("id"), 20)).alias("_who"), F.min("id").alias("_least"))
               .groupBy("n", "_who", "_least").agg(F.min("grp").alias("grp"))
