@@ -44,6 +44,23 @@ def test_links_ignore_numbers_order_case_spacing_and_copies(spark, smallest):
     assert linked_registrations(rows.limit(0)).count() == 0
 
 
+def test_pairs_that_meet_by_chance_are_not_written(spark):
+    """Made-up registrations of one day and area without a postcode: more than a million pairs. Others came twice."""
+    def written():
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return {os.path.join(d, f): os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files}
+
+    day, load = date(2020, 1, 1), datetime(2020, 1, 2)
+    rows = [(f"{i:010}", 2020, day, i % 90, f"{'ABCDEFGHIJ'[i % 10]}{i // 10:03}", None, "07", None, "12"[i % 2], load) for i in range(1500)]
+    rows += [(f"{x}{i}", 2020, day, i, f"I{i}", f"AB{i}", "08", None, "1", load) for i in range(50) for x in "XY"]
+    registrations = spark.createDataFrame(rows, "upi_number string, year_of_registration int, date_of_registration date, age int, underlying_cause_of_death string, "
+                                                "postcode string, council_area string, council_area_2019 string, sex string, loaded_at timestamp_ntz")
+    before = written()
+    links = linked_registrations(registrations).select("upi_number", "other_upi_number").collect()
+    assert sorted(map(tuple, links)) == sorted((f"X{i}", f"Y{i}") for i in range(50))
+    assert sum(size for path, size in written().items() if path not in before) < 2_000_000
+
+
 def test_learns_matches_from_patterns():
     """Made-up counts: a fifth of the pairs match and agree in nine of ten fields, others by chance."""
     chance, counts = (0.05, 0.1, 0.5), {}

@@ -8,9 +8,10 @@ matches, and how many pairs match, is learned by expectation maximisation over c
 
 from __future__ import annotations
 
+from functools import reduce
 from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstats.plans.registry import bare_code
@@ -23,6 +24,7 @@ CLOSE_AGES = 2
 RULES = ((("date", "postcode"), None), (("date", "area"), "postcode"), (("year", "postcode"), "date"))
 LEAST_PROBABILITY = 0.5
 _ROUNDS = 200
+_AGREES = (False, True, None)
 
 
 def _registrations(rows: DataFrame) -> DataFrame:
@@ -33,29 +35,29 @@ def _registrations(rows: DataFrame) -> DataFrame:
                     bare_code("underlying_cause_of_death").alias("cause"), "age", "sex"))
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    """Pairs to compare, once each, with the rule that found them and the agreement of each field:
-    true, false, or null where a value is missing."""
-    first, second = rows.alias("a"), rows.alias("b")
-    order = F.struct("a.loaded_at", "a.upi_number") < F.struct("b.loaded_at", "b.upi_number")
+def _pattern() -> Column:
+    """The agreement of a pair ``a``, ``b`` as a number, with a digit to base 3 for each of ``FIELDS``: an index of ``_AGREES``."""
     same = lambda field: F.col(f"a.{field}") == F.col(f"b.{field}")
     close = F.abs(F.col("a.age") - F.col("b.age")) <= CLOSE_AGES
-    compared = [same("cause").alias("cause"), close.alias("close"), F.when(close, same("age")).alias("same_age"), same("sex").alias("sex")]
-    found = None
-    for number, (keys, missing) in enumerate(RULES):
-        agree = list(map(same, keys))
-        columns = ["a.upi_number", "a.loaded_at", F.col("b.upi_number").alias("other_upi_number"), F.col("b.loaded_at").alias("other_loaded_at"),
-                   F.lit(number).alias("rule"), *compared]
-        if missing is None:
-            sides = [(first, second)]
-        else:
-            # Only the few rows without the field meet others: as the first of a pair, or as the second.
-            without = F.col(missing).isNull()
-            sides = [(rows.where(without).alias("a"), second), (rows.where(~without).alias("a"), rows.where(without).alias("b"))]
-        for a, b in sides:
-            part = a.join(b, [*agree, order]).select(*columns)
-            found = part if found is None else found.unionByName(part)
-    return found
+    compared = [same("cause"), close, F.when(close, same("age")), same("sex")]
+    return sum((F.coalesce(agrees.cast("int"), F.lit(2)) * 3 ** i for i, agrees in enumerate(compared)), F.lit(0))
+
+
+def _agreement(pattern: int) -> tuple:
+    return tuple(_AGREES[pattern // 3 ** i % 3] for i in range(len(FIELDS)))
+
+
+def _pairs(rows: DataFrame, keys: tuple[str, ...], missing: str | None, *conditions: Column) -> DataFrame:
+    """Pairs ``a``, ``b`` that a rule compares, once each but in either order.
+
+    There are far more of them than links, so they are counted or filtered as they are joined and never written.
+    """
+    once = F.struct("a.loaded_at", "a.upi_number") < F.struct("b.loaded_at", "b.upi_number")
+    first = rows
+    if missing is not None:
+        # Only the few rows without the field meet others.
+        first, once = rows.where(F.col(missing).isNull()), F.col(f"b.{missing}").isNotNull() | once
+    return first.alias("a").join(rows.alias("b"), [*(F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys), *conditions, once])
 
 
 def chance_agreement(rows: DataFrame) -> tuple[float, ...]:
@@ -104,21 +106,25 @@ def linked_registrations(registrations: DataFrame) -> DataFrame:
     The one loaded first is ``upi_number`` and ``loaded_at``. Person numbers only name the rows.
     """
     rows = _registrations(registrations).checkpoint()
-    pairs = _pairs(rows).checkpoint()
     chance = chance_agreement(rows)
-    # A row for each rule and pattern of agreement.
-    counts: list[dict] = [{} for _ in RULES]
-    for rule, *pattern, n in pairs.groupBy("rule", *FIELDS).count().collect():
-        counts[rule][tuple(pattern)] = n
+    counts = [{_agreement(pattern): n for pattern, n in _pairs(rows, *rule).groupBy(_pattern()).count().collect()} for rule in RULES]
     _, agreement = learn(counts[0], chance)
-    known = []
-    for rule, own in enumerate(counts):
+    first, second = F.struct("a.loaded_at", "a.upi_number"), F.struct("b.loaded_at", "b.upi_number")
+    found = []
+    for rule, own in zip(RULES, counts):
         share, _ = learn(own, chance, agreement)
-        for pattern in own:
-            match, other = share * _likelihood(pattern, agreement), (1 - share) * _likelihood(pattern, chance)
-            known.append((rule, *pattern, match / (match + other)))
-    schema = f"rule int, {', '.join(f'{f} boolean' for f in FIELDS)}, probability double"
-    probabilities = F.broadcast(registrations.sparkSession.createDataFrame(known, schema)).alias("p")
-    same = [pairs["rule"] == F.col("p.rule"), *(pairs[f].eqNullSafe(F.col(f"p.{f}")) for f in FIELDS)]
-    return (pairs.join(probabilities, same).where(F.col("probability") >= LEAST_PROBABILITY)
-            .select("upi_number", "loaded_at", "other_upi_number", "other_loaded_at", "probability"))
+        probabilities = [0.0] * 3 ** len(FIELDS)
+        for pattern in range(len(probabilities)):
+            match, other = (x * _likelihood(_agreement(pattern), y) for x, y in ((share, agreement), (1 - share, chance)))
+            probabilities[pattern] = match / (match + other)
+        likely = [pattern for pattern, p in enumerate(probabilities) if p >= LEAST_PROBABILITY]
+        # Fields that agree in all likely pairs join them, so that others don't meet again.
+        keys, missing = rule
+        always = tuple(field for field, name in (("cause", "cause"), ("age", "same_age"), ("sex", "sex"))
+                       if all(_agreement(pattern)[FIELDS.index(name)] for pattern in likely))
+        found.append(_pairs(rows, keys + always, missing, _pattern().isin(likely)).select(
+            F.least(first, second).alias("one"), F.greatest(first, second).alias("other"),
+            F.get(F.array(*map(F.lit, probabilities)), _pattern()).alias("probability")))
+    return reduce(DataFrame.unionByName, found).select(
+        "one.upi_number", "one.loaded_at", F.col("other.upi_number").alias("other_upi_number"),
+        F.col("other.loaded_at").alias("other_loaded_at"), "probability")
