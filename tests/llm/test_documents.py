@@ -7,9 +7,13 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -275,6 +279,23 @@ def test_viterbi_equals_search_over_all_labels():
     assert tuple(language_id.viterbi(scores, np.array([0, 7, 7]), 2.0)) == max(itertools.product(range(2), repeat=7), key=value)
 
 
+def test_large_batches_take_little_memory():
+    """Made-up texts of several MB in one batch; the functions that run in Spark's tasks are called here directly."""
+    texts = [" ".join(f"{'abcdefgh'[i % 8]}{'xyz'[k % 3]}word{k * i % 97}" for k in range(300)) for i in range(2500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    frame = MagicMock()
+    frame.sparkSession.sparkContext.broadcast.side_effect = lambda model: SimpleNamespace(value=model)
+    scores, candidates = np.zeros((language_id.CELLS, 4), np.float32), np.ones((len(language_id.SCRIPTS), 4), bool)
+    language_id.identify(frame, language_id.LanguageModel(list("abcd"), scores, candidates))
+    for function in (frame.select.return_value.mapInArrow.call_args[0][0], near_duplicates._features(5)):
+        list(function(iter([batch.slice(0, 1)])))
+        tracemalloc.start()
+        assert sum(found.num_rows for found in function(iter([batch]))) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 50_000_000
+
+
 def test_benchmark_passages_are_found(spark, rows):
     rng = random.Random(3)
     items = [(k, " ".join(sentence(rng, 20)) + ". " + " ".join(sentence(rng, 4))) for k in range(5)]

@@ -37,6 +37,8 @@ SCRIPT_SHARE = 0.001
 SWITCH_PENALTY = 8.0
 #: Words in a block of the Viterbi search.
 BLOCK = 32
+#: Bytes of text handled at a time; the arrays of letters and scores take about 60 times as much.
+TEXT_BYTES = 400_000
 
 
 @functools.cache
@@ -100,7 +102,7 @@ def train(labelled: DataFrame, *, max_documents: int = 50_000) -> LanguageModel:
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES):
             found = letter_words(batch["text"])
             sums = np.concatenate([[0], np.cumsum(found.sizes)])
             for i, lang in enumerate(batch["lang"].to_pylist()):
@@ -199,7 +201,7 @@ def identify(docs: DataFrame, model: LanguageModel, *, penalty: float = SWITCH_P
     def label(batches):
         model = shared.value
         k = len(model.languages)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES):
             found = letter_words(batch["text"])
             counts = np.diff(found.first)
             if k and len(found.starts):

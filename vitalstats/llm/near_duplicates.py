@@ -19,6 +19,8 @@ from vitalstats.llm.text import mix, shingle_sets, slices, words
 #: Minhash groups in each of the two collections, and minhashes in a group. At a similarity of 0.8
 #: a pair meets in none of the 64 tables with a probability of 2 * (1 - 0.8^2)^8 = 0.0006.
 GROUPS, ROWS = 8, 2
+#: Bytes of text handled at a time; their words and shingles take many times as much.
+TEXT_BYTES = 500_000
 
 
 def _table_keys(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +34,7 @@ def _table_keys(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _features(shingle_words: int):
     def features(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES):
             found = words(batch["text"])
             sets = shingle_sets(found, found.hashes(fold_case=True), shingle_words)
             sizes = np.array([len(x) for x in sets], np.int64)
@@ -68,7 +70,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
              .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "size", "signature").checkpoint())
 
     def sets(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES):
             found = words(batch["text"])
             full = shingle_sets(found, found.hashes(fold_case=True), shingle_words)
             yield pa.RecordBatch.from_arrays([batch["grp"], batch["id"], pa.array([x.tobytes() for x in full], pa.binary())], ["grp", "id", "payload"])

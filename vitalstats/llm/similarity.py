@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstats.llm.components import connected_components
+from vitalstats.llm.text import slices
 
 BLOCK_ROWS = 600
 BLOCK_VALUES = 3_000_000
@@ -121,7 +122,7 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Ids and payloads of each block; the rows of a block follow each other."""
     block, ids, payloads = None, [], []
-    for batch in batches:
+    for batch in slices(batches, "payload"):
         blocks = batch["block"].to_numpy()
         own_ids, own = batch["id"].to_numpy(), batch["payload"].to_pylist()
         cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)]
