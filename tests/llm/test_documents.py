@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalstats.llm import (decontamination, language_id, line_duplicates, mixing, near_duplicates, quality,
-                            sharding, token_counts, token_files)
+                            sharding, similarity, token_counts, token_files)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, grp string"
@@ -80,6 +80,29 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert len(got) == len(rows)
 
 
+def test_large_groups_are_compared_in_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 100)
+    rng = np.random.default_rng(3)
+    base = rng.integers(1, 2**63, 200, dtype=np.uint64)
+    other = np.concatenate([base[:140], rng.integers(1, 2**63, 60, dtype=np.uint64)])
+    sets = []
+    for k in range(2002):
+        one = (base if k < 2000 else other).copy()
+        one[rng.choice(200, 5, replace=False)] = rng.integers(1, 2**63, 5, dtype=np.uint64)
+        sets.append((k, 200, bytes(40), one.tobytes()))
+    items = spark.createDataFrame(sets, "id bigint, size bigint, signature binary, payload binary").checkpoint()
+    read = spark.sparkContext.accumulator(0)
+
+    def values_of(payloads):
+        read.add(len(payloads))
+        return [np.frombuffer(x, np.uint64) for x in payloads]
+
+    found = similarity.components_in_groups(items.select(F.lit(7).cast("bigint").alias("grp"), "id"), items,
+                                            lambda ids: ids.join(items, "id").select("grp", "id", "payload"), 80, values_of)
+    assert {r.id: r.component for r in found.collect()} == {k: 0 if k < 2000 else 2000 for k in range(2002)}
+    assert read.value < 3 * len(sets)
+
+
 def test_repeated_lines_equal_all_pairs(docs, rows):
     sets, places = {}, {}
     for i, text in rows:

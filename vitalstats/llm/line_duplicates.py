@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstats.llm.similarity import components_in_groups, minhashes
-from vitalstats.llm.text import mix, slices
+from vitalstats.llm.text import distinct, mix, slices
 
 #: Characters in a shingle. Short enough that a line of 60 characters with one changed is still similar.
 SHINGLE = 5
@@ -126,7 +126,7 @@ def _cells(buckets: int):
 
 def _shared_cells(bucket: pa.Table) -> pa.Table:
     """The entries whose key several lines have; ``grp`` is the key."""
-    entries = np.unique(np.frombuffer(b"".join(bucket["entries"].to_pylist()), np.uint64))
+    entries = distinct(np.frombuffer(b"".join(bucket["entries"].to_pylist()), np.uint64))
     keys = entries >> np.uint64(64 - KEY_BITS)
     same = keys[1:] == keys[:-1]
     shared = np.append(same, False) | np.append(False, same)
@@ -155,9 +155,9 @@ def _marked_lines(marks, stride: int, batches):
             yield ids[found], [lines[i] for i in found]
 
 
-def _line_set(line: bytes) -> np.ndarray:
-    values, starts, ends = _shingles([line.decode("utf-8", "surrogatepass")])
-    return np.unique(values[starts[0]:ends[0]])
+def _line_sets(lines: list[bytes]) -> list[np.ndarray]:
+    values, starts, ends = _shingles([x.decode("utf-8", "surrogatepass") for x in lines])
+    return [values[a:b] for a, b in zip(starts, ends)]
 
 
 def repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
@@ -198,10 +198,11 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(ids), pa.array([x.encode("utf-8", "surrogatepass") for x in lines], pa.binary())], ["id", "payload"])
 
     def sets_of(ids: DataFrame) -> DataFrame:
+        ids = ids.checkpoint()
         return marked(ids, encoded, "id bigint, payload binary").join(ids, "id").select("grp", "id", "payload")
 
     items = marked(members, signed, "id bigint, size bigint, signature binary").checkpoint()
-    linked = components_in_groups(members, items, sets_of, percent, _line_set, np.uint8)
+    linked = components_in_groups(members, items, sets_of, percent, _line_sets, np.uint8)
     kept = classes.join(linked, "id", "left").select("line_a", "line_b", F.coalesce("component", "id").alias("kept"))
     return (lines.select("doc_id", "line_no", number, "line_a", "line_b").join(kept, ["line_a", "line_b"]).where("id != kept")
             .select("doc_id", "line_no", F.expr(f"(kept - pmod(kept, {stride})) div {stride}").alias("kept_doc_id"),

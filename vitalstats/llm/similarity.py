@@ -9,8 +9,9 @@ where thousands of near copies meet in one table cell, and still lose no link th
 3. Within a rough cluster, full sets decide which items are linked.
 
 Steps 2 and 3 compare members in blocks of bounded size and return a spanning forest of the links
-of a block, never all its pairs. A larger group or cluster is dealt into parts, and each pair of
-parts is a block of its own, so no task holds it whole.
+of a block, never all its pairs. A larger group or cluster is dealt into parts, so no task holds it
+whole. Its parts are compared each on its own at first, with a few members that are in all of them.
+That connects most near copies; only members that are still apart then meet across parts.
 """
 
 from __future__ import annotations
@@ -19,14 +20,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstats.llm.components import connected_components
-from vitalstats.llm.text import slices
+from vitalstats.llm.text import distinct, slices
 
+#: Rows and set values of a part, about; a block is one part or two.
 BLOCK_ROWS = 600
 BLOCK_VALUES = 3_000_000
+#: Members of a large group that are in each of its parts are one in so many of a part's rows.
+SPREAD = 10
+#: Pairs, and bytes of their payloads, that are compared at a time.
+PAIRS, PAIR_BYTES = 1024, 1_000_000
 CACHED_VALUES = 1 << 17
 
 
@@ -54,9 +60,10 @@ def minhashes(values: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
     return np.ascontiguousarray(out.T)
 
 
-def _signature_link(x: bytes, y: bytes, kind: type) -> bool:
-    a, b = np.frombuffer(x, kind), np.frombuffer(y, kind)
-    return 2 * np.count_nonzero(a == b) >= len(a)
+def _signature_pairs(payloads: list[bytes], kind: type) -> np.ndarray:
+    """Whether the first and second payload are linked, the third and fourth, and so on."""
+    both = np.frombuffer(b"".join(payloads), kind).reshape(len(payloads) // 2, 2, -1)
+    return 2 * np.count_nonzero(both[:, 0] == both[:, 1], axis=1) >= both.shape[2]
 
 
 def _signature_links(payloads: list[bytes], kind: type) -> np.ndarray:
@@ -100,11 +107,18 @@ def set_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return _linked(total, sizes[:, None] + sizes[None, :], percent)
 
 
-def _set_link(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    small, large = sorted((len(a), len(b)))
-    if not _linked(small, small + large, percent):
-        return False
-    return bool(_linked(len(a) + len(b) - len(np.union1d(a, b)), len(a) + len(b), percent))
+def set_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether the first and second set are linked, the third and fourth, and so on, for ``PAIRS`` pairs at most.
+
+    One sort brings equal values of a pair together: its number stands in the first 10 bits, then 53 bits
+    of the value, then which of the two has it. Values may repeat within a set.
+    """
+    owner = np.repeat(np.arange(len(sets), dtype=np.uint64), [len(x) for x in sets])
+    one = np.uint64(1)
+    found = distinct(owner >> one << np.uint64(54) | np.concatenate(sets) >> np.uint64(11) << one | owner & one)
+    pair = (found >> np.uint64(54)).astype(np.int64)
+    shared = pair[1:][found[1:] >> one == found[:-1] >> one]
+    return _linked(np.bincount(shared, minlength=len(sets) // 2), np.bincount(pair, minlength=len(sets) // 2), percent)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -123,7 +137,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[
     """Ids and payloads of each block; the rows of a block follow each other."""
     block, ids, payloads = None, [], []
     for batch in slices(batches, "payload"):
-        blocks = batch["block"].to_numpy()
+        blocks = batch["grp"].to_numpy()
         own_ids, own = batch["id"].to_numpy(), batch["payload"].to_pylist()
         cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)]
         for a, b in zip(cuts[:-1], cuts[1:]):
@@ -139,37 +153,95 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[
         yield np.concatenate(ids), payloads
 
 
-def links_in_groups(members: DataFrame, link: Callable, links: Callable) -> DataFrame:
-    """Links ``a``, ``b`` that connect the members of each group as all links within it would.
+def _order(column: str) -> Column:
+    """A number below 2^32 by which the members of each block are ordered."""
+    return F.shiftrightunsigned(F.xxhash64(column), 32)
+
+
+def _links(blocks: DataFrame, pairs: Callable, links: Callable) -> DataFrame:
+    """Links ``a``, ``b`` that connect the members of each block (``grp``, ``id``, ``payload``) as all links within it would.
 
-    ``members``: ``grp``, ``id``, ``payload`` (binary) and the ``parts`` its group is dealt into.
-    ``link`` compares two payloads, ``links`` gives the link matrix of a list of them.
+    ``b`` is the first member by ``_order`` that ``a`` reaches in the block.
     """
-    part = F.pmod(F.xxhash64("id", "grp"), F.col("parts"))
-    blocks = members.withColumn("_p", part).withColumn("_q", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    blocks = blocks.select(F.xxhash64("grp", F.least("_p", "_q"), F.greatest("_p", "_q")).alias("block"), "id", "payload")
 
     def compare(batches):
-        found = []
-        for ids, payloads in _runs(batches):
-            if len(ids) == 2:
-                if ids[0] != ids[1] and link(*payloads):
-                    found.append(ids[None, :])
-            else:
-                root = _roots(links(payloads))
-                own = root != np.arange(len(root))
-                found.append(np.stack([ids[own], ids[root[own]]], axis=1))
-            if len(found) >= 1000:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found).T)), ["a", "b"])
-                found = []
-        if found:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found).T)), ["a", "b"])
-
-    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a bigint, b bigint")
+        two, payloads, held = [], [], 0
+
+        def linked_pairs():
+            ids = np.stack(two)
+            ids = ids[pairs(payloads)]
+            return pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], ["a", "b"])
+
+        for ids, own in _runs(batches):
+            if len(ids) > 2:
+                root = _roots(links(own))
+                other = root != np.arange(len(root))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[root[other]])], ["a", "b"])
+            elif ids[0] != ids[1]:
+                two.append(ids)
+                payloads += own
+                held += len(own[0]) + len(own[1])
+                if len(two) == PAIRS or held >= PAIR_BYTES:
+                    yield linked_pairs()
+                    two, payloads, held = [], [], 0
+        if two:
+            yield linked_pairs()
+
+    return blocks.repartition("grp").sortWithinPartitions("grp", _order("id")).mapInArrow(compare, "a bigint, b bigint")
+
+
+def _parts(members: DataFrame) -> DataFrame:
+    """Blocks of one part each; the first few members of a group by ``_order`` are in all its parts."""
+    own = F.array(F.pmod(F.xxhash64("id", "grp"), "parts"))
+    spread = _order("id") * SPREAD * F.col("parts") < 2**32
+    parts = F.when(spread, F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).otherwise(own)
+    return members.select("grp", "id", F.explode(parts).alias("_p")).select(F.xxhash64("grp", "_p").alias("grp"), "id")
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks in which the members of a group meet that ``links`` leaves apart.
+
+    Members with a link to the same one are connected. The most of them in a group needn't meet each
+    other, only the rest of the group.
+    """
+    first = links.groupBy(F.col("a").alias("id")).agg(F.min(F.struct(_order("b"), "b"))["b"].alias("_b"))
+    members = members.join(first, "id", "left").select("grp", "id", "parts", F.coalesce("_b", "id").alias("_c"))
+    sizes = members.groupBy("grp", "parts", "_c").agg(F.count("*").alias("n"))
+    share = lambda n: F.ceil(F.col("parts") * n / F.col("n")).cast("bigint")
+    largest = (sizes.groupBy("grp", "parts").agg(F.sum("n").alias("n"), F.max(F.struct("n", "_c")).alias("_most")).where("_most.n < n")
+               .select("grp", F.col("_most._c").alias("_main"), share(F.col("_most.n")).alias("_mains"),
+                       share(F.col("n") - F.col("_most.n")).alias("_rests")))
+    upto = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
+    hashed = F.xxhash64("id", "grp")
+    main, rest = F.pmod(hashed, "_mains"), F.pmod(hashed, "_rests")
+    of_main = F.transform(upto("_rests"), lambda r: F.xxhash64("grp", main, r))
+    of_rest = F.concat(F.transform(upto("_mains"), lambda m: F.xxhash64("grp", m, rest)),
+                       F.transform(F.filter(upto("_rests"), lambda r: r != rest),
+                                   lambda r: F.xxhash64("grp", -1 - F.least(r, rest), F.greatest(r, rest))))
+    return (members.join(largest, "grp")
+            .select(F.explode(F.when(F.col("_c") == F.col("_main"), of_main).otherwise(of_rest)).alias("grp"), "id"))
+
+
+def _connected(members: DataFrame, groups: DataFrame, payloads: Callable[[DataFrame], DataFrame], pairs: Callable,
+               links: Callable) -> DataFrame:
+    """``id`` and ``component`` of the members, as all links within each group connect them.
+
+    ``members``: ``grp`` and ``id``. ``groups``: ``grp`` and the ``parts`` that it is dealt into, a written table.
+    ``payloads`` adds the ``payload`` (binary) to a table of ``grp`` and ``id``. ``pairs`` and ``links`` compare a list of payloads,
+    the one by twos, the other each with each.
+    """
+    found = _links(payloads(_parts(members.join(groups, "grp"))), pairs, links)
+    large = groups.where("parts > 1")
+    if not large.isEmpty():
+        found = found.checkpoint()
+        apart = _apart(members.join(large, "grp"), found).checkpoint()
+        if not apart.isEmpty():
+            found = found.union(_links(payloads(apart), pairs, links))
+    return connected_components(found)
 
 
-def _values(payload: bytes) -> np.ndarray:
-    return np.frombuffer(payload, np.uint64)
+def _values(payloads: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint64) for x in payloads]
 
 
 def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
@@ -196,25 +268,22 @@ def similar_components(items: DataFrame, keys_of: Callable[[np.ndarray], tuple[n
 
 
 def components_in_groups(members: DataFrame, items: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
-                         values_of: Callable[[bytes], np.ndarray] = _values, kind: type = np.uint32) -> DataFrame:
+                         values_of: Callable[[list[bytes]], list[np.ndarray]] = _values, kind: type = np.uint32) -> DataFrame:
     """``id`` and ``component`` of every item linked to another that it shares a group with.
 
     ``members``: distinct pairs of ``grp`` and ``id``, a written table as ``items`` is, whose signatures are
     numbers of type ``kind``. ``sets_of`` takes a table of ``id`` and ``grp`` and returns ``grp``, ``id`` and
-    ``payload``, from which ``values_of`` makes the distinct 64-bit values of the set (by default the payload
-    is those values). Two items are linked if 100 * intersection >= ``percent`` * union.
+    ``payload``. ``values_of`` makes the 64-bit values of the sets from a list of payloads (by default
+    a payload is those values). Two items are linked if 100 * intersection >= ``percent`` * union.
     """
     groups = (members.groupBy("grp")
               .agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("id"), 20)).alias("_who"), F.min("id").alias("_least"))
               .groupBy("n", "_who", "_least").agg(F.min("grp").alias("grp"))
-              .select("grp", F.ceil(F.col("n") / BLOCK_ROWS).cast("bigint").alias("parts")))
-    members = members.join(groups, "grp").join(items.select("id", F.col("signature").alias("payload")), "id")
-    rough = connected_components(links_in_groups(
-        members, lambda x, y: _signature_link(x, y, kind), lambda payloads: _signature_links(payloads, kind))).checkpoint()
-    weight = (rough.join(items.select("id", "size"), "id").groupBy("component")
-              .agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_VALUES)).cast("bigint").alias("parts")))
-    full = sets_of(rough.select("id", F.col("component").alias("grp")))
-    full = full.join(weight.withColumnRenamed("component", "grp"), "grp")
-    return connected_components(links_in_groups(
-        full, lambda x, y: _set_link(values_of(x), values_of(y), percent),
-        lambda payloads: set_links([values_of(x) for x in payloads], percent)))
+              .select("grp", F.ceil(F.col("n") / BLOCK_ROWS).cast("bigint").alias("parts")).checkpoint())
+    signatures = items.select("id", F.col("signature").alias("payload"))
+    rough = _connected(members, groups, lambda ids: ids.join(signatures, "id").select("grp", "id", "payload"),
+                       lambda payloads: _signature_pairs(payloads, kind), lambda payloads: _signature_links(payloads, kind)).checkpoint()
+    weight = (rough.join(items.select("id", "size"), "id").groupBy(F.col("component").alias("grp"))
+              .agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_VALUES)).cast("bigint").alias("parts")).checkpoint())
+    return _connected(rough.select(F.col("component").alias("grp"), "id"), weight, sets_of, lambda payloads: set_pairs(values_of(payloads), percent),
+                      lambda payloads: set_links([distinct(x) for x in values_of(payloads)], percent))

@@ -30,6 +30,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for 64-bit values much faster than ``np.unique``, which hashes them."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2^64, at least ``n`` of each."""
     if len(_powers[0]) < n:
@@ -114,5 +120,5 @@ def shingle_sets(found: Words, hashes: np.ndarray, length: int) -> list[np.ndarr
         rolled = np.zeros(len(own) - n + 1, np.uint64)
         for k in range(n):
             rolled = rolled * np.uint64(_BASE) + own[k:len(own) - n + 1 + k]
-        out.append(np.unique(mix(rolled)))
+        out.append(distinct(mix(rolled)))
     return out
