@@ -28,7 +28,7 @@ from vitalstats.llm.text import distinct, slices
 
 #: Rows and set values of a part, about; a block is one part or two.
 BLOCK_ROWS = 600
-BLOCK_VALUES = 3_000_000
+BLOCK_VALUES = 1_000_000
 #: Members of a large group that are in each of its parts are one in so many of a part's rows.
 SPREAD = 10
 #: Pairs, and bytes of their payloads, that are compared at a time.
